@@ -40,7 +40,7 @@ def utc_hour(ts: Column) -> Column:
 
 def ntz_from_micros(us: Column) -> Column:
     """Epoch microseconds as a timestamp without zone (UTC wall clock)."""
-    return F.timestampadd("MICROSECOND", us, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
+    return F.timestamp_add("MICROSECOND", us, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
 
 
 def instant_from_ntz(ts: Column) -> Column:

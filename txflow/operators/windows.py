@@ -85,11 +85,20 @@ def positions(log: DataFrame, fields=None) -> DataFrame:
     return records(log.select(*cols))
 
 
-def mark_late(recs: DataFrame, size="10 seconds", grace="0 seconds") -> DataFrame:
-    """Add ``window_end`` (epoch ms), ``_prev_max`` (epoch ms) and ``late``."""
+def mark_late(recs: DataFrame, size="10 seconds", grace="0 seconds", carry: DataFrame | None = None) -> DataFrame:
+    """Add ``window_end`` (epoch ms), ``_prev_max`` (epoch ms) and ``late``.
+
+    ``carry`` optionally gives, per (topic, partition), the greatest epoch ms
+    (``_carry_ms``) seen before these records - the high-water marks a stream
+    keeps between micro-batches.  It has one row per log partition, a bound
+    that does not grow with the data, so it is broadcast.
+    """
     size_ms, grace_ms = duration_ms(size), duration_ms(grace)
     ms = recs.withColumn("_ms", F.unix_millis("ts"))
     ms = running_max_before(ms, "_ms", "_prev_max")
+    if carry is not None:
+        ms = (ms.join(F.broadcast(carry.select("topic", "partition", "_carry_ms")), ["topic", "partition"], "left")
+              .withColumn("_prev_max", F.greatest("_prev_max", "_carry_ms")).drop("_carry_ms"))
     end = window_start_ms(F.col("ts"), size_ms) + F.lit(size_ms)
     return (ms.withColumn("window_end", end)
             .withColumn("late", F.coalesce(F.col("window_end") + F.lit(grace_ms) <= F.col("_prev_max"),
