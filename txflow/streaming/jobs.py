@@ -103,8 +103,15 @@ def _advance_marks(batch: DataFrame, prev: DataFrame) -> DataFrame:
 
 
 def _fresh(batch: DataFrame) -> DataFrame:
-    """Each position of the micro-batch once (copies inside one batch)."""
-    return batch.dropDuplicates(POSITION)
+    """Each position of the micro-batch once (copies inside one batch), kept in
+    memory while the handler writes its several outputs."""
+    return batch.dropDuplicates(POSITION).persist()
+
+
+def _carry_forward(folder: "JobFolder", spark: SparkSession, bid: int, parts: dict[str, str]) -> None:
+    """An empty micro-batch: its state is that of the batch before."""
+    for name, schema in parts.items():
+        folder.read_batch(spark, name, bid - 1, schema).write.mode("overwrite").parquet(folder.part(name, bid))
 
 
 def _dedupe_stream(stream: DataFrame, delay: str) -> DataFrame:
@@ -120,7 +127,7 @@ ACTIVITY_STATE = "account int, window_start bigint, window_end bigint, _cents bi
 
 def activity_alert_job(spark: SparkSession, source: str, root: str, table: str | None = "txn_log",
                        size="1 minute", threshold: float = 5000.0, dedupe_delay: str = "1 hour",
-                       available_now: bool = True):
+                       available_now: bool = True, max_files: int | None = None):
     """Stream the log and alert on accounts moving more than ``threshold`` in a window.
 
     Per batch: parse under the activity policy and route unparsable records
@@ -133,6 +140,10 @@ def activity_alert_job(spark: SparkSession, source: str, root: str, table: str |
 
     def handle(batch: DataFrame, bid: int):
         batch = _fresh(batch)
+        if batch.isEmpty():
+            _carry_forward(folder, spark, bid, {"marks": HWM, "state": ACTIVITY_STATE})
+            batch.unpersist()
+            return
         marks = folder.read_batch(spark, "marks", bid - 1, HWM)
         state = folder.read_batch(spark, "state", bid - 1, ACTIVITY_STATE)
         v = J.parse_payload(F.col("value").cast("string"))
@@ -151,8 +162,9 @@ def activity_alert_job(spark: SparkSession, source: str, root: str, table: str |
                 .agg(F.sum(cents(F.col("activity"))).alias("_cents"))
                 .withColumn("window_end", F.col("window_start") + F.lit(size_ms)))
         merged = (state.unionByName(sums.select(*T.StructType.fromDDL(ACTIVITY_STATE).fieldNames()))
-                  .groupBy("account", "window_start", "window_end").agg(F.sum("_cents").alias("_cents")))
-        new_marks = _advance_marks(batch, marks)
+                  .groupBy("account", "window_start", "window_end").agg(F.sum("_cents").alias("_cents"))
+                  .persist())
+        new_marks = _advance_marks(batch, marks).persist()
         new_marks.write.mode("overwrite").parquet(folder.part("marks", bid))
         horizon = new_marks.agg(F.max("_carry_ms")).scalar()
         slowest = new_marks.agg(F.min("_carry_ms")).scalar()
@@ -163,8 +175,10 @@ def activity_alert_job(spark: SparkSession, source: str, root: str, table: str |
         (windows.alert_fields(alerts.withColumn("total_activity", total), threshold)
          .write.mode("overwrite").json(folder.part("alerts", bid)))
         merged.where(F.col("window_end") > slowest).write.mode("overwrite").parquet(folder.part("state", bid))
+        for df in (batch, merged, new_marks):
+            df.unpersist()
 
-    stream = _dedupe_stream(log_stream(spark, source, table), dedupe_delay)
+    stream = _dedupe_stream(log_stream(spark, source, table, max_files=max_files), dedupe_delay)
     return _run(stream, folder, handle, available_now)
 
 
@@ -183,7 +197,8 @@ BALANCE_STATE = "account int, window_start bigint, window_end bigint, _cents big
 
 
 def balance_update_job(spark: SparkSession, source: str, root: str, table: str | None = "txn_log",
-                       size="10 seconds", dedupe_delay: str = "1 hour", available_now: bool = True):
+                       size="10 seconds", dedupe_delay: str = "1 hour", available_now: bool = True,
+                       max_files: int | None = None):
     """Stream net amount per account and window as keyed update records.
 
     Per batch, the windows touched by on-time records get their new running
@@ -196,6 +211,10 @@ def balance_update_job(spark: SparkSession, source: str, root: str, table: str |
 
     def handle(batch: DataFrame, bid: int):
         batch = _fresh(batch)
+        if batch.isEmpty():
+            _carry_forward(folder, spark, bid, {"marks": HWM, "state": BALANCE_STATE})
+            batch.unpersist()
+            return
         marks = folder.read_batch(spark, "marks", bid - 1, HWM)
         state = folder.read_batch(spark, "state", bid - 1, BALANCE_STATE)
         f = account_amount_fields(F.col("_v"))
@@ -209,7 +228,8 @@ def balance_update_job(spark: SparkSession, source: str, root: str, table: str |
                 .withColumn("window_end", F.col("window_start") + F.lit(size_ms)))
         cols = T.StructType.fromDDL(BALANCE_STATE).fieldNames()
         merged = (state.unionByName(sums.select(*cols))
-                  .groupBy("account", "window_start", "window_end").agg(F.sum("_cents").alias("_cents")))
+                  .groupBy("account", "window_start", "window_end").agg(F.sum("_cents").alias("_cents"))
+                  .persist())
         touched = merged.join(sums.select("account", "window_start"), ["account", "window_start"], "left_semi")
         bal = touched.withColumn("balance", from_cents(F.col("_cents")))
         key = F.concat_ws("-", F.col("account").cast("string"), F.col("window_start").cast("string"))
@@ -220,8 +240,10 @@ def balance_update_job(spark: SparkSession, source: str, root: str, table: str |
         new_marks.write.mode("overwrite").parquet(folder.part("marks", bid))
         slowest = new_marks.agg(F.min("_carry_ms")).scalar()
         merged.where(F.col("window_end") > slowest).write.mode("overwrite").parquet(folder.part("state", bid))
+        for df in (batch, merged):
+            df.unpersist()
 
-    stream = _dedupe_stream(log_stream(spark, source, table), dedupe_delay)
+    stream = _dedupe_stream(log_stream(spark, source, table, max_files=max_files), dedupe_delay)
     return _run(stream, folder, handle, available_now)
 
 
