@@ -14,7 +14,7 @@ is known to hold a non-finite number.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Marker prefixed to a non-finite number literal that was turned into a string.
@@ -87,3 +87,64 @@ def get_int32(v: Column, name: str) -> Column:
 def text(v: Column, name: str) -> Column:
     """Field as text: strings as they are, other JSON values as their JSON text."""
     return get(v, name, "string")
+
+
+# ---------------------------------------------------------------- staged extraction
+#
+# A policy looks at each field's type and value several times.  Extracting
+# every field once into its own column (``_x_<name>``, the field's variant, and
+# ``_t_<name>``, its JSON type) and writing the policy over those columns keeps
+# Spark from re-evaluating the extraction in every branch: the optimizer does
+# not merge projections when that would duplicate non-trivial expressions.
+
+
+def with_fields(df: DataFrame, text_col: Column, names, keep) -> DataFrame:
+    """``keep`` columns plus ``_obj`` and, per field name, ``_x_<name>`` and ``_t_<name>``."""
+    keep = list(keep)
+    parsed = df.select(*keep, text_col.alias("_s")).select(*keep, "_s", parse_payload(F.col("_s")).alias("_v"))
+    # A text that parsed as JSON and opens with '{' is an object.
+    obj = F.col("_v").isNotNull() & F.coalesce(F.col("_s").rlike(r"^[ \t\n\r]*\{"), F.lit(False))
+    fields = parsed.select(*keep, obj.alias("_obj"),
+                           *[field(F.col("_v"), n).alias(f"_x_{n}") for n in names])
+    return fields.select(*keep, "_obj", *[f"_x_{n}" for n in names],
+                         *[F.schema_of_variant(F.col(f"_x_{n}")).alias(f"_t_{n}") for n in names])
+
+
+class Fields:
+    """Column accessors over a frame made by ``with_fields``."""
+
+    @staticmethod
+    def obj() -> Column:
+        return F.col("_obj")
+
+    @staticmethod
+    def t(name: str) -> Column:
+        return F.col(f"_t_{name}")
+
+    @staticmethod
+    def get(name: str, type_: str) -> Column:
+        return F.try_variant_get(F.col(f"_x_{name}"), "$", type_)
+
+    @classmethod
+    def absent(cls, name: str) -> Column:
+        return cls.t(name).isNull()
+
+    @classmethod
+    def null_or_absent(cls, name: str) -> Column:
+        return cls.t(name).isNull() | (cls.t(name) == "VOID")
+
+    @classmethod
+    def int32(cls, name: str) -> Column:
+        return F.when(cls.t(name) == "BIGINT", cls.get(name, "int"))
+
+    @classmethod
+    def finite_number(cls, name: str) -> Column:
+        return is_finite_number(cls.t(name))
+
+    @classmethod
+    def non_finite(cls, name: str) -> Column:
+        return (cls.t(name) == "STRING") & cls.get(name, "string").startswith(NON_FINITE_MARK)
+
+    @classmethod
+    def number(cls, name: str) -> Column:
+        return cls.finite_number(name) | cls.non_finite(name)

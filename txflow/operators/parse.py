@@ -11,9 +11,10 @@ Three consumers read the same topic with different policies:
   amount are both required; the payload account becomes the new key.
 
 Each works on log rows (Kafka columns) and keeps the log position and time.
-They are narrow projections, so they run in the scan's code-generated stage
-and serve batch and streaming inputs alike.  Duplicated positions are removed
-after the projection, which shuffles only the few parsed columns.
+The payload is parsed once, each field is extracted once, and the policy is
+written over those columns; all of it is a narrow projection that serves batch
+and streaming inputs alike.  Duplicated positions are removed after the
+projection, which shuffles only the few parsed columns.
 """
 
 from __future__ import annotations
@@ -21,50 +22,55 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txflow.functions import payload as J
+from txflow.functions.payload import Fields as X
+from txflow.functions.payload import is_finite_number, with_fields
 from txflow.functions.timefmt import iso_text_to_instant
 from txflow.sources.log import POSITION, records
 
 _PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+TRANSACTION_FIELDS = ["account", "amount", "type", "transaction_id"]
 
 
-def _value_variant(log: DataFrame) -> DataFrame:
-    return log.withColumn("_v", J.parse_payload(F.col("value").cast("string")))
+def payload_fields(log: DataFrame, names, keep=(*POSITION, "timestamp")) -> DataFrame:
+    """Log rows with the payload's fields extracted once each (see ``with_fields``)."""
+    return with_fields(log, F.col("value").cast("string"), names, keep)
 
 
-def transaction_fields(v: Column) -> dict[str, Column]:
-    """Columns of the statistics consumer's policy for payload variant ``v``."""
-    obj = J.is_object(v)
-    acc_t = J.kind(v, "account")
-    acc = J.get_int32(v, "account")
-    account_ok = acc_t.isNull() | (acc_t == "VOID") | acc.isNotNull()
-    amt_t = J.kind(v, "amount")
-    amount_ok = amt_t.isNull() | J.is_finite_number(amt_t)
-    reason = (F.when(~obj, F.lit("value is not a JSON object"))
-              .when(~account_ok, F.lit("account is not a 32-bit JSON integer"))
+def _account_ok() -> Column:
+    return X.null_or_absent("account") | X.int32("account").isNotNull()
+
+
+def transaction_policy() -> dict[str, Column]:
+    """The statistics consumer's columns over ``payload_fields(..., TRANSACTION_FIELDS)``."""
+    amt_t = X.t("amount")
+    amount_ok = amt_t.isNull() | is_finite_number(amt_t)
+    reason = (F.when(~X.obj(), F.lit("value is not a JSON object"))
+              .when(~_account_ok(), F.lit("account is not a 32-bit JSON integer"))
               .when(~amount_ok, F.when(amt_t == "VOID", F.lit("amount is null"))
-                    .when(J.is_non_finite(v, "amount"), F.lit("amount is not finite"))
+                    .when(X.non_finite("amount"), F.lit("amount is not finite"))
                     .otherwise(F.concat(F.lit("amount is not a number: "), F.lower(amt_t)))))
     ok = reason.isNull()
-    typ = J.kind(v, "type")
-    tid = J.kind(v, "transaction_id")
     return {
-        "account": F.when(ok, acc),
-        "amount": F.when(ok, F.when(amt_t.isNull(), F.lit(0.0)).otherwise(J.get(v, "amount", "double"))),
-        "type": F.when(ok, F.when(typ.isNull() | (typ == "VOID"), F.lit("unknown")).otherwise(J.text(v, "type"))),
-        "transaction_id": F.when(ok, F.when(tid.isNull(), F.lit("N/A")).otherwise(J.text(v, "transaction_id"))),
+        "account": F.when(ok, X.int32("account")),
+        "amount": F.when(ok, F.when(amt_t.isNull(), F.lit(0.0)).otherwise(X.get("amount", "double"))),
+        "type": F.when(ok, F.when(X.null_or_absent("type"), F.lit("unknown")).otherwise(X.get("type", "string"))),
+        "transaction_id": F.when(ok, F.when(X.absent("transaction_id"), F.lit("N/A"))
+                                 .otherwise(X.get("transaction_id", "string"))),
         "accepted": ok,
         "reject_reason": reason,
     }
 
 
+def _parsed_transactions(log: DataFrame, keep) -> DataFrame:
+    rows = payload_fields(log, TRANSACTION_FIELDS, keep)
+    keep = [c for c in keep if c != "timestamp"]
+    return rows.select(*keep, F.col("timestamp").alias("ts"),
+                       *[c.alias(n) for n, c in transaction_policy().items()])
+
+
 def parse_transactions(log: DataFrame) -> DataFrame:
     """One row per record: typed transaction or a rejection with its reason."""
-    parsed = _value_variant(log.select(*POSITION, "timestamp", "value"))
-    fields = transaction_fields(F.col("_v"))
-    out = parsed.select(*POSITION, F.col("timestamp").alias("ts"),
-                        *[c.alias(n) for n, c in fields.items()])
-    return records(out).drop("topic")
+    return records(_parsed_transactions(log, (*POSITION, "timestamp"))).drop("topic")
 
 
 def accepted_transactions(log: DataFrame) -> DataFrame:
@@ -74,79 +80,70 @@ def accepted_transactions(log: DataFrame) -> DataFrame:
 
 def dead_letters(log: DataFrame) -> DataFrame:
     """Records ``parse_transactions`` rejects, as stored, with the reason."""
-    parsed = _value_variant(log.select(*POSITION, "timestamp", "key", "value"))
-    reason = transaction_fields(F.col("_v"))["reject_reason"]
-    out = (parsed.select(*POSITION, F.col("timestamp").alias("ts"),
-                         F.col("key").cast("string").alias("key"),
-                         F.col("value").cast("string").alias("value"), reason.alias("reason"))
-           .where(F.col("reason").isNotNull()))
+    rows = _parsed_transactions(log, (*POSITION, "timestamp", "key", "value"))
+    out = (rows.where(~F.col("accepted"))
+           .select(*POSITION, "ts", F.col("key").cast("string").alias("key"),
+                   F.col("value").cast("string").alias("value"), F.col("reject_reason").alias("reason")))
     return records(out).drop("topic")
 
 
-def activity_fields(v: Column) -> dict[str, Column]:
-    obj = J.is_object(v)
-    acc_t = J.kind(v, "account")
-    acc = J.get_int32(v, "account")
-    account_ok = acc_t.isNull() | (acc_t == "VOID") | acc.isNotNull()
-    amt_t = J.kind(v, "amount")
-    amt_text = J.get(v, "amount", "string")
+def activity_policy() -> dict[str, Column]:
+    """The activity detector's columns over ``payload_fields(..., ['account', 'amount'])``."""
+    amt_t = X.t("amount")
+    amt_text = X.get("amount", "string")
     numeric_text = (amt_t == "STRING") & amt_text.rlike(_PLAIN_DECIMAL)
     amount = (F.when(amt_t.isNull(), F.lit(0.0))
-              .when(J.is_finite_number(amt_t), J.get(v, "amount", "double"))
+              .when(is_finite_number(amt_t), X.get("amount", "double"))
               .when(numeric_text, amt_text.try_cast("double")))
-    keep = obj & account_ok & amount.isNotNull()
-    return {"keep": keep, "account": acc, "activity": F.abs(amount)}
+    keep = X.obj() & _account_ok() & amount.isNotNull()
+    return {"_keep": keep, "account": X.int32("account"), "activity": F.abs(amount)}
 
 
-def parse_activity(log: DataFrame) -> DataFrame:
-    """Account and absolute amount of every record the lenient parser keeps."""
-    parsed = _value_variant(log.select(*POSITION, "timestamp", "value"))
-    f = activity_fields(F.col("_v"))
-    out = (parsed.select(*POSITION, F.col("timestamp").alias("ts"), f["keep"].alias("_keep"),
-                         f["account"].alias("account"), f["activity"].alias("activity"))
-           .where("_keep").drop("_keep"))
-    return records(out).drop("topic")
+def account_amount_policy() -> dict[str, Column]:
+    """The balance job's columns over ``payload_fields(..., ['account', 'amount'])``."""
+    acc = X.int32("account")
+    keep = X.obj() & acc.isNotNull() & is_finite_number(X.t("amount"))
+    return {"_keep": keep, "account": acc, "amount": X.get("amount", "double")}
+
 
+def kept_positions(log: DataFrame, policy) -> DataFrame:
+    """Every record once with ``ts``, the policy's ``_keep`` flag and parsed columns."""
+    rows = payload_fields(log, ["account", "amount"])
+    out = rows.select(*POSITION, F.col("timestamp").alias("ts"), *[c.alias(n) for n, c in policy().items()])
+    return records(out)
 
-def account_amount_fields(v: Column) -> dict[str, Column]:
-    acc = J.get_int32(v, "account")
-    amt_t = J.kind(v, "amount")
-    keep = J.is_object(v) & acc.isNotNull() & J.is_finite_number(amt_t)
-    return {"keep": keep, "account": acc, "amount": J.get(v, "amount", "double")}
+
+def parse_activity(log: DataFrame) -> DataFrame:
+    """Account and absolute amount of every record the lenient parser keeps."""
+    return kept_positions(log, activity_policy).where("_keep").drop("_keep", "topic")
 
 
 def parse_account_amount(log: DataFrame) -> DataFrame:
     """Records with an integer account and a numeric amount, re-keyed by account."""
-    parsed = _value_variant(log.select(*POSITION, "timestamp", "value"))
-    f = account_amount_fields(F.col("_v"))
-    out = (parsed.select(*POSITION, F.col("timestamp").alias("ts"), f["keep"].alias("_keep"),
-                         f["account"].alias("account"), f["amount"].alias("amount"))
-           .where("_keep").drop("_keep"))
-    out = records(out).drop("topic")
+    out = kept_positions(log, account_amount_policy).where("_keep")
     return out.select("partition", "offset", "ts", F.col("account").cast("string").alias("key"),
                       "account", "amount")
 
 
-def payload_time(v: Column) -> Column:
-    """The payload's ``timestamp`` field as an instant.
+def payload_time() -> Column:
+    """The payload's ``timestamp`` field as an instant, over ``payload_fields(..., ['timestamp'])``.
 
     ISO text without zone is UTC; ISO text may end in 'Z'; digits alone (as a
     JSON string or integer) are epoch seconds below 100,000,000,000 and epoch
     milliseconds from there on.
     """
-    t = J.kind(v, "timestamp")
-    s = J.get(v, "timestamp", "string")
+    t = X.t("timestamp")
+    s = X.get("timestamp", "string")
     digits = F.when(t == "BIGINT", s).when((t == "STRING") & s.rlike(r"^[0-9]+$"), s)
     n = digits.try_cast("long")
     from_digits = F.when(n < F.lit(100_000_000_000), F.timestamp_seconds(n)).otherwise(F.timestamp_millis(n))
     iso = F.when((t == "STRING") & ~s.rlike(r"^[0-9]+$"), iso_text_to_instant(s))
-    return F.when(J.is_object(v), F.coalesce(F.when(n.isNotNull(), from_digits), iso))
+    return F.when(X.obj(), F.coalesce(F.when(n.isNotNull(), from_digits), iso))
 
 
 def normalize_time(log: DataFrame) -> DataFrame:
     """Payload time of every record as one UTC timestamp, and producer skew."""
-    parsed = _value_variant(log.select(*POSITION, "timestamp", "value"))
-    out = parsed.select(*POSITION, F.col("timestamp").alias("ts"), payload_time(F.col("_v")).alias("payload_ts"))
-    out = records(out)
+    rows = payload_fields(log, ["timestamp"])
+    out = records(rows.select(*POSITION, F.col("timestamp").alias("ts"), payload_time().alias("payload_ts")))
     skew = ((F.unix_micros("ts") - F.unix_micros("payload_ts")) / 1000).cast("long")
     return out.select("partition", "offset", "payload_ts", skew.alias("skew_ms"))

@@ -15,12 +15,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from txflow.functions import payload as J
 from txflow.functions.money import cents, exact_sum, from_cents
 from txflow.functions.render import none_text, two_decimals
 from txflow.functions.timefmt import duration_ms, utc_hour, window_start_ms
 from txflow.operators.ordered import CONSUMPTION_ORDER, running_max_before
-from txflow.operators.parse import account_amount_fields, activity_fields
+from txflow.operators.parse import account_amount_policy, activity_policy, kept_positions
 from txflow.sources.log import POSITION, records
 
 ALERT_TYPE = "HIGH_ACTIVITY"
@@ -69,20 +68,12 @@ def closed_windows(act: DataFrame, log: DataFrame, size="1 minute", delay="0 sec
 
 # ---------------------------------------------------------------- lateness
 
-def positions(log: DataFrame, fields=None) -> DataFrame:
-    """One row per record with its position, ``ts`` and optional parsed columns.
-
-    ``fields`` maps output names to expressions over the payload variant
-    ``_v``; parsing happens before the de-duplicating shuffle so only the
-    parsed columns travel.
-    """
-    cols = [*POSITION, F.col("timestamp").alias("ts")]
-    if fields:
-        v = J.parse_payload(F.col("value").cast("string"))
-        base = log.select(*POSITION, "timestamp", v.alias("_v"))
-        cols += [c.alias(n) for n, c in fields(F.col("_v")).items()]
-        return records(base.select(*cols))
-    return records(log.select(*cols))
+def positions(log: DataFrame, policy=None) -> DataFrame:
+    """One row per record with its position, ``ts`` and, given a parser
+    ``policy``, its ``_keep`` flag and parsed columns."""
+    if policy is not None:
+        return kept_positions(log, policy)
+    return records(log.select(*POSITION, F.col("timestamp").alias("ts")))
 
 
 def mark_late(recs: DataFrame, size="10 seconds", grace="0 seconds", carry: DataFrame | None = None) -> DataFrame:
@@ -110,25 +101,15 @@ def late_records(log: DataFrame, size="10 seconds", grace="0 seconds") -> DataFr
     return mark_late(positions(log), size, grace).select("partition", "offset", "window_end", "late")
 
 
-def _account_amount(v: Column) -> dict[str, Column]:
-    f = account_amount_fields(v)
-    return {"_keep": f["keep"], "account": f["account"], "amount": f["amount"]}
-
-
-def _activity(v: Column) -> dict[str, Column]:
-    f = activity_fields(v)
-    return {"_keep": f["keep"], "account": f["account"], "activity": f["activity"]}
-
-
 def on_time_account_amounts(log: DataFrame, size="10 seconds", grace="0 seconds") -> DataFrame:
     """Rows kept by the balance parser whose record is not late."""
-    marked = mark_late(positions(log, _account_amount), size, grace)
+    marked = mark_late(positions(log, account_amount_policy), size, grace)
     return marked.where(F.col("_keep") & ~F.col("late")).select("partition", "offset", "ts", "account", "amount")
 
 
 def on_time_activity(log: DataFrame, size="1 minute", grace="0 seconds") -> DataFrame:
     """Rows kept by the activity parser whose record is not late."""
-    marked = mark_late(positions(log, _activity), size, grace)
+    marked = mark_late(positions(log, activity_policy), size, grace)
     return marked.where(F.col("_keep") & ~F.col("late")).select("partition", "offset", "ts", "account", "activity")
 
 

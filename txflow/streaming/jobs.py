@@ -28,11 +28,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from txflow.functions import payload as J
 from txflow.functions.money import cents, from_cents
 from txflow.functions.timefmt import duration_ms, window_start_ms
 from txflow.operators import cdc, windows
-from txflow.operators.parse import account_amount_fields, activity_fields
+from txflow.operators.parse import account_amount_policy, activity_policy, payload_fields
 from txflow.sources.log import POSITION
 
 LOG_SCHEMA = T.StructType([
@@ -146,11 +145,9 @@ def activity_alert_job(spark: SparkSession, source: str, root: str, table: str |
             return
         marks = folder.read_batch(spark, "marks", bid - 1, HWM)
         state = folder.read_batch(spark, "state", bid - 1, ACTIVITY_STATE)
-        v = J.parse_payload(F.col("value").cast("string"))
-        f = activity_fields(F.col("_v"))
-        parsed = batch.select(*POSITION, F.col("timestamp").alias("ts"), "key", "value", v.alias("_v"))
-        rows = parsed.select(*POSITION, "ts", "key", "value", f["keep"].alias("_keep"), f["account"].alias("account"),
-                             f["activity"].alias("activity"))
+        fields = payload_fields(batch, ["account", "amount"], (*POSITION, "timestamp", "key", "value"))
+        rows = fields.select(*POSITION, F.col("timestamp").alias("ts"), "key", "value",
+                             *[c.alias(n) for n, c in activity_policy().items()])
         (rows.where(~F.col("_keep"))
          .select("partition", "offset", "ts", F.col("key").cast("string").alias("key"),
                  F.col("value").cast("string").alias("value"),
@@ -217,11 +214,9 @@ def balance_update_job(spark: SparkSession, source: str, root: str, table: str |
             return
         marks = folder.read_batch(spark, "marks", bid - 1, HWM)
         state = folder.read_batch(spark, "state", bid - 1, BALANCE_STATE)
-        f = account_amount_fields(F.col("_v"))
-        rows = batch.select(*POSITION, F.col("timestamp").alias("ts"),
-                            J.parse_payload(F.col("value").cast("string")).alias("_v"))
-        rows = rows.select(*POSITION, "ts", f["keep"].alias("_keep"), f["account"].alias("account"),
-                           f["amount"].alias("amount"))
+        fields = payload_fields(batch, ["account", "amount"])
+        rows = fields.select(*POSITION, F.col("timestamp").alias("ts"),
+                             *[c.alias(n) for n, c in account_amount_policy().items()])
         on_time = windows.mark_late(rows, size, "0 seconds", marks).where(F.col("_keep") & ~F.col("late"))
         sums = (on_time.groupBy("account", window_start_ms(F.col("ts"), size_ms).alias("window_start"))
                 .agg(F.sum(cents(F.col("amount"))).alias("_cents"))
