@@ -72,17 +72,22 @@ def prefix_sums(df: DataFrame, index: str, values: dict[str, Column], chunk: int
 
 
 def running_max_before(df: DataFrame, value: str, name: str, group=("topic", "partition"),
-                       order: str = "offset", block: int = DEFAULT_CHUNK) -> DataFrame:
+                       order: str = "offset", block: int = DEFAULT_CHUNK,
+                       maxima_from: DataFrame | None = None) -> DataFrame:
     """Add ``name``: the greatest ``value`` among rows of the same group at a
     lower ``order`` (NULL for the first row).
 
     Rows are cut into blocks of ``block`` consecutive order values, so a hot
     log partition is spread over many tasks; each block gets the maximum of
-    all earlier blocks of its group from a small per-block table.
+    all earlier blocks of its group from a small per-block table.  A maximum
+    does not change with repeated rows, so ``maxima_from`` may give the rows
+    before de-duplication: the block table is then a partial aggregate of the
+    scan and does not wait for the de-duplicating shuffle.
     """
     group = list(group)
     work = df.withColumn("_blk", F.floor(F.col(order) / block))
-    per_block = work.groupBy(*group, "_blk").agg(F.max(value).alias("_bmax"))
+    src = work if maxima_from is None else maxima_from.withColumn("_blk", F.floor(F.col(order) / block))
+    per_block = src.groupBy(*group, "_blk").agg(F.max(value).alias("_bmax"))
     earlier = Window.partitionBy(*group).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
     carry = per_block.select(*group, "_blk", F.max("_bmax").over(earlier).alias("_carry"))
     inside = Window.partitionBy(*group, "_blk").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)

@@ -76,17 +76,24 @@ def positions(log: DataFrame, policy=None) -> DataFrame:
     return records(log.select(*POSITION, F.col("timestamp").alias("ts")))
 
 
-def mark_late(recs: DataFrame, size="10 seconds", grace="0 seconds", carry: DataFrame | None = None) -> DataFrame:
+def raw_times(log: DataFrame) -> DataFrame:
+    """Positions and log time in epoch ms of every log row, copies included."""
+    return log.select(*POSITION, F.unix_millis("timestamp").alias("_ms"))
+
+
+def mark_late(recs: DataFrame, size="10 seconds", grace="0 seconds", carry: DataFrame | None = None,
+              raw: DataFrame | None = None) -> DataFrame:
     """Add ``window_end`` (epoch ms), ``_prev_max`` (epoch ms) and ``late``.
 
     ``carry`` optionally gives, per (topic, partition), the greatest epoch ms
     (``_carry_ms``) seen before these records - the high-water marks a stream
     keeps between micro-batches.  It has one row per log partition, a bound
-    that does not grow with the data, so it is broadcast.
+    that does not grow with the data, so it is broadcast.  ``raw`` (from
+    ``raw_times``) lets the per-block maxima come straight from the scan.
     """
     size_ms, grace_ms = duration_ms(size), duration_ms(grace)
     ms = recs.withColumn("_ms", F.unix_millis("ts"))
-    ms = running_max_before(ms, "_ms", "_prev_max")
+    ms = running_max_before(ms, "_ms", "_prev_max", maxima_from=raw)
     if carry is not None:
         ms = (ms.join(F.broadcast(carry.select("topic", "partition", "_carry_ms")), ["topic", "partition"], "left")
               .withColumn("_prev_max", F.greatest("_prev_max", "_carry_ms")).drop("_carry_ms"))
@@ -98,18 +105,19 @@ def mark_late(recs: DataFrame, size="10 seconds", grace="0 seconds", carry: Data
 
 def late_records(log: DataFrame, size="10 seconds", grace="0 seconds") -> DataFrame:
     """Every record with its window end and whether it arrived after the window closed."""
-    return mark_late(positions(log), size, grace).select("partition", "offset", "window_end", "late")
+    return mark_late(positions(log), size, grace, raw=raw_times(log)).select("partition", "offset", "window_end",
+                                                                             "late")
 
 
 def on_time_account_amounts(log: DataFrame, size="10 seconds", grace="0 seconds") -> DataFrame:
     """Rows kept by the balance parser whose record is not late."""
-    marked = mark_late(positions(log, account_amount_policy), size, grace)
+    marked = mark_late(positions(log, account_amount_policy), size, grace, raw=raw_times(log))
     return marked.where(F.col("_keep") & ~F.col("late")).select("partition", "offset", "ts", "account", "amount")
 
 
 def on_time_activity(log: DataFrame, size="1 minute", grace="0 seconds") -> DataFrame:
     """Rows kept by the activity parser whose record is not late."""
-    marked = mark_late(positions(log, activity_policy), size, grace)
+    marked = mark_late(positions(log, activity_policy), size, grace, raw=raw_times(log))
     return marked.where(F.col("_keep") & ~F.col("late")).select("partition", "offset", "ts", "account", "activity")
 
 
@@ -121,7 +129,7 @@ def late_aware_balances(log: DataFrame, size="10 seconds", grace="0 seconds") ->
 def lateness_profile(log: DataFrame) -> DataFrame:
     """Per partition and UTC hour: out-of-order and late counts and the worst delay."""
     ms = positions(log).withColumn("_ms", F.unix_millis("ts"))
-    ms = running_max_before(ms, "_ms", "_prev_max")
+    ms = running_max_before(ms, "_ms", "_prev_max", maxima_from=raw_times(log))
     delay = F.col("_prev_max") - F.col("_ms")
 
     def late(size_ms: int) -> Column:

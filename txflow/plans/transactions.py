@@ -7,7 +7,9 @@ returns a DataFrame; nothing is collected to the driver.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from txflow.functions.timefmt import utc_hour
 from txflow.operators import ordered, parse, stats, windows
 from txflow.sources import log as logsrc
 from txflow.sources.tables import read_table
@@ -205,3 +207,28 @@ def alert_records(spark, folder):
 def activity_alerts(spark, folder):
     """The activity alert job's final alerts, computed in one batch."""
     return windows.activity_alerts(_log(spark, folder))
+
+
+# ---- operations
+
+def dead_letter_summary(spark, folder):
+    """Rejected records per partition, UTC hour and reason: what the dead-letter sink receives."""
+    dead = parse.dead_letters(_log(spark, folder))
+    return dead.groupBy("partition", utc_hour(F.col("ts")).alias("hour"), "reason").agg(
+        F.count(F.lit(1)).alias("records"), F.min("offset").alias("first_offset"),
+        F.max("offset").alias("last_offset"))
+
+
+def producer_skew_profile(spark, folder):
+    """Per UTC hour, how far producer clocks run from log time (median, 99th percentile, extremes)
+    and how many payload times are unreadable: the input for choosing watermark delays."""
+    log = _log(spark, folder)
+    skew = parse.normalize_time(log).join(
+        logsrc.records(log.select(*logsrc.POSITION, "timestamp")).select("partition", "offset", "timestamp"),
+        ["partition", "offset"])
+    return skew.groupBy(utc_hour(F.col("timestamp")).alias("hour")).agg(
+        F.count(F.lit(1)).alias("records"), F.count_if(F.col("skew_ms").isNull()).alias("unreadable"),
+        F.percentile_approx("skew_ms", [0.5, 0.99], 10_000).alias("_q"),
+        F.min("skew_ms").alias("min_skew_ms"), F.max("skew_ms").alias("max_skew_ms")
+    ).select("hour", "records", "unreadable", F.col("_q")[0].alias("median_skew_ms"),
+             F.col("_q")[1].alias("p99_skew_ms"), "min_skew_ms", "max_skew_ms")
