@@ -40,8 +40,13 @@ def _account_ok() -> Column:
     return X.null_or_absent("account") | X.int32("account").isNotNull()
 
 
-def transaction_policy() -> dict[str, Column]:
-    """The statistics consumer's columns over ``payload_fields(..., TRANSACTION_FIELDS)``."""
+def transaction_policy(fields: DataFrame, keep) -> DataFrame:
+    """The statistics consumer's columns over ``payload_fields(..., TRANSACTION_FIELDS)``.
+
+    The rejection reason is computed once and the outputs are derived from it
+    in a second projection.
+    """
+    keep = list(keep)
     amt_t = X.t("amount")
     amount_ok = amt_t.isNull() | is_finite_number(amt_t)
     reason = (F.when(~X.obj(), F.lit("value is not a JSON object"))
@@ -49,23 +54,20 @@ def transaction_policy() -> dict[str, Column]:
               .when(~amount_ok, F.when(amt_t == "VOID", F.lit("amount is null"))
                     .when(X.non_finite("amount"), F.lit("amount is not finite"))
                     .otherwise(F.concat(F.lit("amount is not a number: "), F.lower(amt_t)))))
-    ok = reason.isNull()
-    return {
-        "account": F.when(ok, X.int32("account")),
-        "amount": F.when(ok, F.when(amt_t.isNull(), F.lit(0.0)).otherwise(X.get("amount", "double"))),
-        "type": F.when(ok, F.when(X.null_or_absent("type"), F.lit("unknown")).otherwise(X.get("type", "string"))),
-        "transaction_id": F.when(ok, F.when(X.absent("transaction_id"), F.lit("N/A"))
-                                 .otherwise(X.get("transaction_id", "string"))),
-        "accepted": ok,
-        "reject_reason": reason,
-    }
+    staged = fields.select(
+        *keep, reason.alias("reject_reason"), X.int32("account").alias("_account"),
+        F.when(amt_t.isNull(), F.lit(0.0)).otherwise(X.get("amount", "double")).alias("_amount"),
+        F.when(X.null_or_absent("type"), F.lit("unknown")).otherwise(X.get("type", "string")).alias("_type"),
+        F.when(X.absent("transaction_id"), F.lit("N/A")).otherwise(X.get("transaction_id", "string")).alias("_tid"))
+    ok = F.col("reject_reason").isNull()
+    return staged.select(*keep, F.when(ok, F.col("_account")).alias("account"),
+                         F.when(ok, F.col("_amount")).alias("amount"), F.when(ok, F.col("_type")).alias("type"),
+                         F.when(ok, F.col("_tid")).alias("transaction_id"), ok.alias("accepted"), "reject_reason")
 
 
 def _parsed_transactions(log: DataFrame, keep) -> DataFrame:
-    rows = payload_fields(log, TRANSACTION_FIELDS, keep)
-    keep = [c for c in keep if c != "timestamp"]
-    return rows.select(*keep, F.col("timestamp").alias("ts"),
-                       *[c.alias(n) for n, c in transaction_policy().items()])
+    rows = payload_fields(log, TRANSACTION_FIELDS, keep).withColumnRenamed("timestamp", "ts")
+    return transaction_policy(rows, ["ts" if c == "timestamp" else c for c in keep])
 
 
 def parse_transactions(log: DataFrame) -> DataFrame:
@@ -87,30 +89,37 @@ def dead_letters(log: DataFrame) -> DataFrame:
     return records(out).drop("topic")
 
 
-def activity_policy() -> dict[str, Column]:
-    """The activity detector's columns over ``payload_fields(..., ['account', 'amount'])``."""
+def activity_policy(fields: DataFrame, keep) -> DataFrame:
+    """The activity detector's ``_keep``, ``account`` and ``activity`` over
+    ``payload_fields(..., ['account', 'amount'])``."""
+    keep = list(keep)
     amt_t = X.t("amount")
     amt_text = X.get("amount", "string")
     numeric_text = (amt_t == "STRING") & amt_text.rlike(_PLAIN_DECIMAL)
     amount = (F.when(amt_t.isNull(), F.lit(0.0))
               .when(is_finite_number(amt_t), X.get("amount", "double"))
               .when(numeric_text, amt_text.try_cast("double")))
-    keep = X.obj() & _account_ok() & amount.isNotNull()
-    return {"_keep": keep, "account": X.int32("account"), "activity": F.abs(amount)}
+    staged = fields.select(*keep, (X.obj() & _account_ok()).alias("_ok"), X.int32("account").alias("account"),
+                           amount.alias("_amount"))
+    return staged.select(*keep, (F.col("_ok") & F.col("_amount").isNotNull()).alias("_keep"), "account",
+                         F.abs("_amount").alias("activity"))
 
 
-def account_amount_policy() -> dict[str, Column]:
-    """The balance job's columns over ``payload_fields(..., ['account', 'amount'])``."""
-    acc = X.int32("account")
-    keep = X.obj() & acc.isNotNull() & is_finite_number(X.t("amount"))
-    return {"_keep": keep, "account": acc, "amount": X.get("amount", "double")}
+def account_amount_policy(fields: DataFrame, keep) -> DataFrame:
+    """The balance job's ``_keep``, ``account`` and ``amount`` over
+    ``payload_fields(..., ['account', 'amount'])``."""
+    keep = list(keep)
+    staged = fields.select(*keep, X.obj().alias("_obj"), X.int32("account").alias("account"),
+                           is_finite_number(X.t("amount")).alias("_num"), X.get("amount", "double").alias("amount"))
+    return staged.select(*keep, (F.col("_obj") & F.col("account").isNotNull() & F.col("_num")).alias("_keep"),
+                         "account", "amount")
 
 
-def kept_positions(log: DataFrame, policy) -> DataFrame:
+def kept_positions(log: DataFrame, policy, extra=()) -> DataFrame:
     """Every record once with ``ts``, the policy's ``_keep`` flag and parsed columns."""
-    rows = payload_fields(log, ["account", "amount"])
-    out = rows.select(*POSITION, F.col("timestamp").alias("ts"), *[c.alias(n) for n, c in policy().items()])
-    return records(out)
+    keep = [*POSITION, "timestamp", *extra]
+    rows = payload_fields(log, ["account", "amount"], keep).withColumnRenamed("timestamp", "ts")
+    return records(policy(rows, ["ts" if c == "timestamp" else c for c in keep]))
 
 
 def parse_activity(log: DataFrame) -> DataFrame:

@@ -95,16 +95,12 @@ def _run(stream: DataFrame, folder: JobFolder, handler, available_now: bool = Tr
 HWM = "topic string, partition int, _carry_ms bigint"
 
 
-def _advance_marks(batch: DataFrame, prev: DataFrame) -> DataFrame:
-    """New per-partition high-water marks: the old ones merged with this batch's maxima."""
-    now = batch.groupBy("topic", "partition").agg(F.max(F.unix_millis("timestamp")).alias("_carry_ms"))
+def _advance_marks(rows: DataFrame, prev: DataFrame) -> DataFrame:
+    """New per-partition high-water marks: the old ones merged with this batch's maxima (``ts``)."""
+    now = rows.groupBy("topic", "partition").agg(F.max(F.unix_millis("ts")).alias("_carry_ms"))
     return prev.unionByName(now).groupBy("topic", "partition").agg(F.max("_carry_ms").alias("_carry_ms"))
 
 
-def _fresh(batch: DataFrame) -> DataFrame:
-    """Each position of the micro-batch once (copies inside one batch), kept in
-    memory while the handler writes its several outputs."""
-    return batch.dropDuplicates(POSITION).persist()
 
 
 def _carry_forward(folder: "JobFolder", spark: SparkSession, bid: int, parts: dict[str, str]) -> None:
@@ -138,16 +134,15 @@ def activity_alert_job(spark: SparkSession, source: str, root: str, table: str |
     size_ms = duration_ms(size)
 
     def handle(batch: DataFrame, bid: int):
-        batch = _fresh(batch)
         if batch.isEmpty():
             _carry_forward(folder, spark, bid, {"marks": HWM, "state": ACTIVITY_STATE})
-            batch.unpersist()
             return
         marks = folder.read_batch(spark, "marks", bid - 1, HWM)
         state = folder.read_batch(spark, "state", bid - 1, ACTIVITY_STATE)
         fields = payload_fields(batch, ["account", "amount"], (*POSITION, "timestamp", "key", "value"))
-        rows = fields.select(*POSITION, F.col("timestamp").alias("ts"), "key", "value",
-                             *[c.alias(n) for n, c in activity_policy().items()])
+        # Parsed once and kept while the handler writes its outputs.
+        rows = activity_policy(fields.withColumnRenamed("timestamp", "ts"),
+                               (*POSITION, "ts", "key", "value")).persist()
         (rows.where(~F.col("_keep"))
          .select("partition", "offset", "ts", F.col("key").cast("string").alias("key"),
                  F.col("value").cast("string").alias("value"),
@@ -161,7 +156,7 @@ def activity_alert_job(spark: SparkSession, source: str, root: str, table: str |
         merged = (state.unionByName(sums.select(*T.StructType.fromDDL(ACTIVITY_STATE).fieldNames()))
                   .groupBy("account", "window_start", "window_end").agg(F.sum("_cents").alias("_cents"))
                   .persist())
-        new_marks = _advance_marks(batch, marks).persist()
+        new_marks = _advance_marks(rows, marks).persist()
         new_marks.write.mode("overwrite").parquet(folder.part("marks", bid))
         horizon = new_marks.agg(F.max("_carry_ms")).scalar()
         slowest = new_marks.agg(F.min("_carry_ms")).scalar()
@@ -172,7 +167,7 @@ def activity_alert_job(spark: SparkSession, source: str, root: str, table: str |
         (windows.alert_fields(alerts.withColumn("total_activity", total), threshold)
          .write.mode("overwrite").json(folder.part("alerts", bid)))
         merged.where(F.col("window_end") > slowest).write.mode("overwrite").parquet(folder.part("state", bid))
-        for df in (batch, merged, new_marks):
+        for df in (rows, merged, new_marks):
             df.unpersist()
 
     stream = _dedupe_stream(log_stream(spark, source, table, max_files=max_files), dedupe_delay)
@@ -207,16 +202,13 @@ def balance_update_job(spark: SparkSession, source: str, root: str, table: str |
     size_ms = duration_ms(size)
 
     def handle(batch: DataFrame, bid: int):
-        batch = _fresh(batch)
         if batch.isEmpty():
             _carry_forward(folder, spark, bid, {"marks": HWM, "state": BALANCE_STATE})
-            batch.unpersist()
             return
         marks = folder.read_batch(spark, "marks", bid - 1, HWM)
         state = folder.read_batch(spark, "state", bid - 1, BALANCE_STATE)
-        fields = payload_fields(batch, ["account", "amount"])
-        rows = fields.select(*POSITION, F.col("timestamp").alias("ts"),
-                             *[c.alias(n) for n, c in account_amount_policy().items()])
+        fields = payload_fields(batch, ["account", "amount"]).withColumnRenamed("timestamp", "ts")
+        rows = account_amount_policy(fields, (*POSITION, "ts")).persist()
         on_time = windows.mark_late(rows, size, "0 seconds", marks).where(F.col("_keep") & ~F.col("late"))
         sums = (on_time.groupBy("account", window_start_ms(F.col("ts"), size_ms).alias("window_start"))
                 .agg(F.sum(cents(F.col("amount"))).alias("_cents"))
@@ -231,11 +223,11 @@ def balance_update_job(spark: SparkSession, source: str, root: str, table: str |
         value = windows.balance_value(F.col("account"), F.col("balance"), F.col("window_start"), F.col("window_end"))
         (bal.select(key.alias("key"), "account", "balance", "window_start", "window_end", value.alias("value"))
          .write.mode("overwrite").parquet(folder.part("updates", bid)))
-        new_marks = _advance_marks(batch, marks)
+        new_marks = _advance_marks(rows, marks)
         new_marks.write.mode("overwrite").parquet(folder.part("marks", bid))
         slowest = new_marks.agg(F.min("_carry_ms")).scalar()
         merged.where(F.col("window_end") > slowest).write.mode("overwrite").parquet(folder.part("state", bid))
-        for df in (batch, merged):
+        for df in (rows, merged):
             df.unpersist()
 
     stream = _dedupe_stream(log_stream(spark, source, table, max_files=max_files), dedupe_delay)
