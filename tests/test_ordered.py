@@ -95,3 +95,32 @@ def test_transaction_lines(spark, sample):
                                                        first["transaction_id"])
     assert got.iloc[0]["line"] == expect
     assert list(got["n"]) == list(range(1, len(acc) + 1))
+
+
+@pytest.mark.parametrize("gap_s", [5, 30])
+def test_session_stats_brute_force(spark, sample, gap_s):
+    from txflow.operators import windows
+    pa = parse.parse_account_amount(sample)
+    got = windows.session_stats(pa, f"{gap_s} seconds").toPandas()
+    pdf = pa.toPandas().sort_values(["account", "ts", "partition", "offset"])
+    want = []
+    for acct, g in pdf.groupby("account"):
+        start = prev = None
+        total, n = 0.0, 0
+        for ts, amount in zip(g["ts"], g["amount"]):
+            if prev is not None and (ts - prev).total_seconds() > gap_s:
+                want.append((acct, start, prev + pd.Timedelta(seconds=gap_s), n, round(total, 2)))
+                start, total, n = None, 0.0, 0
+            start = ts if start is None else start
+            total, n, prev = total + amount, n + 1, ts
+        want.append((acct, start, prev + pd.Timedelta(seconds=gap_s), n, round(total, 2)))
+    rows = sorted((int(r.account), r.session_start, r.session_end, int(r.records), round(r.total, 2))
+                  for r in got.itertuples())
+    assert rows == sorted(want)
+
+
+def test_session_window_merges_exact_gap(spark):
+    from txflow.operators import windows
+    lg = log(spark, [(0, 0, T0, tx(1, 1)), (0, 1, T0 + 30_000, tx(1, 2)), (0, 2, T0 + 60_001, tx(1, 4))])
+    got = sorted((r.records, r.total) for r in windows.session_stats(parse.parse_account_amount(lg)).collect())
+    assert got == [(1, 4.0), (2, 3.0)]

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from txflow.functions.timefmt import ntz_from_micros
+from txflow.operators.ordered import global_number, with_next, with_previous
 
 TRANSACTIONS_TOPIC = "corebank.public.transactions"
 LIMITS_TOPIC = "corebank.public.account_limits"
@@ -168,20 +169,28 @@ def cdc_diff(old: DataFrame, new: DataFrame, key: str = "id") -> DataFrame:
 
 
 def cdc_audit(table: DataFrame, changes: DataFrame) -> DataFrame:
-    """Each change of each row with old and new values and how long it held."""
-    ev = transaction_events(changes).dropDuplicates(["id", "lsn"])
-    base = table.select("id", F.col("account").alias("_b_acc"), F.col("amount").alias("_b_amt"))
-    w = Window.partitionBy("id").orderBy("lsn")
-    out = (ev.join(base, "id", "left")
-           .withColumn("_first", F.row_number().over(w) == 1)
-           .withColumn("prev_account", F.when(F.col("_first"), F.col("_b_acc")).otherwise(
-               F.lag("image.account").over(w)))
-           .withColumn("prev_amount", F.when(F.col("_first"), F.col("_b_amt")).otherwise(
-               F.lag("image.amount").over(w)))
-           .withColumn("held_ms", F.lead("source_ts_ms").over(w) - F.col("source_ts_ms")))
-    return out.select("id", "lsn", "op", F.col("image.account").alias("account"),
-                      F.col("image.amount").alias("amount"), "prev_account", "prev_amount",
-                      F.timestamp_millis("source_ts_ms").alias("changed_at"), "held_ms")
+    """Each change of each row with old and new values and how long it held.
+
+    Events are numbered globally in (id, lsn) order over balanced ranges and
+    each event reads its neighbours from there, so a row changed very often is
+    not gathered into one task.
+    """
+    ev = (transaction_events(changes).dropDuplicates(["id", "lsn"])
+          .select("id", "lsn", "op", F.col("image.account").alias("account"),
+                  F.col("image.amount").alias("amount"), "source_ts_ms"))
+    numbered = global_number(ev, ["id", "lsn"], name="_g")
+    both = with_next(with_previous(numbered, "_g", ["id", "account", "amount"]), "_g", ["id", "source_ts_ms"])
+    base = table.select(F.col("id").alias("_b_id"), F.col("account").alias("_b_acc"),
+                        F.col("amount").alias("_b_amt"))
+    first = F.col("_prev_id").isNull() | (F.col("_prev_id") != F.col("id"))
+    out = both.join(base, both["id"] == base["_b_id"], "left")
+    return out.select(
+        "id", "lsn", "op", "account", "amount",
+        F.when(first, F.col("_b_acc")).otherwise(F.col("_prev_account")).alias("prev_account"),
+        F.when(first, F.col("_b_amt")).otherwise(F.col("_prev_amount")).alias("prev_amount"),
+        F.timestamp_millis("source_ts_ms").alias("changed_at"),
+        F.when(F.col("_next_id") == F.col("id"), F.col("_next_source_ts_ms") - F.col("source_ts_ms")).alias(
+            "held_ms"))
 
 
 def limits_current_state(changes: DataFrame) -> DataFrame:

@@ -96,6 +96,47 @@ def running_max_before(df: DataFrame, value: str, name: str, group=("topic", "pa
             .drop("_blk", "_carry"))
 
 
+def with_previous(df: DataFrame, index: str, cols: list[str], chunk: int = DEFAULT_CHUNK,
+                  prefix: str = "_prev_") -> DataFrame:
+    """Add ``<prefix><col>``: the values of the row whose dense 1-based ``index`` is one lower.
+
+    Inside a chunk of ``chunk`` consecutive indexes this is a ``lag``; the
+    first row of a chunk takes the last row of the chunk before, from a small
+    table with one row per chunk.  No task holds more than one chunk.
+    """
+    work = df.withColumn("_chunk", F.floor((F.col(index) - 1) / chunk))
+    tails = (work.groupBy("_chunk").agg(F.max_by(F.struct(*cols), F.col(index)).alias("_tail"))
+             .select((F.col("_chunk") + 1).alias("_chunk"), "_tail"))
+    w = Window.partitionBy("_chunk").orderBy(index)
+    first = F.lag(index).over(w).isNull()
+    out = work.join(tails, "_chunk", "left")
+    for c in cols:
+        out = out.withColumn(f"{prefix}{c}", F.when(first, F.col("_tail")[c]).otherwise(F.lag(c).over(w)))
+    return out.drop("_chunk", "_tail")
+
+
+def with_next(df: DataFrame, index: str, cols: list[str], chunk: int = DEFAULT_CHUNK) -> DataFrame:
+    """Add ``_next_<col>``: the values of the row whose dense 1-based ``index`` is one higher."""
+    total = df.agg(F.max(index)).scalar()
+    rev = with_previous(df.withColumn("_rev", total - F.col(index) + 1), "_rev", cols, chunk, prefix="_next_")
+    return rev.drop("_rev")
+
+
+def running_sum_by(df: DataFrame, keys: list[str], order: list[str], value: Column, name: str) -> DataFrame:
+    """Add ``name``: the running sum of ``value`` within each ``keys`` group in ``order``.
+
+    Rows are numbered globally in (keys, order) over balanced ranges, prefix
+    sums are taken in fixed-size chunks, and a group's running sum is the
+    prefix sum less the prefix sum just before the group's first row.  A hot
+    group is spread over as many tasks as its rows need.
+    """
+    numbered = global_number(df, [*keys, *order], name="_g")
+    summed = prefix_sums(numbered.withColumn("_v", value), "_g", {"_cum": F.col("_v")})
+    base = summed.groupBy(*keys).agg(F.min_by(F.col("_cum") - F.col("_v"), "_g").alias("_base"))
+    return summed.join(base, keys).withColumn(name, F.col("_cum") - F.col("_base")).drop("_g", "_v", "_cum",
+                                                                                       "_base")
+
+
 def number_records(records_df: DataFrame) -> DataFrame:
     """Number every record from 1 in consumption order (ts, partition, offset)."""
     return global_number(records_df.select("partition", "offset", "ts"), CONSUMPTION_ORDER).select(

@@ -12,13 +12,14 @@ log time among the records at lower offsets of its log partition.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txflow.functions.money import cents, exact_sum, from_cents
 from txflow.functions.render import none_text, two_decimals
 from txflow.functions.timefmt import duration_ms, utc_hour, window_start_ms
-from txflow.operators.ordered import CONSUMPTION_ORDER, running_max_before
+from txflow.operators.ordered import (CONSUMPTION_ORDER, global_number, prefix_sums, running_max_before,
+                                      running_sum_by, with_previous)
 from txflow.operators.parse import account_amount_policy, activity_policy, kept_positions
 from txflow.sources.log import POSITION, records
 
@@ -41,11 +42,9 @@ def windowed_balance(pa: DataFrame, size="10 seconds") -> DataFrame:
 
 def balance_changelog(pa: DataFrame, size="10 seconds") -> DataFrame:
     """Each window's balance after each of its rows, in (ts, partition, offset) order."""
-    w = (Window.partitionBy("account", "window_start").orderBy(*CONSUMPTION_ORDER)
-         .rowsBetween(Window.unboundedPreceding, 0))
-    return (with_window(pa, size)
-            .select("partition", "offset", "account", "window_start",
-                    from_cents(F.sum(cents(F.col("amount"))).over(w)).alias("balance")))
+    rows = with_window(pa, size).select("partition", "offset", "ts", "account", "window_start", "amount")
+    out = running_sum_by(rows, ["account", "window_start"], CONSUMPTION_ORDER, cents(F.col("amount")), "_bal")
+    return out.select("partition", "offset", "account", "window_start", from_cents(F.col("_bal")).alias("balance"))
 
 
 def windowed_activity(act: DataFrame, size="1 minute") -> DataFrame:
@@ -159,12 +158,26 @@ def sliding_stats(pa: DataFrame, size="5 minutes", slide="1 minute") -> DataFram
 
 
 def session_stats(pa: DataFrame, gap="30 seconds") -> DataFrame:
-    """Count and total per burst of an account's activity; rows at most ``gap`` apart merge."""
+    """Count and total per burst of an account's activity; rows at most ``gap`` apart merge.
+
+    Rows are numbered in (account, ts, partition, offset) order over balanced
+    ranges; a row starts a session when the row before it belongs to another
+    account or lies more than ``gap`` earlier.  Session numbers are running
+    counts of starts, and each session is one partial aggregate, so a hot
+    account is spread over as many tasks as its rows need.
+    """
     gap_ms = duration_ms(gap)
-    s = F.session_window("ts", f"{gap_ms} milliseconds")
-    return (pa.groupBy("account", s.alias("s"))
-            .agg(F.count(F.lit(1)).alias("records"), exact_sum(F.col("amount")).alias("total"))
-            .select("account", F.col("s.start").alias("session_start"), F.col("s.end").alias("session_end"),
+    numbered = global_number(pa.select("partition", "offset", "ts", "account", "amount")
+                             .withColumn("_ms", F.unix_millis("ts")), ["account", *CONSUMPTION_ORDER], name="_g")
+    prev = with_previous(numbered, "_g", ["account", "_ms"])
+    starts = prev.withColumn("_start", (F.col("_prev_account").isNull()
+                                        | (F.col("_prev_account") != F.col("account"))
+                                        | (F.col("_ms") - F.col("_prev__ms") > gap_ms)).cast("long"))
+    sessions = prefix_sums(starts, "_g", {"_session": F.col("_start")})
+    return (sessions.groupBy("account", "_session")
+            .agg(F.min("ts").alias("session_start"), F.max("_ms").alias("_last"),
+                 F.count(F.lit(1)).alias("records"), exact_sum(F.col("amount")).alias("total"))
+            .select("account", "session_start", F.timestamp_millis(F.col("_last") + gap_ms).alias("session_end"),
                     "records", "total"))
 
 

@@ -246,6 +246,90 @@ ENRICH_TRANSACTIONS = _with(_RECORDS, _PAYLOADS, _ACCEPTED) + """
 SELECT t."partition", t."offset", t.account, t.amount, t.type, a.holder, a.branch, a.currency, a.status
 FROM accepted t LEFT JOIN accounts a ON a.account = t.account"""
 
+# ---------------------------------------------------------------- ordered queries
+
+_ORDER = 'ORDER BY ts, "partition", "offset"'
+
+RUNNING_BALANCE = _with(_RECORDS, _PAYLOADS, _ACCOUNT_AMOUNT) + f"""
+SELECT "partition", "offset", account, amount,
+       CAST(sum(CAST(round(amount * 100) AS BIGINT)) OVER (PARTITION BY account {_ORDER}
+            ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DOUBLE) / 100 AS balance
+FROM account_amount"""
+
+BALANCE_CHANGELOG = _with(_RECORDS, _PAYLOADS, _ACCOUNT_AMOUNT) + f"""
+SELECT "partition", "offset", account, ws AS window_start,
+       CAST(sum(CAST(round(amount * 100) AS BIGINT)) OVER (PARTITION BY account, ws {_ORDER}
+            ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DOUBLE) / 100 AS balance
+FROM (SELECT *, epoch_ms(ts) - epoch_ms(ts) % 10000 AS ws FROM account_amount)"""
+
+COUNT_WINDOW_STATS = _with(_RECORDS, _PAYLOADS, _ACCOUNT_AMOUNT) + f"""
+SELECT account, run, min(ts) AS first_ts, max(ts) AS last_ts, {_cents_sum('amount')} AS total
+FROM (SELECT *, (row_number() OVER (PARTITION BY account {_ORDER}) - 1) // 5 AS run FROM account_amount)
+GROUP BY account, run HAVING count(*) = 5"""
+
+SESSION_STATS = _with(_RECORDS, _PAYLOADS, _ACCOUNT_AMOUNT) + f"""
+SELECT account, min(ts) AS session_start, max(ts) + INTERVAL 30 SECOND AS session_end, count(*) AS records,
+       {_cents_sum('amount')} AS total
+FROM (SELECT *, sum(start) OVER (PARTITION BY account {_ORDER} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+                AS session
+      FROM (SELECT *, CASE WHEN epoch_ms(ts) - epoch_ms(lag(ts) OVER (PARTITION BY account {_ORDER})) <= 30000
+                           THEN 0 ELSE 1 END AS start
+            FROM account_amount))
+GROUP BY account, session"""
+
+SLIDING_STATS = _with(_RECORDS, _PAYLOADS, _ACCOUNT_AMOUNT) + f"""
+SELECT account, window_start, window_start + 300000 AS window_end, count(*) AS records,
+       {_cents_sum('amount')} AS total, {_cents_sum('amount')} / count(*) AS average
+FROM (SELECT *, unnest(generate_series(epoch_ms(ts) - epoch_ms(ts) % 60000 - 240000,
+                                       epoch_ms(ts) - epoch_ms(ts) % 60000, 60000)) AS window_start
+      FROM account_amount)
+GROUP BY account, window_start"""
+
+_NUMBERED = f"""numbered AS (SELECT *, row_number() OVER ({_ORDER}) AS n FROM accepted),
+firsts AS (SELECT account, min(n) AS first_n FROM numbered GROUP BY account),
+flagged AS (SELECT nb.*, CASE WHEN nb.n = f.first_n THEN 1 ELSE 0 END AS is_first
+            FROM numbered nb JOIN firsts f ON nb.account IS NOT DISTINCT FROM f.account)"""
+
+STATS_EVERY_N = _with(_RECORDS, _PAYLOADS, _ACCEPTED, _NUMBERED) + """
+SELECT k, CAST(c AS DOUBLE) / 100 AS total_amount, deposits, withdrawals, active_accounts FROM (
+  SELECT n AS k,
+         sum(CAST(round(amount * 100) AS BIGINT)) OVER w AS c,
+         sum(CASE WHEN amount > 0 THEN 1 ELSE 0 END) OVER w AS deposits,
+         sum(CASE WHEN amount > 0 THEN 0 ELSE 1 END) OVER w AS withdrawals,
+         sum(is_first) OVER w AS active_accounts
+  FROM flagged WINDOW w AS (ORDER BY n ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))
+WHERE k % 10 = 0"""
+
+FIRST_N_STATS = _with(_RECORDS, _PAYLOADS, _ACCEPTED, _NUMBERED) + f"""
+SELECT count(*) AS total, coalesce({_cents_sum('amount')}, 0.0) AS total_amount,
+       count(*) FILTER (WHERE amount > 0) AS deposits, count(*) FILTER (WHERE NOT amount > 0) AS withdrawals,
+       count(DISTINCT account) + max(CASE WHEN account IS NULL THEN 1 ELSE 0 END) AS active_accounts
+FROM numbered WHERE n <= 1000"""
+
+LATENESS_PROFILE = _with(_RECORDS) + """
+, marked AS (
+  SELECT "partition", ms, to_timestamp((ms // 3600000) * 3600) AS hour,
+         max(ms) OVER (PARTITION BY topic, "partition" ORDER BY "offset"
+                       ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_max
+  FROM (SELECT *, epoch_ms("timestamp") AS ms FROM records))
+SELECT "partition", hour, count(*) AS records,
+       count(*) FILTER (WHERE prev_max - ms > 0) AS out_of_order,
+       count(*) FILTER (WHERE ms - ms % 10000 + 10000 <= prev_max) AS late_10s,
+       count(*) FILTER (WHERE ms - ms % 60000 + 60000 <= prev_max) AS late_60s,
+       coalesce(max(prev_max - ms) FILTER (WHERE prev_max - ms > 0), 0) AS max_delay_ms
+FROM marked GROUP BY "partition", hour"""
+
+CDC_AUDIT = _with(_CHANGE_EVENTS) + """
+, ev AS (SELECT DISTINCT id, lsn, op, account, amount, source_ts_ms FROM events)
+SELECT e.id, e.lsn, e.op, e.account, e.amount,
+       CASE WHEN lag(e.lsn) OVER w IS NULL THEN l.account ELSE lag(e.account) OVER w END AS prev_account,
+       CASE WHEN lag(e.lsn) OVER w IS NULL THEN l.amount ELSE lag(e.amount) OVER w END AS prev_amount,
+       make_timestamptz(e.source_ts_ms * 1000) AS changed_at,
+       lead(e.source_ts_ms) OVER w - e.source_ts_ms AS held_ms
+FROM ev e LEFT JOIN ledger l ON l.id = e.id
+WINDOW w AS (PARTITION BY e.id ORDER BY e.lsn)"""
+
+
 BY_QUERY = {
     "topic_scan": TOPIC_SCAN,
     "resume_scan": RESUME_SCAN,
@@ -277,4 +361,13 @@ BY_QUERY = {
     "match_replies": MATCH_REPLIES,
     "reply_outcomes": REPLY_OUTCOMES,
     "enrich_transactions": ENRICH_TRANSACTIONS,
+    "running_balance": RUNNING_BALANCE,
+    "balance_changelog": BALANCE_CHANGELOG,
+    "count_window_stats": COUNT_WINDOW_STATS,
+    "session_stats": SESSION_STATS,
+    "sliding_stats": SLIDING_STATS,
+    "stats_every_n": STATS_EVERY_N,
+    "first_n_stats": FIRST_N_STATS,
+    "lateness_profile": LATENESS_PROFILE,
+    "cdc_audit": CDC_AUDIT,
 }
