@@ -40,6 +40,21 @@ def _norm(v, digits: int):
     return v
 
 
+def _coarse(rows):
+    """Pair each row with a sort key in which floats are rounded coarsely."""
+    return [(tuple(round(v, 2) if isinstance(v, float) else str(v) for v in r), r) for r in rows]
+
+
+def _close(x, y, rel: float = 1e-9, abs_: float = 1e-6) -> bool:
+    for u, v in zip(x, y):
+        if isinstance(u, float) and isinstance(v, float):
+            if not math.isclose(u, v, rel_tol=rel, abs_tol=abs_):
+                return False
+        elif u != v:
+            return False
+    return len(x) == len(y)
+
+
 def rows_of(records, digits: int = 6) -> Counter:
     return Counter(tuple(_norm(x, digits) for x in r) for r in records)
 
@@ -54,6 +69,11 @@ def assert_same(spark_df, sql: str, folder: str, digits: int = 6, columns: list[
     idx = [d_cols.index(c) for c in cols]
     want = rows_of([[r[i] for i in idx] for r in d_rows], digits)
     missing, extra = want - got, got - want
+    if missing and extra and sum(missing.values()) == sum(extra.values()):
+        # Same rows up to floating-point noise in the last digits?
+        a, b = sorted(_coarse(missing.elements())), sorted(_coarse(extra.elements()))
+        if all(_close(x, y) for (_, x), (_, y) in zip(a, b)):
+            return
     assert not missing and not extra, (
         f"{sum(missing.values())} rows missing, {sum(extra.values())} extra; "
         f"e.g. missing {list(missing)[:3]} extra {list(extra)[:3]}")

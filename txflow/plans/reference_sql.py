@@ -330,6 +330,166 @@ FROM ev e LEFT JOIN ledger l ON l.id = e.id
 WINDOW w AS (PARTITION BY e.id ORDER BY e.lsn)"""
 
 
+# ---------------------------------------------------------------- metrics
+
+# Dashboard grid: 15 s steps over the last two hours of the day of the latest sample.
+_GRID = """grid AS (
+  SELECT unnest(generate_series(day_end - INTERVAL 2 HOUR + INTERVAL 15 SECOND, day_end, INTERVAL 15 SECOND)) AS step
+  FROM (SELECT date_trunc('day', max(ts) AT TIME ZONE 'UTC') + INTERVAL 1 DAY AS day_end FROM metric_samples))"""
+
+_SERIES = """series AS (
+  SELECT DISTINCT metric, labels_id, metric || '{' || labels_id || '}' AS series_id,
+         json_extract_string(labels, '$.topic') AS topic, json_extract_string(labels, '$.consumer_group') AS grp,
+         ts AT TIME ZONE 'UTC' AS ts, value
+  FROM (SELECT metric, ts, value, labels,
+               array_to_string(list_transform(list_sort(json_keys(labels)),
+                                lambda k: k || '="' || json_extract_string(labels, '$."' || k || '"') || '"'), ',')
+                 AS labels_id
+        FROM metric_samples))"""
+
+
+def _gauge(metric: str) -> str:
+    return f"""gauge AS (
+  SELECT series_id, any_value(topic) AS topic, any_value(grp) AS grp, step, arg_max(value, ts) AS value
+  FROM series JOIN grid ON ts <= step AND ts > step - INTERVAL 5 MINUTE
+  WHERE metric = '{metric}'
+  GROUP BY series_id, step
+  HAVING NOT isnan(arg_max(value, ts)))"""
+
+
+def _rates(metrics: str, range_s: int) -> str:
+    return f"""paired AS (
+  SELECT *, lag(ts) OVER w AS prev_ts, lag(value) OVER w AS prev_value
+  FROM series WHERE metric IN ({metrics}) AND isfinite(value) WINDOW w AS (PARTITION BY series_id ORDER BY ts)),
+win AS (
+  SELECT p.metric, p.series_id, p.labels_id, any_value(p.topic) AS topic, g.step, count(*) AS n,
+         epoch_ms(g.step) AS t_ms, min(epoch_ms(p.ts)) AS first_ms, max(epoch_ms(p.ts)) AS last_ms,
+         arg_min(p.value, p.ts) AS v_first,
+         coalesce(sum(CASE WHEN p.prev_ts > g.step - INTERVAL {range_s} SECOND
+                           THEN CASE WHEN p.value >= p.prev_value THEN p.value - p.prev_value ELSE p.value END END),
+                  0) AS delta
+  FROM paired p JOIN grid g ON p.ts <= g.step AND p.ts > g.step - INTERVAL {range_s} SECOND
+  GROUP BY p.metric, p.series_id, p.labels_id, g.step HAVING count(*) >= 2),
+shaped AS (
+  SELECT *, CAST(last_ms - first_ms AS DOUBLE) / 1000 AS span, CAST(last_ms - first_ms AS DOUBLE) / 1000 / (n - 1)
+           AS avg_gap,
+         CAST(first_ms - (t_ms - {range_s * 1000}) AS DOUBLE) / 1000 AS head0,
+         CAST(t_ms - last_ms AS DOUBLE) / 1000 AS tail0 FROM win),
+rates AS (
+  SELECT metric, series_id, labels_id, topic, step,
+         delta * (span + head + tail) / span / {range_s} AS rate
+  FROM (SELECT *, CASE WHEN delta > 0 AND v_first >= 0 THEN least(head1, span * v_first / delta) ELSE head1 END AS head
+        FROM (SELECT *, CASE WHEN head0 >= 1.1 * avg_gap THEN avg_gap / 2 ELSE head0 END AS head1,
+                        CASE WHEN tail0 >= 1.1 * avg_gap THEN avg_gap / 2 ELSE tail0 END AS tail
+              FROM shaped)))"""
+
+
+_MESSAGES = "'kafka_server_brokertopicmetrics_messagesin_total'"
+
+GAUGE_AT = _with(_GRID, _SERIES, _gauge("kafka_consumer_lag_sum")) + """
+SELECT series_id, step, value FROM gauge"""
+
+TOTAL_LAG = _with(_GRID, _SERIES, _gauge("kafka_consumer_lag_sum")) + """
+SELECT step, sum(value) AS lag, count(*) AS series FROM gauge GROUP BY step"""
+
+LAG_BY_GROUP = _with(_GRID, _SERIES, _gauge("kafka_consumer_lag_sum")) + """
+SELECT grp AS consumer_group, step, sum(value) AS lag FROM gauge GROUP BY 1, step"""
+
+SERIES_COUNT = _with(_GRID, _SERIES, _gauge("kafka_consumer_lag_sum")) + """
+SELECT step, CAST(NULL AS VARCHAR) AS label_value, count(*) AS series FROM gauge GROUP BY step"""
+
+BROKER_HEALTH = _with(_GRID, _SERIES, _gauge("kafka_server_kafkaserver_brokerstate")) + """
+SELECT series_id, step, value AS state,
+       CASE value WHEN 3 THEN 'healthy' WHEN 2 THEN 'warning' WHEN 0 THEN 'critical' ELSE 'unknown' END AS health
+FROM gauge"""
+
+BROKER_DOWN_ALERTS = _with(_GRID, _SERIES, _gauge("kafka_server_kafkaserver_brokerstate")) + """
+SELECT series_id, step FROM gauge WHERE value = 0"""
+
+COUNTER_RATE = _with(_GRID, _SERIES, _rates(_MESSAGES, 60)) + """
+SELECT series_id, step, rate FROM rates"""
+
+RATE_BY_TOPIC = _with(_GRID, _SERIES, _rates(_MESSAGES, 60)) + """
+SELECT topic, step, sum(rate) AS rate FROM rates GROUP BY 1, step"""
+
+TOTAL_RATE = _with(_GRID, _SERIES, _rates(_MESSAGES, 300)) + """
+SELECT step, sum(rate) AS rate FROM rates GROUP BY step"""
+
+BYTE_RATES = _with(_GRID, _SERIES, _rates("'kafka_server_brokertopicmetrics_bytesin_total', "
+                                          "'kafka_server_brokertopicmetrics_bytesout_total'", 60)) + """
+SELECT labels_id, step,
+       max(rate) FILTER (WHERE metric = 'kafka_server_brokertopicmetrics_bytesin_total') AS bytes_in,
+       max(rate) FILTER (WHERE metric = 'kafka_server_brokertopicmetrics_bytesout_total') AS bytes_out
+FROM rates GROUP BY labels_id, step"""
+
+# ---------------------------------------------------------------- the log's own counters
+
+_DAY = """day AS (SELECT date_trunc('day', min("timestamp") AT TIME ZONE 'UTC') AS day_start FROM txn_log)"""
+
+TOPIC_COUNTERS = _with(_RECORDS, _DAY) + """
+, ticks AS (SELECT unnest(generate_series(day_start + INTERVAL 10 SECOND, day_start + INTERVAL 1 DAY,
+                                          INTERVAL 10 SECOND)) AS tick FROM day),
+parts AS (SELECT DISTINCT topic, "partition" FROM records)
+SELECT p.topic, p."partition", t.tick,
+       (SELECT count(*) FROM records r WHERE r.topic = p.topic AND r."partition" = p."partition"
+          AND r."timestamp" AT TIME ZONE 'UTC' < t.tick) AS messages,
+       (SELECT coalesce(sum(coalesce(octet_length(r.key), 0) + coalesce(octet_length(r.value), 0)), 0) FROM records r
+        WHERE r.topic = p.topic AND r."partition" = p."partition" AND r."timestamp" AT TIME ZONE 'UTC' < t.tick) AS bytes
+FROM parts p, ticks t"""
+
+CONSUMER_LAG_TIMELINE = _with(_DAY) + """
+, ticks AS (SELECT unnest(generate_series(day_start + INTERVAL 1 MINUTE, day_start + INTERVAL 1 DAY,
+                                          INTERVAL 1 MINUTE)) AS tick FROM day),
+ends AS (SELECT "partition", tick, max("offset") + 1 AS end_offset
+         FROM txn_log JOIN ticks ON "timestamp" AT TIME ZONE 'UTC' <= tick WHERE topic = 'transactions'
+         GROUP BY "partition", tick),
+positions AS (SELECT consumer_group, "partition", tick, arg_max(committed, (ts, committed)) AS committed
+              FROM group_commits JOIN ticks ON ts AT TIME ZONE 'UTC' <= tick WHERE topic = 'transactions'
+              GROUP BY consumer_group, "partition", tick)
+SELECT consumer_group, "partition", tick, end_offset, committed, end_offset - committed AS lag
+FROM positions JOIN ends USING ("partition", tick)"""
+
+# ---------------------------------------------------------------- flat change views
+
+_FLAT = """flat AS (
+  SELECT "partition", "offset", json_extract_string(v, '$.op') AS op,
+         CAST(json_extract(v, '$.source.ts_ms') AS BIGINT) AS source_ts_ms,
+         CAST(json_extract(v, img || '.id') AS BIGINT) AS id,
+         TRY_CAST(json_extract(v, img || '.account') AS INTEGER) AS account,
+         TRY_CAST(json_extract(v, img || '.amount') AS DOUBLE) AS amount,
+         make_timestamp(TRY_CAST(json_extract(v, img || '.ts') AS BIGINT)) AS ts
+  FROM (SELECT "partition", "offset", decode(value) AS v,
+               CASE WHEN json_extract_string(decode(value), '$.op') = 'd' THEN '$.before' ELSE '$.after' END AS img
+        FROM ledger_changes WHERE topic = 'corebank.public.transactions' AND value IS NOT NULL))"""
+
+CDC_UNWRAP = _with(_FLAT) + """
+SELECT "partition", "offset", id, account, amount, ts, op AS __op, source_ts_ms AS __source_ts_ms
+FROM flat WHERE op IN ('c', 'u')"""
+
+CDC_REWRITE_DELETES = _with(_FLAT) + """
+SELECT "partition", "offset", id, account, amount, ts, op AS __op, source_ts_ms AS __source_ts_ms,
+       CASE WHEN op = 'd' THEN 'true' ELSE 'false' END AS __deleted
+FROM flat"""
+
+CDC_TOMBSTONES = """WITH marks AS (
+  SELECT topic, "partition", "offset", value IS NULL AS tomb,
+         coalesce(CAST(json_extract(decode(key), '$.id') AS BIGINT),
+                  CAST(json_extract(decode(value), '$.before.id') AS BIGINT)) AS id,
+         coalesce(json_extract_string(decode(value), '$.op') = 'd', false) AS del
+  FROM ledger_changes)
+SELECT t.topic, t."partition", t."offset", t.id,
+       (SELECT max(d."offset") FROM marks d WHERE d.del AND d.topic = t.topic AND d."partition" = t."partition"
+          AND d.id = t.id AND d."offset" < t."offset") AS delete_offset
+FROM marks t WHERE t.tomb"""
+
+CDC_ROUTE = """SELECT topic AS source_topic, "partition", "offset", tbl AS "table", 'corebank.' || tbl AS topic
+FROM (SELECT *, CASE WHEN value IS NULL THEN regexp_extract(topic, '^[^.]*\\.(.*)$', 1)
+                     ELSE json_extract_string(decode(value), '$.source.schema') || '.'
+                          || json_extract_string(decode(value), '$.source.table') END AS tbl
+      FROM ledger_changes)
+WHERE tbl = 'public.transactions'"""
+
+
 BY_QUERY = {
     "topic_scan": TOPIC_SCAN,
     "resume_scan": RESUME_SCAN,
@@ -370,4 +530,20 @@ BY_QUERY = {
     "first_n_stats": FIRST_N_STATS,
     "lateness_profile": LATENESS_PROFILE,
     "cdc_audit": CDC_AUDIT,
+    "gauge_at": GAUGE_AT,
+    "total_lag": TOTAL_LAG,
+    "lag_by_group": LAG_BY_GROUP,
+    "series_count": SERIES_COUNT,
+    "broker_health": BROKER_HEALTH,
+    "broker_down_alerts": BROKER_DOWN_ALERTS,
+    "counter_rate": COUNTER_RATE,
+    "rate_by_topic": RATE_BY_TOPIC,
+    "total_rate": TOTAL_RATE,
+    "byte_rates": BYTE_RATES,
+    "topic_counters": TOPIC_COUNTERS,
+    "consumer_lag_timeline": CONSUMER_LAG_TIMELINE,
+    "cdc_unwrap": CDC_UNWRAP,
+    "cdc_rewrite_deletes": CDC_REWRITE_DELETES,
+    "cdc_tombstones": CDC_TOMBSTONES,
+    "cdc_route": CDC_ROUTE,
 }
