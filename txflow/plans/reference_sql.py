@@ -490,6 +490,80 @@ FROM (SELECT *, CASE WHEN value IS NULL THEN regexp_extract(topic, '^[^.]*\\.(.*
 WHERE tbl = 'public.transactions'"""
 
 
+# ---------------------------------------------------------------- derived panels, jobs and reports
+
+TOP_TOPICS = _with(_GRID, _SERIES, _rates(_MESSAGES, 60)) + """
+, by_topic AS (SELECT topic, step, sum(rate) AS rate FROM rates GROUP BY topic, step)
+SELECT step, rank, topic, rate FROM (
+  SELECT *, row_number() OVER (PARTITION BY step ORDER BY round(rate, 6) DESC, topic ASC NULLS LAST) AS rank
+  FROM by_topic)
+WHERE rank <= 5"""
+
+THRESHOLD_BANDS = _with(_GRID, _SERIES, _gauge("kafka_consumer_lag_sum"), _rates(_MESSAGES, 300)) + """
+SELECT 'throughput' AS panel, step, sum(rate) AS value,
+       CASE WHEN sum(rate) >= 5000 THEN 'red' WHEN sum(rate) >= 1000 THEN 'yellow' ELSE 'green' END AS band
+FROM rates GROUP BY step
+UNION ALL
+SELECT 'lag', step, sum(value), CASE WHEN sum(value) >= 1000 THEN 'red' WHEN sum(value) >= 100 THEN 'yellow'
+                                     ELSE 'green' END
+FROM gauge GROUP BY step"""
+
+THROUGHPUT_HEALTH = _with(_GRID, _SERIES, _rates(_MESSAGES, 60)) + """
+SELECT series_id, step, rate,
+       CASE WHEN rate = 0 THEN 'critical'
+            WHEN lag(step) OVER w = step - INTERVAL 15 SECOND AND rate < 0.5 * lag(rate) OVER w THEN 'warning'
+            ELSE 'ok' END AS health
+FROM rates WINDOW w AS (PARTITION BY series_id ORDER BY step)"""
+
+SUSTAINED_LAG_ALERTS = _with(_GRID, _SERIES, _gauge("kafka_consumer_lag_sum")) + """
+, total AS (SELECT step, sum(value) AS lag FROM gauge GROUP BY step),
+breach AS (SELECT step, lag, (epoch_ms(step) // 15000) - row_number() OVER (ORDER BY step) AS island
+           FROM total WHERE lag > 1000),
+runs AS (SELECT *, min(step) OVER (PARTITION BY island) AS pending_since FROM breach)
+SELECT step, lag, pending_since FROM runs WHERE step - pending_since >= INTERVAL 5 MINUTE"""
+
+MONITORING_ALERT_JOB = f"""SELECT 'high_consumer_lag' AS rule, step, CAST(NULL AS VARCHAR) AS series, lag AS value
+FROM ({SUSTAINED_LAG_ALERTS})
+UNION ALL
+SELECT 'broker_down', step, series_id, 0.0 FROM ({BROKER_DOWN_ALERTS})"""
+
+REPLICA_SYNC_JOB = CDC_CURRENT_STATE
+
+CONSUMER_STATS_JOB = _with(_RECORDS.replace("FROM txn_log", """FROM txn_log t LEFT JOIN (
+    SELECT "partition" AS p, arg_max(committed, (ts, committed)) AS position FROM group_commits
+    WHERE consumer_group = 'stats-reporter' AND topic = 'transactions' GROUP BY "partition") c ON c.p = t."partition"
+  WHERE t.topic = 'transactions' AND (c.position IS NULL OR t."offset" >= c.position)"""), _PAYLOADS, _ACCEPTED) + f"""
+SELECT count(*) AS total, coalesce({_cents_sum('amount')}, 0.0) AS total_amount,
+       count(*) FILTER (WHERE amount > 0) AS deposits, count(*) FILTER (WHERE NOT amount > 0) AS withdrawals,
+       count(DISTINCT account) + coalesce(max(CASE WHEN account IS NULL THEN 1 ELSE 0 END), 0) AS active_accounts,
+       (SELECT count(*) FROM judged WHERE NOT accepted) AS rejected
+FROM accepted"""
+
+DEAD_LETTERS = DEAD_LETTER_POSITIONS
+
+DETECT_VERSION = """SELECT outbox_id,
+       CASE WHEN json_exists(payload, '$.merchant') OR json_exists(payload, '$.location') THEN 2 ELSE 1 END AS version,
+       schema_id AS declared,
+       CASE WHEN schema_id IS NULL THEN NULL
+            ELSE (CASE WHEN json_exists(payload, '$.merchant') OR json_exists(payload, '$.location') THEN 2 ELSE 1 END)
+                 = schema_id END AS agrees
+FROM contract_outbox WHERE json_valid(payload) AND json_type(payload) = 'OBJECT'"""
+
+ENRICHED_ALERTS = f"""SELECT a.account, a.window_start, a.total_activity, c.holder, c.branch, c.risk_tier, c.daily_limit,
+       c.status
+FROM ({ACTIVITY_ALERT_JOB}) a LEFT JOIN accounts c ON c.account = a.account"""
+
+BALANCE_RECORDS = f"""SELECT account || '-' || window_start AS key,
+       printf('{{"account":%d,"balance":%.2f,"window_start":%d,"window_end":%d}}', account, balance, window_start,
+              window_end) AS value
+FROM ({WINDOWED_BALANCE})"""
+
+BALANCE_UPDATE_JOB = f"""SELECT account || '-' || window_start AS key, account, balance, window_start, window_end,
+       printf('{{"account":%d,"balance":%.2f,"window_start":%d,"window_end":%d}}', account, balance, window_start,
+              window_end) AS value
+FROM ({LATE_AWARE_BALANCES})"""
+
+
 BY_QUERY = {
     "topic_scan": TOPIC_SCAN,
     "resume_scan": RESUME_SCAN,
@@ -546,4 +620,16 @@ BY_QUERY = {
     "cdc_rewrite_deletes": CDC_REWRITE_DELETES,
     "cdc_tombstones": CDC_TOMBSTONES,
     "cdc_route": CDC_ROUTE,
+    "top_topics": TOP_TOPICS,
+    "threshold_bands": THRESHOLD_BANDS,
+    "throughput_health": THROUGHPUT_HEALTH,
+    "sustained_lag_alerts": SUSTAINED_LAG_ALERTS,
+    "monitoring_alert_job": MONITORING_ALERT_JOB,
+    "replica_sync_job": REPLICA_SYNC_JOB,
+    "consumer_stats_job": CONSUMER_STATS_JOB,
+    "dead_letters": DEAD_LETTERS,
+    "detect_version": DETECT_VERSION,
+    "enriched_alerts": ENRICHED_ALERTS,
+    "balance_records": BALANCE_RECORDS,
+    "balance_update_job": BALANCE_UPDATE_JOB,
 }
