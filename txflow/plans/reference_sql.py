@@ -564,6 +564,93 @@ BALANCE_UPDATE_JOB = f"""SELECT account || '-' || window_start AS key, account,
 FROM ({LATE_AWARE_BALANCES})"""
 
 
+# ---------------------------------------------------------------- data contracts
+
+_JUDGED = """parsed AS (
+  SELECT *, coalesce(json_valid(payload) AND starts_with(ltrim(payload), '{'), false) AS obj,
+         schema_id IS NULL OR schema_id NOT IN (1, 2) AS unknown_schema, coalesce(schema_id = 1, false) AS v1
+  FROM contract_outbox),
+typed AS (
+  SELECT *, json_type(payload, '$.id') AS id_t, json_type(payload, '$.account') AS account_t,
+         json_type(payload, '$.amount') AS amount_t, json_type(payload, '$.timestamp') AS timestamp_t,
+         json_type(payload, '$.type') AS type_t, json_type(payload, '$.description') AS description_t,
+         json_type(payload, '$.merchant') AS merchant_t, json_type(payload, '$.location') AS location_t,
+         json_extract_string(payload, '$.type') AS type_v
+  FROM parsed WHERE obj),
+coded AS (
+  SELECT outbox_id, schema_id, list_sort(list_distinct(list_filter([
+      CASE WHEN unknown_schema THEN 'no_schema' END,
+      CASE WHEN coalesce(id_t, 'NULL') = 'NULL' THEN 'missing:id' END,
+      CASE WHEN coalesce(account_t, 'NULL') = 'NULL' THEN 'missing:account' END,
+      CASE WHEN coalesce(amount_t, 'NULL') = 'NULL' THEN 'missing:amount' END,
+      CASE WHEN coalesce(timestamp_t, 'NULL') = 'NULL' THEN 'missing:timestamp' END,
+      CASE WHEN coalesce(type_t, 'NULL') = 'NULL' THEN 'missing:type' END,
+      CASE WHEN id_t NOT IN ('VARCHAR', 'NULL') THEN 'type:id' END,
+      CASE WHEN type_t NOT IN ('VARCHAR', 'NULL') THEN 'type:type' END,
+      CASE WHEN description_t NOT IN ('VARCHAR', 'NULL') THEN 'type:description' END,
+      CASE WHEN NOT v1 AND merchant_t NOT IN ('VARCHAR', 'NULL') THEN 'type:merchant' END,
+      CASE WHEN NOT v1 AND location_t NOT IN ('VARCHAR', 'NULL') THEN 'type:location' END,
+      CASE WHEN account_t NOT IN ('BIGINT', 'UBIGINT', 'NULL') THEN 'type:account' END,
+      CASE WHEN timestamp_t NOT IN ('BIGINT', 'UBIGINT', 'NULL') THEN 'type:timestamp' END,
+      CASE WHEN amount_t NOT IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'NULL') THEN 'type:amount' END,
+      CASE WHEN account_t IN ('BIGINT', 'UBIGINT')
+                AND TRY_CAST(json_extract_string(payload, '$.account') AS INTEGER) IS NULL THEN 'range:account' END,
+      CASE WHEN type_t = 'VARCHAR' AND NOT (type_v IN ('deposit', 'withdrawal', 'transfer', 'payment')
+                OR (NOT v1 AND type_v = 'refund')) THEN 'symbol:type' END
+    ], lambda c: c IS NOT NULL))) AS violations
+  FROM typed
+  UNION ALL
+  SELECT outbox_id, schema_id, ['unparsable'] FROM parsed WHERE NOT obj),
+valid AS (
+  SELECT o.outbox_id, o.schema_id AS schema_version, json_extract_string(o.payload, '$.id') AS id,
+         CAST(json_extract(o.payload, '$.account') AS INTEGER) AS account,
+         CAST(json_extract(o.payload, '$.amount') AS DOUBLE) AS amount,
+         CAST(json_extract(o.payload, '$.timestamp') AS BIGINT) AS "timestamp",
+         json_extract_string(o.payload, '$.type') AS type,
+         json_extract_string(o.payload, '$.description') AS description,
+         CASE WHEN o.schema_id = 2 THEN json_extract_string(o.payload, '$.merchant') END AS merchant,
+         CASE WHEN o.schema_id = 2 THEN json_extract_string(o.payload, '$.location') END AS location
+  FROM contract_outbox o JOIN coded c USING (outbox_id) WHERE len(c.violations) = 0)"""
+
+CONTRACT_VALIDATE = _with(_JUDGED) + """
+SELECT outbox_id, schema_id, len(violations) = 0 AS valid, violations FROM coded"""
+
+UPGRADE_RECORDS = _with(_JUDGED) + """
+SELECT * FROM valid"""
+
+DOWNGRADE_RECORDS = _with(_JUDGED) + """
+SELECT outbox_id, schema_version, id, account, amount, "timestamp", type, description FROM valid
+WHERE type IN ('deposit', 'withdrawal', 'transfer', 'payment')"""
+
+COMPATIBILITY_AUDIT = _with(_JUDGED) + """
+SELECT schema_version AS writer, reader,
+       CASE WHEN type IN ('deposit', 'withdrawal', 'transfer', 'payment') OR (reader = 2 AND type = 'refund')
+            THEN 'readable' ELSE 'unknown_symbol:type' END AS outcome,
+       count(*) AS records
+FROM valid, (SELECT unnest([1, 2]) AS reader)
+GROUP BY ALL"""
+
+SCHEMA_ROLLOUT = _with(_JUDGED) + """
+SELECT p.producer, to_timestamp((epoch(p.produced_at)::BIGINT // 3600) * 3600) AS hour,
+       CASE WHEN p.obj THEN CASE WHEN json_exists(p.payload, '$.merchant') OR json_exists(p.payload, '$.location')
+                                 THEN 2 ELSE 1 END END AS version,
+       count(*) AS records, count(*) FILTER (WHERE len(c.violations) > 0) AS invalid,
+       count(*) FILTER (WHERE p.obj AND p.schema_id IS NOT NULL AND
+                        (CASE WHEN json_exists(p.payload, '$.merchant') OR json_exists(p.payload, '$.location')
+                              THEN 2 ELSE 1 END) <> p.schema_id) AS mismatched
+FROM parsed p JOIN coded c USING (outbox_id)
+GROUP BY ALL"""
+
+CONTRACT_PUBLISH_JOB = UPGRADE_RECORDS
+
+CONTRACT_CONSUME_JOB = _with(_JUDGED) + """
+SELECT outbox_id, schema_version,
+       printf('[%3d] ', row_number() OVER (ORDER BY "timestamp", outbox_id))
+       || printf('Account: %4d | Amount: %10s | Type: %-12s | Description: %s', account, printf('$%+.2f', amount),
+                 type, coalesce(description, 'None')) AS line
+FROM valid"""
+
+
 BY_QUERY = {
     "topic_scan": TOPIC_SCAN,
     "resume_scan": RESUME_SCAN,
@@ -632,4 +719,11 @@ BY_QUERY = {
     "enriched_alerts": ENRICHED_ALERTS,
     "balance_records": BALANCE_RECORDS,
     "balance_update_job": BALANCE_UPDATE_JOB,
+    "contract_validate": CONTRACT_VALIDATE,
+    "upgrade_records": UPGRADE_RECORDS,
+    "downgrade_records": DOWNGRADE_RECORDS,
+    "compatibility_audit": COMPATIBILITY_AUDIT,
+    "schema_rollout": SCHEMA_ROLLOUT,
+    "contract_publish_job": CONTRACT_PUBLISH_JOB,
+    "contract_consume_job": CONTRACT_CONSUME_JOB,
 }
