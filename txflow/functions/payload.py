@@ -104,12 +104,23 @@ def with_fields(df: DataFrame, text_col: Column, names, keep) -> DataFrame:
     parsed = df.select(*keep, text_col.alias("_s")).select(*keep, "_s", parse_payload(F.col("_s")).alias("_v"))
     # A text that parsed as JSON and opens with '{' is an object.
     obj = F.col("_v").isNotNull() & F.coalesce(F.col("_s").rlike(r"^[ \t\n\r]*\{"), F.lit(False))
-    fields = parsed.select(*keep, obj.alias("_obj"),
+    signs = [_negative_zero("amount").alias("_neg0_amount")] if "amount" in names else []
+    fields = parsed.select(*keep, obj.alias("_obj"), *signs,
                            *[field(F.col("_v"), n).alias(f"_x_{n}") for n in names])
-    return fields.select(*keep, "_obj", *[f"_x_{n}" for n in names],
+    return fields.select(*keep, "_obj", *[c for c in fields.columns if c.startswith("_neg0_")],
+                         *[f"_x_{n}" for n in names],
                          *[F.schema_of_variant(F.col(f"_x_{n}")).alias(f"_t_{n}") for n in names])
 
 
+def _negative_zero(name: str) -> Column:
+    """The payload writes ``name`` as a negative zero (``-0.0``).
+
+    VARIANT reads ``-0.0`` as a decimal zero and drops the sign, which a
+    producer's own rendering keeps ('$-0.00'); this flag restores it.
+    """
+    return F.coalesce(F.col("_s").rlike(rf'"{name}"\s*:\s*-0+(\.0*)?([eE][+-]?[0-9]+)?\s*[,}}\]]'), F.lit(False))
+
+
 class Fields:
     """Column accessors over a frame made by ``with_fields``."""
 
@@ -125,6 +136,12 @@ class Fields:
     def get(name: str, type_: str) -> Column:
         return F.try_variant_get(F.col(f"_x_{name}"), "$", type_)
 
+    @classmethod
+    def double(cls, name: str) -> Column:
+        """A numeric field as a double, keeping the sign of a negative zero."""
+        v = cls.get(name, "double")
+        return F.when((v == 0) & F.col(f"_neg0_{name}"), F.lit(-0.0)).otherwise(v)
+
     @classmethod
     def absent(cls, name: str) -> Column:
         return cls.t(name).isNull()

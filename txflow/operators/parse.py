@@ -56,7 +56,7 @@ def transaction_policy(fields: DataFrame, keep) -> DataFrame:
                     .otherwise(F.concat(F.lit("amount is not a number: "), F.lower(amt_t)))))
     staged = fields.select(
         *keep, reason.alias("reject_reason"), X.int32("account").alias("_account"),
-        F.when(amt_t.isNull(), F.lit(0.0)).otherwise(X.get("amount", "double")).alias("_amount"),
+        F.when(amt_t.isNull(), F.lit(0.0)).otherwise(X.double("amount")).alias("_amount"),
         F.when(X.null_or_absent("type"), F.lit("unknown")).otherwise(X.get("type", "string")).alias("_type"),
         F.when(X.absent("transaction_id"), F.lit("N/A")).otherwise(X.get("transaction_id", "string")).alias("_tid"))
     ok = F.col("reject_reason").isNull()
@@ -97,7 +97,7 @@ def activity_policy(fields: DataFrame, keep) -> DataFrame:
     amt_text = X.get("amount", "string")
     numeric_text = (amt_t == "STRING") & amt_text.rlike(_PLAIN_DECIMAL)
     amount = (F.when(amt_t.isNull(), F.lit(0.0))
-              .when(is_finite_number(amt_t), X.get("amount", "double"))
+              .when(is_finite_number(amt_t), X.double("amount"))
               .when(numeric_text, amt_text.try_cast("double")))
     staged = fields.select(*keep, (X.obj() & _account_ok()).alias("_ok"), X.int32("account").alias("account"),
                            amount.alias("_amount"))
@@ -110,7 +110,7 @@ def account_amount_policy(fields: DataFrame, keep) -> DataFrame:
     ``payload_fields(..., ['account', 'amount'])``."""
     keep = list(keep)
     staged = fields.select(*keep, X.obj().alias("_obj"), X.int32("account").alias("account"),
-                           is_finite_number(X.t("amount")).alias("_num"), X.get("amount", "double").alias("amount"))
+                           is_finite_number(X.t("amount")).alias("_num"), X.double("amount").alias("amount"))
     return staged.select(*keep, (F.col("_obj") & F.col("account").isNotNull() & F.col("_num")).alias("_keep"),
                          "account", "amount")
 

@@ -651,6 +651,64 @@ SELECT outbox_id, schema_version,
 FROM valid"""
 
 
+# ---------------------------------------------------------------- remaining transaction and change views
+
+PARSE_TRANSACTIONS = _with(_RECORDS, _PAYLOADS, _ACCEPTED) + """
+SELECT j."partition", j."offset", j."timestamp" AS ts, a.account, a.amount, a.type, a.transaction_id, j.accepted
+FROM judged j LEFT JOIN accepted a USING ("partition", "offset")"""
+
+CONTRACT_RECORDS = _with(_RECORDS, _PAYLOADS, _ACCEPTED) + """
+SELECT "partition", "offset", 'TXN-' || epoch_ms(ts) AS id, account, amount, epoch_ms(ts) AS "timestamp", type,
+       CAST(NULL AS VARCHAR) AS description
+FROM accepted WHERE account IS NOT NULL AND type IN ('deposit', 'withdrawal', 'transfer', 'payment')"""
+
+TRANSACTION_LINES = _with(_RECORDS, _PAYLOADS, _ACCEPTED) + f"""
+SELECT n, printf('[%4d] Account %4s | %10s | %-12s | %s', n, coalesce(CAST(account AS VARCHAR), 'None'),
+                 printf('$%+.2f', amount), type, coalesce(transaction_id, 'None')) AS line
+FROM (SELECT *, row_number() OVER ({_ORDER}) AS n FROM accepted)"""
+
+CDC_PARSE = """SELECT "partition", "offset", json_extract_string(v, '$.op') AS op,
+       CASE WHEN json_type(v, '$.before') = 'OBJECT' THEN {'id': CAST(json_extract(v, '$.before.id') AS BIGINT),
+            'account': TRY_CAST(json_extract(v, '$.before.account') AS INTEGER),
+            'amount': TRY_CAST(json_extract(v, '$.before.amount') AS DOUBLE),
+            'ts': make_timestamp(TRY_CAST(json_extract(v, '$.before.ts') AS BIGINT))} END AS before,
+       CASE WHEN json_type(v, '$.after') = 'OBJECT' THEN {'id': CAST(json_extract(v, '$.after.id') AS BIGINT),
+            'account': TRY_CAST(json_extract(v, '$.after.account') AS INTEGER),
+            'amount': TRY_CAST(json_extract(v, '$.after.amount') AS DOUBLE),
+            'ts': make_timestamp(TRY_CAST(json_extract(v, '$.after.ts') AS BIGINT))} END AS after,
+       CAST(json_extract(v, '$.source.ts_ms') AS BIGINT) AS source_ts_ms,
+       CAST(json_extract(v, '$.source.lsn') AS BIGINT) AS lsn,
+       CAST(json_extract(v, '$.source.txId') AS BIGINT) AS tx_id,
+       CAST(json_extract(v, '$.ts_ms') AS BIGINT) AS ts_ms
+FROM (SELECT "partition", "offset", decode(value) AS v FROM ledger_changes
+      WHERE topic = 'corebank.public.transactions' AND value IS NOT NULL)"""
+
+CDC_DIFF = f"""WITH new AS ({CDC_CURRENT_STATE}), old AS (SELECT id, account, amount, ts FROM ledger)
+SELECT coalesce(n.id, o.id) AS id,
+       CASE WHEN o.id IS NULL THEN 'c' WHEN n.id IS NULL THEN 'd' ELSE 'u' END AS op,
+       CASE WHEN n.id IS NULL THEN o.account ELSE n.account END AS account,
+       CASE WHEN n.id IS NULL THEN o.amount ELSE n.amount END AS amount,
+       CASE WHEN n.id IS NULL THEN o.ts ELSE n.ts END AS ts
+FROM new n FULL OUTER JOIN old o ON n.id = o.id
+WHERE o.id IS NULL OR n.id IS NULL OR n.account IS DISTINCT FROM o.account OR n.amount IS DISTINCT FROM o.amount
+   OR n.ts IS DISTINCT FROM o.ts"""
+
+CHANGE_CAPTURE_JOB = """SELECT id, account, amount, ts, 'r' AS op, CAST(NULL AS BIGINT) AS source_ts_ms, 'false' AS deleted,
+       CAST(NULL AS INTEGER) AS "partition", CAST(NULL AS BIGINT) AS "offset"
+FROM ledger
+UNION ALL
+SELECT CASE WHEN v IS NULL THEN CAST(json_extract(k, '$.id') AS BIGINT)
+            ELSE CAST(json_extract(v, img || '.id') AS BIGINT) END,
+       TRY_CAST(json_extract(v, img || '.account') AS INTEGER), TRY_CAST(json_extract(v, img || '.amount') AS DOUBLE),
+       make_timestamp(TRY_CAST(json_extract(v, img || '.ts') AS BIGINT)), json_extract_string(v, '$.op'),
+       CAST(json_extract(v, '$.source.ts_ms') AS BIGINT),
+       CASE WHEN v IS NULL THEN NULL WHEN json_extract_string(v, '$.op') = 'd' THEN 'true' ELSE 'false' END,
+       "partition", "offset"
+FROM (SELECT DISTINCT "partition", "offset", decode(key) AS k, decode(value) AS v,
+             CASE WHEN json_extract_string(decode(value), '$.op') = 'd' THEN '$.before' ELSE '$.after' END AS img
+      FROM ledger_changes WHERE topic = 'corebank.public.transactions')"""
+
+
 BY_QUERY = {
     "topic_scan": TOPIC_SCAN,
     "resume_scan": RESUME_SCAN,
@@ -726,4 +784,10 @@ BY_QUERY = {
     "schema_rollout": SCHEMA_ROLLOUT,
     "contract_publish_job": CONTRACT_PUBLISH_JOB,
     "contract_consume_job": CONTRACT_CONSUME_JOB,
+    "parse_transactions": PARSE_TRANSACTIONS,
+    "contract_records": CONTRACT_RECORDS,
+    "transaction_lines": TRANSACTION_LINES,
+    "cdc_parse": CDC_PARSE,
+    "cdc_diff": CDC_DIFF,
+    "change_capture_job": CHANGE_CAPTURE_JOB,
 }
