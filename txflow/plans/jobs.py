@@ -153,7 +153,7 @@ def _publish(spark: SparkSession, folder: str, root: str) -> None:
     recs = contracts.valid_records(outbox)
     for version, contract in contracts.CONTRACTS.items():
         rows = recs.where(F.col("schema_version") == version).select("outbox_id", *contract.fields)
-        sinks.write_avro(rows, f"{root}/v{version}", contract.avro_schema())
+        sinks.write_avro(rows, f"{root}/v{version}", contract.avro_schema(), key="account", tiebreak="outbox_id")
 
 
 def _read_published(spark: SparkSession, root: str) -> DataFrame:

@@ -105,11 +105,19 @@ def avro_format(spark: SparkSession) -> str:
         return "avro"
 
 
-def write_avro(df: DataFrame, folder: str, schema_json: str, key: str = "account", mode: str = "append") -> None:
-    """Write rows as Avro files under a writer schema, clustered by ``key``."""
+def write_avro(df: DataFrame, folder: str, schema_json: str, key: str = "account", tiebreak: str | None = None,
+               mode: str = "append") -> None:
+    """Write rows as Avro files under a writer schema, keyed by ``key``.
+
+    Rows are range-partitioned on (key, tiebreak) and sorted, so each file
+    holds a contiguous run of keys with each key's records together and in
+    order, while sampled range bounds split a hot key over several files
+    instead of one task.
+    """
     spark = df.sparkSession
-    (df.repartition(key).write.format(avro_format(spark)).option("avroSchema", schema_json)
-     .mode(mode).save(folder))
+    order = [key] + ([tiebreak] if tiebreak else [])
+    (df.repartitionByRange(*order).sortWithinPartitions(*order)
+     .write.format(avro_format(spark)).option("avroSchema", schema_json).mode(mode).save(folder))
 
 
 def read_avro(spark: SparkSession, folder: str, schema_json: str) -> DataFrame:
