@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txflow.functions.timefmt import duration_ms
+from txflow.operators.ordered import prefix_sums
 
 MESSAGES_IN = "kafka_server_brokertopicmetrics_messagesin_total"
 BYTES_IN = "kafka_server_brokertopicmetrics_bytesin_total"
@@ -221,17 +222,23 @@ def throughput_health(samples: DataFrame, grid: Grid, drop_ratio: float = 0.5) -
 
 
 def sustained_lag_alerts(samples: DataFrame, grid: Grid, threshold: float = 1000, hold="5 minutes") -> DataFrame:
-    """Steps of a run of consecutive breaching steps that has lasted at least ``hold``.
+    """Steps of a run of consecutive breaching grid steps that has lasted at least ``hold``.
 
-    Gaps and islands: breaching steps minus their rank give one island id per
-    run of consecutive grid steps.  The input has one row per grid step.
+    A breaching step opens a run when the grid step before it has no total or
+    does not breach (an equi-join on the step index); run numbers are running
+    counts of openings (chunked prefix sums) and a run's first step is a
+    grouped minimum.  No window spans the whole grid.
     """
     hold_ms = duration_ms(hold)
-    t = total_lag(samples, grid).where(F.col("lag") > threshold)
     k = ((F.unix_millis("step") - F.lit(grid.start_ms)) / F.lit(grid.step_ms)).cast("long")
-    t = t.withColumn("_k", k).withColumn("_island", F.col("_k") - F.row_number().over(Window.orderBy("_k")))
-    first = F.min("step").over(Window.partitionBy("_island"))
-    return (t.withColumn("pending_since", first)
+    t = total_lag(samples, grid).select("step", "lag", k.alias("_k"), (F.col("lag") > threshold).alias("_b"))
+    before = t.select((F.col("_k") + 1).alias("_k"), F.col("_b").alias("_pb"))
+    opened = (t.join(before, "_k", "left")
+              .withColumn("_open", (F.col("_b") & ~F.coalesce(F.col("_pb"), F.lit(False))).cast("long"))
+              .withColumn("_i", F.col("_k") + 1))
+    runs = prefix_sums(opened, "_i", {"_run": F.col("_open")}).where("_b")
+    first = runs.groupBy("_run").agg(F.min("step").alias("pending_since"))
+    return (runs.join(first, "_run")
             .where(F.unix_millis("step") - F.unix_millis("pending_since") >= hold_ms)
             .select("step", "lag", "pending_since"))
 
