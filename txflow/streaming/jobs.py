@@ -315,3 +315,69 @@ def fan_out(spark: SparkSession, source: str, root: str, table: str | None = "tx
     }
     return {name: run(f"{root.rstrip('/')}/{name}") for name, run in jobs.items()}
 
+
+
+# ---------------------------------------------------------------- stateful stream operators
+
+RUNNING_OUT = "partition int, offset long, account int, amount double, balance double"
+RUNNING_STATE = "cents long"
+
+
+def _running_totals(key, batches, state):
+    """Per account: add this micro-batch's amounts, in (ts, partition, offset)
+    order, to the total kept in the state store."""
+    import pandas as pd
+
+    total = state.get[0] if state.exists else 0
+    frames = []
+    for pdf in batches:
+        frames.append(pdf)
+    if not frames:
+        return
+    rows = pd.concat(frames).sort_values(["ts", "partition", "offset"])
+    cents = (rows["amount"] * 100).round().astype("int64")
+    running = cents.cumsum() + total
+    state.update((int(running.iloc[-1]),))
+    yield pd.DataFrame({"partition": rows["partition"].astype("int32"), "offset": rows["offset"].astype("int64"),
+                        "account": rows["account"].astype("int32"), "amount": rows["amount"],
+                        "balance": running / 100.0})
+
+
+def running_balance_stream(pa: DataFrame) -> DataFrame:
+    """Streaming running balance: per-account totals live in the state store
+    and survive restarts through the query's checkpoint.
+
+    Each micro-batch of an account is one group (bounded by the trigger's
+    size); its rows are sorted by (ts, partition, offset) before adding.
+    """
+    from pyspark.sql.streaming.state import GroupStateTimeout
+    return pa.groupBy("account").applyInPandasWithState(
+        _running_totals, RUNNING_OUT, RUNNING_STATE, "append", GroupStateTimeout.NoTimeout)
+
+
+def session_stats_stream(pa: DataFrame, gap="30 seconds", delay="1 minute") -> DataFrame:
+    """Streaming sessions: a session is emitted once the watermark passes its end."""
+    gap_ms = duration_ms(gap)
+    s = F.session_window("ts", f"{gap_ms} milliseconds")
+    return (pa.withWatermark("ts", delay).groupBy("account", s.alias("s"))
+            .agg(F.count(F.lit(1)).alias("records"), F.sum(cents(F.col("amount"))).alias("_c"))
+            .select("account", F.col("s.start").alias("session_start"), F.col("s.end").alias("session_end"),
+                    "records", from_cents(F.col("_c")).alias("total")))
+
+
+def active_accounts_stream(act: DataFrame, delay="10 minutes", rsd: float = 0.01) -> DataFrame:
+    """Streaming estimate of distinct accounts per hour (HyperLogLog++ state per open hour)."""
+    return (act.where(F.col("account").isNotNull()).withWatermark("ts", delay)
+            .groupBy(F.window("ts", "1 hour").alias("w"))
+            .agg(F.approx_count_distinct("account", rsd).cast("double").alias("accounts"))
+            .select(F.col("w.start").alias("hour"), "accounts"))
+
+
+def parsed_log_stream(spark: SparkSession, source: str, table: str | None = "txn_log", policy=None,
+                      max_files: int | None = None) -> DataFrame:
+    """The log as a stream of rows kept by a parser policy (account/amount policies of
+    ``txflow.operators.parse``), redeliveries removed."""
+    stream = log_stream(spark, source, table, max_files=max_files)
+    fields = payload_fields(stream, ["account", "amount"]).withColumnRenamed("timestamp", "ts")
+    rows = (policy or account_amount_policy)(fields, (*POSITION, "ts"))
+    return rows.where("_keep").drop("_keep")
