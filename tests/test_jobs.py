@@ -22,7 +22,7 @@ def _files(spark, folder, parts):
 
 
 def _alert_log_parts():
-    # Two partitions, offsets in time order; account 7 moves 6,000 in minute 0 across files,
+    # Made up for the test.  Two partitions, offsets in time order; account 7 moves 6,000 in minute 0 across files,
     # account 8 only 5,000; a late record in partition 1 is dropped; minute 2 stays open.
     p0 = [(0, i, T0 + i * 5_000, tx(7, 1000)) for i in range(6)]
     p1 = [(1, i, T0 + i * 5_000, tx(8, 1000)) for i in range(5)]
@@ -54,6 +54,7 @@ def test_balance_updates_keep_last_value_per_key(spark):
 
 
 def _change(id_, op, lsn, account=None, amount=None):
+    """A made-up change envelope for the test."""
     import json
     after = None if op == "d" else {"id": id_, "account": account, "amount": amount, "ts": 1_700_000_000_000_000}
     before = {"id": id_, "account": None, "amount": None, "ts": None} if op == "d" else None

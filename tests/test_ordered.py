@@ -13,6 +13,7 @@ from txflow.operators import ordered, parse, stats
 
 @pytest.fixture(scope="module")
 def sample(spark):
+    # A made-up log for the test: random accounts, amounts and types with ties and copies.
     rnd = random.Random(11)
     rows, offsets = [], {0: 0, 1: 0, 2: 0}
     for i in range(400):

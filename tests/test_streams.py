@@ -20,6 +20,7 @@ def _run_to_folder(df, out, ck):
 
 
 def test_running_balance_stream_survives_restart(spark):
+    # Three made-up files of transaction records.
     src, out, ck = _scratch() + "/log", _scratch(), _scratch()
     parts = [[(0, 0, T0, tx(1, 100)), (0, 1, T0 + 1000, tx(2, 5))],
              [(0, 2, T0 + 2000, tx(1, -30.5)), (0, 3, T0 + 3000, tx(1, 0.5))],
@@ -49,6 +50,7 @@ def test_session_stream_emits_closed_sessions(spark):
 
 
 def test_match_replies_stream_joins_within_bound(spark):
+    # Made-up requests and replies: one answered in time, one too late.
     from txflow.operators.joins import match_replies_stream
     rq, rp, out, ck = _scratch() + "/q", _scratch() + "/p", _scratch(), _scratch()
     spark.createDataFrame([("a", 1, "card", "2024-01-01 00:00:00"), ("b", 2, "web", "2024-01-01 00:00:10")],
