@@ -68,3 +68,30 @@ def test_match_replies_stream_joins_within_bound(spark):
     w.awaitTermination()
     got = {r.request_id: r.decision for r in spark.sql("select * from matched_stream").collect()}
     assert got.get("a") == "approve" and got.get("b") != "decline"
+
+
+def test_count_window_stream_equals_batch(spark):
+    # Made-up records spread over three files, read one file per micro-batch.
+    src, out, ck = _scratch() + "/log", _scratch(), _scratch()
+    rows = [(p, i, T0 + (i * 3 + p) * 1000, tx(1500 if i % 3 else 7, 1.25 * (i + 1))) for p in range(2) for i in range(9)]
+    rows.sort(key=lambda r: r[2])  # files arrive in time order, as a topic delivers them
+    for part in (rows[:6], rows[6:12], rows[12:]):
+        log(spark, part).coalesce(1).write.mode("append").parquet(src)
+    stream = streams.count_window_stats_stream(streams.parsed_log_stream(spark, src, table=None, max_files=1), 2)
+    _run_to_folder(stream, out, ck)
+    got = sorted((r.account, r.run, r.total) for r in spark.read.parquet(out).collect())
+    batch = stats.count_window_stats(parse.parse_account_amount(spark.read.parquet(src)), 2)
+    want = sorted((r.account, r.run, r.total) for r in batch.collect())
+    assert got == want
+
+
+def test_topic_pipeline_writes_keyed_records(spark):
+    from pyspark.sql import functions as F
+    src, dst, root = _scratch() + "/log", _scratch() + "/out", _scratch()
+    log(spark, [(0, 0, T0, tx(1, 5)), (0, 1, T0 + 1, tx(2, 6))]).write.parquet(src)
+
+    def transform(df):
+        return df.select(F.col("key"), F.upper(F.col("value").cast("string")).alias("value"))
+
+    streams.topic_pipeline(spark, src, transform, dst, root, table=None)
+    assert spark.read.parquet(dst).count() == 2

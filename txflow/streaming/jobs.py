@@ -381,3 +381,54 @@ def parsed_log_stream(spark: SparkSession, source: str, table: str | None = "txn
     fields = payload_fields(stream, ["account", "amount"]).withColumnRenamed("timestamp", "ts")
     rows = (policy or account_amount_policy)(fields, (*POSITION, "ts"))
     return rows.where("_keep").drop("_keep")
+
+
+def topic_pipeline(spark: SparkSession, source: str, transform, destination: str, root: str,
+                   table: str | None = "txn_log", available_now: bool = True):
+    """Read a topic as a stream, apply ``transform`` (a DataFrame -> DataFrame
+    producing ``key`` and ``value``) and append the records to another topic
+    folder, with the query's own checkpoint under ``root``."""
+    out = transform(log_stream(spark, source, table))
+    w = (out.select(F.col("key").cast("binary").alias("key"), F.col("value").cast("binary").alias("value"))
+         .writeStream.format("parquet").option("path", destination)
+         .option("checkpointLocation", JobFolder(root).checkpoint))
+    q = (w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")).start()
+    if available_now:
+        q.awaitTermination()
+    return q
+
+
+RUNS_OUT = "account int, run long, first_ts timestamp, last_ts timestamp, total double"
+RUNS_STATE = "run long, pending string"
+
+
+def _count_runs(n: int):
+    def emit(key, batches, state):
+        import json
+
+        import pandas as pd
+
+        run, pending = (state.get[0], json.loads(state.get[1])) if state.exists else (0, [])
+        frames = list(batches)
+        if not frames:
+            return
+        rows = pd.concat(frames).sort_values(["ts", "partition", "offset"])
+        items = pending + [[int(t.value // 1000), int(round(a * 100))] for t, a in zip(rows["ts"], rows["amount"])]
+        out = []
+        while len(items) >= n:
+            chunk, items = items[:n], items[n:]
+            out.append((int(key[0]), run, pd.Timestamp(chunk[0][0], unit="us"), pd.Timestamp(chunk[-1][0], unit="us"),
+                        sum(c for _, c in chunk) / 100.0))
+            run += 1
+        state.update((run, json.dumps(items)))
+        if out:
+            yield pd.DataFrame(out, columns=["account", "run", "first_ts", "last_ts", "total"])
+    return emit
+
+
+def count_window_stats_stream(pa: DataFrame, n: int = 5) -> DataFrame:
+    """Streaming runs of n consecutive transactions per account: the state keeps
+    the run counter and the at most n - 1 rows of the incomplete run."""
+    from pyspark.sql.streaming.state import GroupStateTimeout
+    return pa.groupBy("account").applyInPandasWithState(
+        _count_runs(n), RUNS_OUT, RUNS_STATE, "append", GroupStateTimeout.NoTimeout)
