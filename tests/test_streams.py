@@ -95,3 +95,33 @@ def test_topic_pipeline_writes_keyed_records(spark):
 
     streams.topic_pipeline(spark, src, transform, dst, root, table=None)
     assert spark.read.parquet(dst).count() == 2
+
+
+def test_sustained_lag_stream_continues_runs_across_batches(spark):
+    # Made-up lag samples of two series every 15 s; total lag crosses 1,000 for 8 minutes
+    # in the middle, split over three files so a run spans micro-batches and a restart.
+    import datetime as dt
+    from txflow.operators import metrics
+    src, root = _scratch() + "/samples", _scratch()
+    base = T0 // 1000
+    rows = []
+    for i in range(80):
+        ts = dt.datetime.fromtimestamp(base + i * 15 + 1, tz=dt.timezone.utc)
+        high = 20 <= i < 52
+        for g in ("a", "b"):
+            labels = '{"consumer_group":"%s","job":"kafka","topic":"t"}' % g
+            rows.append(("kafka_consumer_lag_sum", labels, ts, 700.0 if high else 10.0))
+    df = spark.createDataFrame(rows, "metric string, labels string, ts timestamp, value double")
+    parts = [r for r in (df.where(f"ts < timestamp_seconds({base + 30 * 15})"),
+                         df.where(f"ts >= timestamp_seconds({base + 30 * 15}) and ts < timestamp_seconds({base + 45 * 15})"),
+                         df.where(f"ts >= timestamp_seconds({base + 45 * 15})"))]
+    for p in parts[:2]:
+        p.coalesce(1).write.mode("append").parquet(src)
+    streams.sustained_lag_job(spark, src, root, table=None, max_files=1, delay="0 seconds")
+    parts[2].coalesce(1).write.mode("append").parquet(src)
+    streams.sustained_lag_job(spark, src, root, table=None, max_files=1, delay="0 seconds")
+    got = sorted((r.step, r.lag, r.pending_since) for r in streams.read_lag_alerts(spark, root).collect())
+    grid = metrics.Grid(T0 + 15_000, T0 + 79 * 15_000, 15_000)
+    want = sorted((r.step, r.lag, r.pending_since)
+                  for r in metrics.sustained_lag_alerts(spark.read.parquet(src), grid).collect())
+    assert got and got == want

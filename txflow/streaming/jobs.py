@@ -31,6 +31,7 @@ from pyspark.sql import types as T
 from txflow.functions.money import cents, from_cents
 from txflow.functions.timefmt import duration_ms, window_start_ms
 from txflow.operators import cdc, windows
+from txflow.operators.ordered import prefix_sums
 from txflow.operators.parse import account_amount_policy, activity_policy, payload_fields
 from txflow.sources.log import POSITION
 
@@ -432,3 +433,86 @@ def count_window_stats_stream(pa: DataFrame, n: int = 5) -> DataFrame:
     from pyspark.sql.streaming.state import GroupStateTimeout
     return pa.groupBy("account").applyInPandasWithState(
         _count_runs(n), RUNS_OUT, RUNS_STATE, "append", GroupStateTimeout.NoTimeout)
+
+
+# ---------------------------------------------------------------- sustained lag, as a stream
+
+SAMPLE_SCHEMA = T.StructType([
+    T.StructField("metric", T.StringType()), T.StructField("labels", T.StringType()),
+    T.StructField("ts", T.TimestampType()), T.StructField("value", T.DoubleType())])
+PENDING = "final_ms bigint, run_start_ms bigint, last_breach boolean"
+RECENT = "metric string, labels string, ts timestamp, value double"
+
+
+def sustained_lag_job(spark: SparkSession, source: str, root: str, table: str | None = "metric_samples",
+                      threshold: float = 1000, hold="5 minutes", step="15 seconds", lookback="5 minutes",
+                      delay="30 seconds", max_files: int | None = None, available_now: bool = True):
+    """Fire once total consumer lag has stayed above ``threshold`` for ``hold``, as a stream.
+
+    Grid steps are epoch-aligned.  A step is evaluated once the greatest
+    sample time seen has passed it by ``delay``; each micro-batch evaluates the
+    steps that became final, from its samples plus the samples of the last
+    ``lookback`` kept from earlier batches.  The pending run (its first step
+    and whether the last evaluated step breached) is state carried from batch
+    to batch, so a restart continues an open run.
+    """
+    from txflow.operators import metrics
+
+    folder = JobFolder(root)
+    step_ms, lb_ms, delay_ms, hold_ms = (duration_ms(x) for x in (step, lookback, delay, hold))
+
+    def handle(batch: DataFrame, bid: int):
+        lag_rows = batch.where(F.col("metric") == metrics.CONSUMER_LAG).select(*SAMPLE_SCHEMA.fieldNames())
+        prev = folder.read_batch(spark, "pending", bid - 1, PENDING).first()
+        recent = folder.read_batch(spark, "recent", bid - 1, RECENT)
+        samples = recent.unionByName(lag_rows).persist()
+        seen = samples.agg(F.max(F.unix_millis("ts"))).first()[0]
+        last_final = prev.final_ms if prev else None
+        if seen is None:
+            _carry_forward(folder, spark, bid, {"pending": PENDING, "recent": RECENT})
+            samples.unpersist()
+            return
+        new_final = (seen - delay_ms) - (seen - delay_ms) % step_ms
+        first_step = (last_final + step_ms) if last_final is not None else (
+            samples.agg(F.min(F.unix_millis("ts"))).first()[0] // step_ms * step_ms + step_ms)
+        run_start, last_breach = (prev.run_start_ms, prev.last_breach) if prev else (None, False)
+        if new_final >= first_step:
+            grid = metrics.Grid(first_step, new_final, step_ms)
+            k = ((F.unix_millis("step") - F.lit(first_step)) / F.lit(step_ms)).cast("long")
+            t = metrics.total_lag(samples, grid).select("step", "lag", k.alias("_k"),
+                                                       (F.col("lag") > threshold).alias("_b"))
+            before = t.select((F.col("_k") + 1).alias("_k"), F.col("_b").alias("_pb"))
+            carried = F.lit(bool(last_breach)) if last_final is not None else F.lit(False)
+            opened = (t.join(before, "_k", "left")
+                      .withColumn("_pb", F.when(F.col("_k") == 0, carried).otherwise(F.coalesce("_pb", F.lit(False))))
+                      .withColumn("_open", (F.col("_b") & ~F.col("_pb")).cast("long"))
+                      .withColumn("_i", F.col("_k") + 1))
+            runs = prefix_sums(opened, "_i", {"_run": F.col("_open")}).where("_b")
+            firsts = runs.groupBy("_run").agg(F.min("step").alias("_first"))
+            since_carried = F.timestamp_millis(F.lit(run_start)) if run_start is not None else F.lit(None)
+            runs = (runs.join(firsts, "_run")
+                    .withColumn("pending_since", F.when(F.col("_run") == 0, since_carried.cast("timestamp"))
+                                .otherwise(F.col("_first")))
+                    .persist())
+            (runs.where(F.unix_millis("step") - F.unix_millis("pending_since") >= hold_ms)
+             .select("step", "lag", "pending_since").write.mode("overwrite").parquet(folder.part("alerts", bid)))
+            last = runs.where(F.unix_millis("step") == new_final).select(F.unix_millis("pending_since")).first()
+            run_start, last_breach = (last[0], True) if last else (None, False)
+            runs.unpersist()
+            last_final = new_final
+        spark.createDataFrame([(last_final, run_start, last_breach)], PENDING).write.mode("overwrite").parquet(
+            folder.part("pending", bid))
+        (samples.where(F.unix_millis("ts") > F.lit((last_final if last_final is not None else seen) - lb_ms))
+         .write.mode("overwrite").parquet(folder.part("recent", bid)))
+        samples.unpersist()
+
+    reader = spark.readStream.schema(SAMPLE_SCHEMA)
+    if table:
+        reader = reader.option("pathGlobFilter", f"{table}.parquet")
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    return _run(reader.parquet(source), folder, handle, available_now)
+
+
+def read_lag_alerts(spark: SparkSession, root: str) -> DataFrame:
+    return spark.read.parquet(JobFolder(root).part("alerts")).select("step", "lag", "pending_since")
