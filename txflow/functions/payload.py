@@ -105,6 +105,7 @@ def with_fields(df: DataFrame, text_col: Column, names, keep) -> DataFrame:
     # A text that parsed as JSON and opens with '{' is an object.
     obj = F.col("_v").isNotNull() & F.coalesce(F.col("_s").rlike(r"^[ \t\n\r]*\{"), F.lit(False))
     signs = [_negative_zero("amount").alias("_neg0_amount")] if "amount" in names else []
+    # The flag is only looked at for a zero amount, so the text is searched only then.
     fields = parsed.select(*keep, obj.alias("_obj"), *signs,
                            *[field(F.col("_v"), n).alias(f"_x_{n}") for n in names])
     return fields.select(*keep, "_obj", *[c for c in fields.columns if c.startswith("_neg0_")],
@@ -118,7 +119,9 @@ def _negative_zero(name: str) -> Column:
     VARIANT reads ``-0.0`` as a decimal zero and drops the sign, which a
     producer's own rendering keeps ('$-0.00'); this flag restores it.
     """
-    return F.coalesce(F.col("_s").rlike(rf'"{name}"\s*:\s*-0+(\.0*)?([eE][+-]?[0-9]+)?\s*[,}}\]]'), F.lit(False))
+    zero = F.try_variant_get(field(F.col("_v"), name), "$", "double") == 0
+    found = F.col("_s").rlike(rf'"{name}"\s*:\s*-0+(\.0*)?([eE][+-]?[0-9]+)?\s*[,}}\]]')
+    return F.when(zero, found).otherwise(F.lit(False))
 
 
 class Fields:
