@@ -159,15 +159,16 @@ def activity_alert_job(spark: SparkSession, source: str, root: str, table: str |
                   .persist())
         new_marks = _advance_marks(rows, marks).persist()
         new_marks.write.mode("overwrite").parquet(folder.part("marks", bid))
-        horizon = new_marks.agg(F.max("_carry_ms")).scalar()
-        slowest = new_marks.agg(F.min("_carry_ms")).scalar()
-        before = F.coalesce(marks.agg(F.max("_carry_ms")).scalar(), F.lit(-(1 << 62)))
+        # One row per log partition: a bounded table, read once for the three bounds.
+        horizon, slowest = new_marks.agg(F.max("_carry_ms"), F.min("_carry_ms")).first()
+        before = marks.agg(F.max("_carry_ms")).first()[0]
+        before = -(1 << 62) if before is None else before
         total = from_cents(F.col("_cents"))
-        alerts = merged.where((F.col("window_end") <= horizon) & (F.col("window_end") > before)
+        alerts = merged.where((F.col("window_end") <= F.lit(horizon)) & (F.col("window_end") > F.lit(before))
                               & (total > F.lit(threshold)))
         (windows.alert_fields(alerts.withColumn("total_activity", total), threshold)
          .write.mode("overwrite").json(folder.part("alerts", bid)))
-        merged.where(F.col("window_end") > slowest).write.mode("overwrite").parquet(folder.part("state", bid))
+        merged.where(F.col("window_end") > F.lit(slowest)).write.mode("overwrite").parquet(folder.part("state", bid))
         for df in (rows, merged, new_marks):
             df.unpersist()
 
