@@ -709,6 +709,22 @@ FROM (SELECT DISTINCT "partition", "offset", decode(key) AS k, decode(value) AS
       FROM ledger_changes WHERE topic = 'corebank.public.transactions')"""
 
 
+NORMALIZE_TIME = _with(_RECORDS, _PAYLOADS) + """
+, t AS (SELECT "partition", "offset", "timestamp", coalesce(json_valid(js) AND json_type(js) = 'OBJECT', false) AS obj,
+               json_type(js, '$.timestamp') AS tt, json_extract_string(js, '$.timestamp') AS tv FROM payloads),
+p AS (SELECT *, CASE
+        WHEN NOT obj THEN NULL
+        WHEN tt IN ('BIGINT', 'UBIGINT') OR (tt = 'VARCHAR' AND regexp_full_match(tv, '[0-9]+')) THEN
+             CASE WHEN TRY_CAST(tv AS BIGINT) < 100000000000 THEN to_timestamp(TRY_CAST(tv AS BIGINT))
+                  ELSE make_timestamptz(TRY_CAST(tv AS BIGINT) * 1000) END
+        WHEN tt = 'VARCHAR' THEN TRY_CAST(CASE WHEN tv LIKE '%Z' OR tv LIKE '%z' THEN tv ELSE tv || 'Z' END
+                                          AS TIMESTAMPTZ)
+      END AS payload_ts FROM t)
+SELECT "partition", "offset", payload_ts,
+       CAST(trunc((epoch_us("timestamp") - epoch_us(payload_ts)) / 1000.0) AS BIGINT) AS skew_ms
+FROM p"""
+
+
 BY_QUERY = {
     "topic_scan": TOPIC_SCAN,
     "resume_scan": RESUME_SCAN,
@@ -790,4 +806,5 @@ BY_QUERY = {
     "cdc_parse": CDC_PARSE,
     "cdc_diff": CDC_DIFF,
     "change_capture_job": CHANGE_CAPTURE_JOB,
+    "normalize_time": NORMALIZE_TIME,
 }
