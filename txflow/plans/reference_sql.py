@@ -725,6 +725,20 @@ SELECT "partition", "offset", payload_ts,
 FROM p"""
 
 
+STATS_REPORT = _with(_RECORDS, _PAYLOADS, _ACCEPTED) + f"""
+, s AS (SELECT count(*) AS total, coalesce({_cents_sum('amount')}, 0.0) AS amt,
+               count(*) FILTER (WHERE amount > 0) AS deposits, count(*) FILTER (WHERE NOT amount > 0) AS withdrawals,
+               count(DISTINCT account) + coalesce(max(CASE WHEN account IS NULL THEN 1 ELSE 0 END), 0) AS accounts
+        FROM accepted),
+types AS (SELECT type, count(*) AS c, row_number() OVER (ORDER BY type) AS r FROM accepted GROUP BY type)
+SELECT 1 AS n, 'Total Transactions: ' || total AS line FROM s
+UNION ALL SELECT 2, 'Total Amount: $' || format('{{:,.2f}}', amt) FROM s
+UNION ALL SELECT 3, 'Deposits: ' || deposits || ' | Withdrawals: ' || withdrawals FROM s
+UNION ALL SELECT 4, 'Transactions by Type:'
+UNION ALL SELECT 4 + r, '   ' || upper(substr(type, 1, 1)) || lower(substr(type, 2)) || ': ' || c FROM types
+UNION ALL SELECT 5 + (SELECT count(*) FROM types), 'Active Accounts: ' || accounts FROM s"""
+
+
 BY_QUERY = {
     "topic_scan": TOPIC_SCAN,
     "resume_scan": RESUME_SCAN,
@@ -807,4 +821,5 @@ BY_QUERY = {
     "cdc_diff": CDC_DIFF,
     "change_capture_job": CHANGE_CAPTURE_JOB,
     "normalize_time": NORMALIZE_TIME,
+    "stats_report": STATS_REPORT,
 }
