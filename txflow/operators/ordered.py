@@ -35,11 +35,27 @@ def _order_cols(order) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in order]
 
 
+TARGET_RANGE_BYTES = 128 << 20
+
+
+def range_partitions(df: DataFrame, target_bytes: int = TARGET_RANGE_BYTES) -> int:
+    """How many ranges to cut ``df`` into: Catalyst's size estimate over
+    ``target_bytes``, and never fewer than the session's shuffle partitions.
+    Adaptive execution can merge small ranges but cannot split a large one,
+    so the count has to grow with the input."""
+    floor = shuffle_partitions(df.sparkSession)
+    try:
+        estimate = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
+    except Exception:
+        return floor
+    return max(floor, min(-(-estimate // target_bytes), 1 << 16))
+
+
 def global_number(df: DataFrame, order, name: str = "n", partitions: int | None = None) -> DataFrame:
     """Add ``name``: 1..count without gaps in ``order``, which must be total."""
     spark = df.sparkSession
     checkpoint_root(spark)
-    parts = partitions or shuffle_partitions(spark)
+    parts = partitions or range_partitions(df)
     cols = _order_cols(order)
     ranged = (df.repartitionByRange(parts, *cols).sortWithinPartitions(*cols)
               .withColumn("_pid", F.spark_partition_id())
