@@ -79,11 +79,6 @@ def get(v: Column, name: str, type_: str) -> Column:
     return F.try_variant_get(v, f"$.{name}", type_)
 
 
-def get_int32(v: Column, name: str) -> Column:
-    """A JSON integer field that fits a 32-bit int, else NULL."""
-    return F.when(is_integer(kind(v, name)), get(v, name, "int"))
-
-
 def text(v: Column, name: str) -> Column:
     """Field as text: strings as they are, other JSON values as their JSON text."""
     return get(v, name, "string")

@@ -43,11 +43,6 @@ def ntz_from_micros(us: Column) -> Column:
     return F.timestamp_add("MICROSECOND", us, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
 
 
-def instant_from_ntz(ts: Column) -> Column:
-    """Read a zone-less wall-clock time as UTC."""
-    return F.concat(F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"), F.lit("Z")).try_cast("timestamp")
-
-
 def iso_text_to_instant(s: Column) -> Column:
     """ISO-8601 text, zone-less (read as UTC) or ending in 'Z', to a timestamp."""
     zoned = F.when(s.endswith("Z") | s.endswith("z"), s).otherwise(F.concat(s, F.lit("Z")))

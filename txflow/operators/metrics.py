@@ -156,9 +156,6 @@ def series_count(samples: DataFrame, grid: Grid, metric: str = CONSUMER_LAG, by:
     return g.groupBy("step", label.alias("label_value")).agg(F.count(F.lit(1)).alias("series"))
 
 
-HEALTH = {3.0: "healthy", 2.0: "warning", 0.0: "critical"}
-
-
 def broker_health(samples: DataFrame, grid: Grid) -> DataFrame:
     g = gauge_at(samples, BROKER_STATE, grid)
     health = F.when(F.col("value") == 3, F.lit("healthy")).when(F.col("value") == 2, F.lit("warning")).when(

@@ -135,12 +135,6 @@ def count_window_stats(spark, folder, n: int = 5):
     return stats.count_window_stats(parse.parse_account_amount(_log(spark, folder)), n)
 
 
-def consumer_summary_unread(spark, folder, group: str = "stats-reporter"):
-    """Statistics over the records a group has not read yet, plus rejections."""
-    rows = logsrc.unread(_log(spark, folder), read_table(spark, folder, "group_commits"), group)
-    return stats.consumer_summary(parse.parse_transactions(rows))
-
-
 # ---- windows
 
 def windowed_balance(spark, folder, size="10 seconds"):

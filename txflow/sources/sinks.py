@@ -84,13 +84,6 @@ def table_scan(spark: SparkSession, source: str, table: str | None = None, split
     return read_table(spark, source, table)
 
 
-def append_versioned(df: DataFrame, folder: str, version: int) -> str:
-    """Write ``df`` as version ``version`` of a table; never over a version being read."""
-    path = f"{folder.rstrip('/')}/version={version}"
-    df.write.mode("overwrite").parquet(path)
-    return path
-
-
 # ---------------------------------------------------------------- Avro contract files
 
 AVRO_FORMAT = "org.apache.spark.sql.avro.AvroFileFormat"

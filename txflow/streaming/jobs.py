@@ -80,9 +80,6 @@ class JobFolder:
         except AnalysisException:
             return spark.createDataFrame([], schema)
 
-    def read_all(self, spark: SparkSession, name: str, fmt: str = "parquet") -> DataFrame:
-        return spark.read.format(fmt).load(self.part(name))
-
 
 def _run(stream: DataFrame, folder: JobFolder, handler, available_now: bool = True):
     w = stream.writeStream.foreachBatch(handler).option("checkpointLocation", folder.checkpoint)
