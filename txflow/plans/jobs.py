@@ -56,14 +56,15 @@ def consumer_stats_job(spark: SparkSession, folder: str, group: str = "stats-rep
         commits = commits.unionByName(spark.read.parquet(commit_folder))
     except AnalysisException:
         pass
-    unread = logsrc.unread(log, commits, group).cache()
+    unread = logsrc.unread(log, commits, group)
+    # The one-row result is fixed before the new positions are committed; the
+    # unread records themselves are scanned twice rather than kept.
     result = stats.consumer_summary(parse.parse_transactions(unread)).cache()
     result.count()
     new_positions = (unread.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("committed"))
                      .select(F.lit(group).alias("consumer_group"), "topic", "partition", "committed",
                              F.current_timestamp().alias("ts")))
     new_positions.write.mode("append").parquet(commit_folder)
-    unread.unpersist()
     return result
 
 
