@@ -132,15 +132,17 @@ def activity_alert_job(spark: SparkSession, source: str, root: str, table: str |
     size_ms = duration_ms(size)
 
     def handle(batch: DataFrame, bid: int):
-        if batch.isEmpty():
+        fields = payload_fields(batch, ["account", "amount"], (*POSITION, "timestamp", "key", "value"))
+        # Parsed once and kept while the handler writes its outputs; the micro-batch
+        # plan (with its de-duplicating state) runs only once.
+        rows = activity_policy(fields.withColumnRenamed("timestamp", "ts"),
+                               (*POSITION, "ts", "key", "value")).persist()
+        if rows.isEmpty():
             _carry_forward(folder, spark, bid, {"marks": HWM, "state": ACTIVITY_STATE})
+            rows.unpersist()
             return
         marks = folder.read_batch(spark, "marks", bid - 1, HWM)
         state = folder.read_batch(spark, "state", bid - 1, ACTIVITY_STATE)
-        fields = payload_fields(batch, ["account", "amount"], (*POSITION, "timestamp", "key", "value"))
-        # Parsed once and kept while the handler writes its outputs.
-        rows = activity_policy(fields.withColumnRenamed("timestamp", "ts"),
-                               (*POSITION, "ts", "key", "value")).persist()
         (rows.where(~F.col("_keep"))
          .select("partition", "offset", "ts", F.col("key").cast("string").alias("key"),
                  F.col("value").cast("string").alias("value"),
@@ -201,13 +203,14 @@ def balance_update_job(spark: SparkSession, source: str, root: str, table: str |
     size_ms = duration_ms(size)
 
     def handle(batch: DataFrame, bid: int):
-        if batch.isEmpty():
+        fields = payload_fields(batch, ["account", "amount"]).withColumnRenamed("timestamp", "ts")
+        rows = account_amount_policy(fields, (*POSITION, "ts")).persist()
+        if rows.isEmpty():
             _carry_forward(folder, spark, bid, {"marks": HWM, "state": BALANCE_STATE})
+            rows.unpersist()
             return
         marks = folder.read_batch(spark, "marks", bid - 1, HWM)
         state = folder.read_batch(spark, "state", bid - 1, BALANCE_STATE)
-        fields = payload_fields(batch, ["account", "amount"]).withColumnRenamed("timestamp", "ts")
-        rows = account_amount_policy(fields, (*POSITION, "ts")).persist()
         on_time = windows.mark_late(rows, size, "0 seconds", marks).where(F.col("_keep") & ~F.col("late"))
         sums = (on_time.groupBy("account", window_start_ms(F.col("ts"), size_ms).alias("window_start"))
                 .agg(F.sum(cents(F.col("amount"))).alias("_cents"))
