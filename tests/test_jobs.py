@@ -120,3 +120,17 @@ def test_ledger_load_assigns_new_ids(spark):
     assert out.agg(F.min("id")).first()[0] > top
     assert out.select("id").distinct().count() == out.count()
     assert out.where("ts IS NULL").count() == 0
+
+
+def test_streaming_alerts_revise_windows_changed_by_a_lagging_partition(spark):
+    # Made up for the test: partition 0 runs ahead and closes minute 0 while partition 1,
+    # which lags, still adds on-time records to it in the next file.
+    src, root = _scratch() + "/log", _scratch()
+    first = [(0, 0, T0 + 1_000, tx(7, 3000)), (0, 1, T0 + 70_000, tx(5, 1)), (1, 0, T0 + 2_000, tx(7, 1000))]
+    second = [(1, 1, T0 + 30_000, tx(7, 1500)), (1, 2, T0 + 45_000, tx(7, 600)), (1, 3, T0 + 75_000, tx(5, 1))]
+    _files(spark, src, [first, second])
+    streams.activity_alert_job(spark, src, root, table=None, max_files=1)
+    got = sorted((r.account, r.window_start, r.total_activity) for r in streams.read_alerts(spark, root).collect())
+    batch = windows.activity_alerts(spark.read.parquet(src))
+    want = sorted((r.account, r.window_start, r.total_activity) for r in batch.collect())
+    assert got == want == [(7, T0, 6100.0)]

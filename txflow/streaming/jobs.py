@@ -126,7 +126,11 @@ def activity_alert_job(spark: SparkSession, source: str, root: str, table: str |
     Per batch: parse under the activity policy and route unparsable records
     to ``dead_letters``; drop late records; add window sums to the open
     window state; emit an alert for every window that has now closed (its end
-    at or before the greatest log time seen) above the threshold, once.
+    at or before the greatest log time seen) above the threshold.  A window
+    stays in the state until every log partition has passed its end, so when
+    a lagging partition still adds on-time records to a closed window, the
+    window's alert is issued again with the new total; readers keep the
+    latest issue per (account, window).
     """
     folder = JobFolder(root)
     size_ms = duration_ms(size)
@@ -163,8 +167,12 @@ def activity_alert_job(spark: SparkSession, source: str, root: str, table: str |
         before = marks.agg(F.max("_carry_ms")).first()[0]
         before = -(1 << 62) if before is None else before
         total = from_cents(F.col("_cents"))
-        alerts = merged.where((F.col("window_end") <= F.lit(horizon)) & (F.col("window_end") > F.lit(before))
-                              & (total > F.lit(threshold)))
+        # Windows closing now, and windows closed earlier that a lagging partition
+        # changed in this batch: both are (re-)issued; readers keep the latest per window.
+        closing = merged.where((F.col("window_end") <= F.lit(horizon)) & (F.col("window_end") > F.lit(before)))
+        revised = (merged.where(F.col("window_end") <= F.lit(before))
+                   .join(sums.select("account", "window_start"), ["account", "window_start"], "left_semi"))
+        alerts = closing.unionByName(revised).where(total > F.lit(threshold))
         (windows.alert_fields(alerts.withColumn("total_activity", total), threshold)
          .write.mode("overwrite").json(folder.part("alerts", bid)))
         merged.where(F.col("window_end") > F.lit(slowest)).write.mode("overwrite").parquet(folder.part("state", bid))
@@ -180,8 +188,11 @@ ALERT_SCHEMA = ("account int, window_start bigint, window_end bigint, total_acti
 
 
 def read_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """The alerts as a reader of the alert topic holds them: the latest issue per window."""
     cols = T.StructType.fromDDL(ALERT_SCHEMA).fieldNames()
-    return spark.read.schema(ALERT_SCHEMA).json(JobFolder(root).part("alerts")).select(*cols)
+    issued = spark.read.schema(ALERT_SCHEMA + ", batch int").json(JobFolder(root).part("alerts"))
+    latest = issued.groupBy("account", "window_start").agg(F.max_by(F.struct(*cols), "batch").alias("a"))
+    return latest.select("a.*")
 
 
 # ---------------------------------------------------------------- balance updates
