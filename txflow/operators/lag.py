@@ -92,3 +92,27 @@ def topic_counters(log: DataFrame, start_ms: int, end_ms: int, every="10 seconds
             .select("topic", "partition", F.timestamp_millis("tick_ms").alias("tick"),
                     F.coalesce(F.sum("_m").over(upto), F.lit(0)).cast("long").alias("messages"),
                     F.coalesce(F.sum("_bytes").over(upto), F.lit(0)).cast("long").alias("bytes")))
+
+
+def partition_watermarks(log: DataFrame, start_ms: int, end_ms: int, every="1 minute") -> DataFrame:
+    """Each log partition's greatest log time at every tick, how far it trails the tick,
+    and whether it is the slowest partition then - the partition that holds back
+    the closing of event-time windows.
+
+    Per-tick maxima are a partial aggregate; the running maximum runs over the
+    ticks of one partition and the slowest partition per tick is a grouped
+    minimum over the small tick table.
+    """
+    e = duration_ms(every)
+    rows = log.select("topic", "partition", F.unix_millis("timestamp").alias("_ms")).where(F.col("_ms") <= end_ms)
+    per = (rows.groupBy("topic", "partition", _tick_at_or_after(F.col("_ms"), start_ms, e).alias("tick_ms"))
+           .agg(F.max("_ms").alias("_max")))
+    parts = per.select("topic", "partition").distinct()
+    upto = Window.partitionBy("topic", "partition").orderBy("tick_ms").rowsBetween(Window.unboundedPreceding, 0)
+    marks = (with_ticks(parts, start_ms, end_ms, e).join(per, ["topic", "partition", "tick_ms"], "left")
+             .withColumn("_wm", F.max("_max").over(upto)).where(F.col("_wm").isNotNull()))
+    slowest = marks.groupBy("topic", "tick_ms").agg(F.min("_wm").alias("_min"))
+    return (marks.join(slowest, ["topic", "tick_ms"])
+            .select("topic", "partition", F.timestamp_millis("tick_ms").alias("tick"),
+                    F.timestamp_millis("_wm").alias("watermark"), (F.col("tick_ms") - F.col("_wm")).alias("behind_ms"),
+                    (F.col("_wm") == F.col("_min")).alias("slowest")))

@@ -133,3 +133,10 @@ def topic_counters(spark, folder, every="10 seconds"):
     log = read_table(spark, folder, "txn_log")
     start = day_start_ms(log, "timestamp")
     return lag.topic_counters(log, start + 10_000, start + DAY_MS, every)
+
+
+def partition_watermarks(spark, folder):
+    """Each log partition's greatest log time minute by minute over the day, and the slowest partition."""
+    log = read_table(spark, folder, "txn_log")
+    start = day_start_ms(log, "timestamp")
+    return lag.partition_watermarks(log, start + 60_000, start + DAY_MS, "1 minute")

@@ -739,6 +739,16 @@ UNION ALL SELECT 4 + r, '   ' || upper(substr(type, 1, 1)) || lower(substr(type,
 UNION ALL SELECT 5 + (SELECT count(*) FROM types), 'Active Accounts: ' || accounts FROM s"""
 
 
+PARTITION_WATERMARKS = _with(_DAY) + """
+, ticks AS (SELECT unnest(generate_series(day_start + INTERVAL 1 MINUTE, day_start + INTERVAL 1 DAY,
+                                          INTERVAL 1 MINUTE)) AS tick FROM day),
+marks AS (SELECT topic, "partition", tick, max(epoch_ms("timestamp")) AS wm
+          FROM txn_log JOIN ticks ON "timestamp" AT TIME ZONE 'UTC' <= tick GROUP BY topic, "partition", tick)
+SELECT topic, "partition", tick, make_timestamptz(wm * 1000) AS watermark, epoch_ms(tick) - wm AS behind_ms,
+       wm = min(wm) OVER (PARTITION BY topic, tick) AS slowest
+FROM marks"""
+
+
 BY_QUERY = {
     "topic_scan": TOPIC_SCAN,
     "resume_scan": RESUME_SCAN,
@@ -822,4 +832,5 @@ BY_QUERY = {
     "change_capture_job": CHANGE_CAPTURE_JOB,
     "normalize_time": NORMALIZE_TIME,
     "stats_report": STATS_REPORT,
+    "partition_watermarks": PARTITION_WATERMARKS,
 }
