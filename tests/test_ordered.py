@@ -125,3 +125,16 @@ def test_session_window_merges_exact_gap(spark):
     lg = log(spark, [(0, 0, T0, tx(1, 1)), (0, 1, T0 + 30_000, tx(1, 2)), (0, 2, T0 + 60_001, tx(1, 4))])
     got = sorted((r.records, r.total) for r in windows.session_stats(parse.parse_account_amount(lg)).collect())
     assert got == [(1, 4.0), (2, 3.0)]
+
+
+def test_hot_account_is_split_across_ranges(spark):
+    # Made-up rows: one account holds 90 % of them.
+    from pyspark.sql import functions as F
+    rows = [(1500 if i % 10 else 7 + i % 3, T0 + i, i % 3, i) for i in range(40_000)]
+    df = spark.createDataFrame(rows, "account int, ms long, partition int, offset long").withColumn(
+        "ts", F.timestamp_millis("ms"))
+    order = ["account", "ts", "partition", "offset"]
+    sizes = [r[1] for r in df.repartitionByRange(8, *order).groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == 8 and max(sizes) < 2 * min(sizes)
+    numbered = ordered.global_number(df, order, name="g", partitions=8)
+    assert numbered.agg(F.min("g"), F.max("g"), F.count_distinct("g")).first() == (1, 40_000, 40_000)
