@@ -125,3 +125,16 @@ def test_sustained_lag_stream_continues_runs_across_batches(spark):
     want = sorted((r.step, r.lag, r.pending_since)
                   for r in metrics.sustained_lag_alerts(spark.read.parquet(src), grid).collect())
     assert got and got == want
+
+
+def test_hourly_distinct_accounts_stream(spark):
+    # Made-up records over two hours; a later record moves the watermark past both hours.
+    from txflow.operators.parse import activity_policy
+    src, out, ck = _scratch() + "/log", _scratch(), _scratch()
+    rows = [(0, i, T0 + (i % 120) * 60_000, tx(100 + i % 37, 5)) for i in range(240)]
+    rows.append((0, 999, T0 + 5 * 3_600_000, tx(1, 1)))
+    log(spark, rows).coalesce(1).write.mode("append").parquet(src)
+    act = streams.parsed_log_stream(spark, src, table=None, policy=activity_policy)
+    _run_to_folder(streams.active_accounts_stream(act), out, ck)
+    got = sorted((r.hour.timestamp(), r.accounts) for r in spark.read.parquet(out).collect())
+    assert [a for _, a in got] == [37.0, 37.0]
