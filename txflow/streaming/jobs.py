@@ -30,7 +30,7 @@ from pyspark.sql import types as T
 
 from txflow.functions.money import cents, from_cents
 from txflow.functions.timefmt import duration_ms, window_start_ms
-from txflow.operators import cdc, windows
+from txflow.operators import cdc, metrics, windows
 from txflow.operators.ordered import prefix_sums
 from txflow.operators.parse import account_amount_policy, activity_policy, payload_fields
 from txflow.sources.log import POSITION
@@ -468,8 +468,6 @@ def sustained_lag_job(spark: SparkSession, source: str, root: str, table: str |
     and whether the last evaluated step breached) is state carried from batch
     to batch, so a restart continues an open run.
     """
-    from txflow.operators import metrics
-
     folder = JobFolder(root)
     step_ms, lb_ms, delay_ms, hold_ms = (duration_ms(x) for x in (step, lookback, delay, hold))
 
