@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,7 +29,7 @@ def slices(batch: pa.RecordBatch, column: int, max_bytes: int = SLICE_BYTES) ->
     """Cut a batch so that column ``column`` (text or binary) holds about
     ``max_bytes`` a slice; a longer value gets a slice of its own."""
     start = used = 0
-    for i, size in enumerate(pa.compute.binary_length(batch.column(column)).to_pylist()):
+    for i, size in enumerate(pc.binary_length(batch.column(column)).to_pylist()):
         size = size or 0
         if used and used + size > max_bytes:
             yield batch.slice(start, i - start)

@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txflow.llm import chat, decontamination, language, line_repeats, near_copies, packing, quality, sharding
+from txflow.llm import (byte_repeats, chat, decontamination, hidden_markov, language, line_repeats, near_copies, packing,
+                        quality, sharding)
 from txflow.llm.common import held_out
 from txflow.sources.tables import table_path
 
@@ -71,3 +72,14 @@ def cut_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the line runs that occur earlier, and how many lines went."""
     return line_repeats.drop_repeated_lines(table(spark, folder, "documents"), count="n_removed_lines").select(
         "doc_id", "text", "n_removed_lines")
+
+
+def cut_repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """What goes from each document when 200-byte strings found elsewhere are cut out."""
+    return byte_repeats.cut_repeats(table(spark, folder, "documents")).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def score_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of every document; a fifth of them is held out from learning."""
+    return hidden_markov.score(table(spark, folder, "documents"), held_out(F.col("doc_id"), 5, 1))
