@@ -10,26 +10,30 @@ shingle sets decide.
 Documents with equal sets are one class, and only classes are compared.  Each
 class is first compared with the one hub that shares most bands with it, which
 joins a large group of near copies at a cost that grows with its size.  What
-then still lies in different components but in a common band is compared pair
-by pair, except inside the largest component of a band.
+then still lies in different components but in a common band is compared block
+by block, except inside the largest component of a band.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txflow.llm.common import slices, stored, utf8_bytes
+from txflow.operators.ordered import global_number, prefix_sums
 
 BANDS = 20
 REGISTERS = 4 * BANDS
 CHANCE = 0.001  # two different minima agree in zeros and ten bits about this often
 WORST_ESTIMATE_ERROR = 0.25  # more than five standard deviations of the estimate
+BLOCK_SHINGLES = 1 << 18  # a block holds about 2 MB of shingle sets, or one longer set
+BLOCK_IDS = 1 << 10
 SEPARATOR = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 RANDOM = np.random.default_rng(20)
 BYTE_VALUE = RANDOM.integers(1, 1 << 63, 256, dtype=np.uint64)
@@ -110,25 +114,115 @@ def sketches(docs: DataFrame, text: str, key: str, words: int) -> DataFrame:
     return source.mapInArrow(sketch, schema)
 
 
-def estimate(a: Column, b: Column) -> Column:
-    """Jaccard similarity from two sketches, corrected for registers that agree by chance."""
-    def equal(x: Column) -> Column:
-        return sum((F.shiftrightunsigned(x, 16 * i).bitwiseAND(F.lit(0xFFFF)) == 0).cast("int") for i in range(4))
+def shelved(classes: DataFrame) -> DataFrame:
+    """The classes that share a band with another one: ``id`` and the columns of ``classes``.
 
-    same = F.aggregate(F.zip_with(a, b, lambda x, y: x.bitwiseXOR(y)), F.lit(0), lambda s, x: s + equal(x))
-    return (same / REGISTERS - CHANCE) / (1 - CHANCE)
+    Ids follow the fullest band a class lies in, so a group of near copies has
+    neighbouring ids.  ``block_of`` cuts them into blocks of bounded size.
+    """
+    bands = classes.select("class", F.posexplode("bands").alias("band", "value"))
+    met = bands.groupBy("band", "value").agg(F.count("*").alias("size")).where("size > 1")
+    shelf = bands.join(met, ["band", "value"]).groupBy("class").agg(F.max(F.struct("size", "band", "value")).alias("s"))
+    numbered = global_number(classes.join(shelf.select("class", "s.*"), "class"), ["size", "band", "value", "class"])
+    # A class weighs BLOCK_SHINGLES / BLOCK_IDS or more, so the numbers in a block differ modulo BLOCK_IDS.
+    weight = F.greatest("n_shingles", F.lit(BLOCK_SHINGLES // BLOCK_IDS))
+    block = F.floor(F.col("upto") / BLOCK_SHINGLES)
+    return stored(prefix_sums(numbered, "n", {"upto": weight}).select(
+        (block * BLOCK_IDS + F.col("n") % BLOCK_IDS).alias("id"), *classes.columns), "shelved")
+
+
+def block_of(name: str) -> Column:
+    return F.floor(F.col(name) / BLOCK_IDS)
+
+
+def cell(x: Column, y: Column) -> list[Column]:
+    return [F.least(x, y).alias("low"), F.greatest(x, y).alias("high")]
+
+
+def promising(sketch: np.ndarray, size: np.ndarray, i: np.ndarray | int, j: np.ndarray, percent: int) -> np.ndarray:
+    """Whether the sizes of two sets and the estimate from their sketches allow ``percent``.
+
+    The estimate is the share of equal registers, corrected for those that agree by chance.
+    """
+    same = (sketch[i] == sketch[j]).mean(axis=1)
+    return ((100 * np.minimum(size[i], size[j]) >= percent * np.maximum(size[i], size[j]))
+            & ((same - CHANCE) / (1 - CHANCE) >= percent / 100 - WORST_ESTIMATE_ERROR))
+
+
+def sketch_table(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    flat = np.concatenate([pc.list_flatten(c).to_numpy() for c in rows["bands"].chunks])
+    return flat.view(np.uint16).reshape(-1, REGISTERS), rows["n_shingles"].to_numpy()
+
+
+def overlaps(sets: list[np.ndarray], i: np.ndarray, j: np.ndarray) -> np.ndarray:
+    """Sizes of the intersections of ``sets[i]`` and ``sets[j]``, none of them empty."""
+    size = np.array([len(s) for s in sets])
+    local = np.split(np.unique(np.concatenate(sets), return_inverse=True)[1], np.cumsum(size)[:-1])
+    seen, out, order = np.zeros(size.sum(), bool), np.zeros(len(i), np.int64), np.argsort(i, kind="stable")
+    for part in np.split(order, np.flatnonzero(np.diff(i[order])) + 1):
+        mine, others = local[i[part[0]]], j[part]
+        seen[mine] = True
+        starts = np.cumsum(size[others]) - size[others]
+        out[part] = np.add.reduceat(seen[np.concatenate([local[k] for k in others])], starts, dtype=np.int64)
+        seen[mine] = False
+    return out
+
+
+def tested(pairs: DataFrame, values: DataFrame, test: Callable[[pa.Table, np.ndarray, np.ndarray], np.ndarray]) -> DataFrame:
+    """The pairs ``a, b`` that pass ``test(rows of values, places of a, places of b)``.
+
+    Two blocks of ids meet in one group, which gets each value once however
+    many pairs it is in, so many pairs among few classes move little data.
+    """
+    placed = pairs.select(*cell(block_of("a"), block_of("b")), "a", "b")
+    needed = placed.select("low", "high", F.explode(F.array("a", "b")).alias("id")).distinct()
+
+    def run(group: pa.Table, rows: pa.Table) -> pa.Table:
+        ids = rows["id"].to_numpy()
+        order = np.argsort(ids)
+        i, j = (order[np.searchsorted(ids, group[side].to_numpy(), sorter=order)] for side in "ab")
+        return group.select(["a", "b"]).filter(pa.array(test(rows, i, j)))
+
+    held = needed.join(values, "id").withColumnsRenamed({"low": "first", "high": "second"})
+    return placed.groupBy("low", "high").cogroup(held.groupBy("first", "second")).applyInArrow(run, "a long, b long")
 
 
-def linked(pairs: DataFrame, classes: DataFrame, docs: DataFrame, text: str, key: str, words: int,
-           percent: int) -> DataFrame:
-    """The pairs ``a, b`` of classes whose full sets are similar enough."""
-    sides = classes.select("class", "ref", "n_shingles", "bands")
-    a = sides.select(F.col("class").alias("a"), F.col("n_shingles").alias("n_a"), F.col("bands").alias("bands_a"))
-    b = sides.select(F.col("class").alias("b"), F.col("n_shingles").alias("n_b"), F.col("bands").alias("bands_b"))
-    likely = stored(pairs.join(a, "a").join(b, "b").where(
-        (100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
-        & (estimate(F.col("bands_a"), F.col("bands_b")) >= percent / 100 - WORST_ESTIMATE_ERROR)).select("a", "b"),
-        "likely-pairs")
+def separate(placed: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """Promising pairs ``a, b`` that share a band but lie in different components.
+
+    ``placed`` holds ``band, value, id, component``.  In each band only the
+    members outside its largest component look for partners.  Blocks that hold
+    such members meet the blocks of the band, and the pairs are found there.
+    """
+    bucket = ["band", "value"]
+    largest = (placed.groupBy(*bucket, "component").agg(F.count("*").alias("n")).groupBy(*bucket)
+               .agg(F.max_by("component", F.struct("n", "component")).alias("largest"), F.count("*").alias("parts"))
+               .where("parts > 1").drop("parts"))
+    mixed = placed.join(largest, bucket).withColumn("block", block_of("id"))
+    few = mixed.where("component <> largest")
+    meeting = [one.join(other.select(*bucket, F.col("block").alias("other")).distinct(), bucket).select(
+        *cell(F.col("block"), F.col("other")), "id", "component").distinct() for one, other in ((few, mixed), (mixed, few))]
+
+    def search(rows: pa.Table) -> pa.Table:
+        sketch, size = sketch_table(rows)
+        ids, component = rows["id"].to_numpy(), rows["component"].to_numpy()
+        low, high = rows["low"][0].as_py(), rows["high"][0].as_py()
+        block, found = ids // BLOCK_IDS, []
+        for i in np.flatnonzero(block == low):
+            j = np.flatnonzero((block == high) & (component != component[i]) & ((low < high) | (ids > ids[i])))
+            j = j[promising(sketch, size, i, j, percent)]
+            found.append(np.stack([np.full(len(j), ids[i]), ids[j]]))
+        a, b = np.concatenate([*found, np.zeros((2, 0), np.int64)], axis=1)
+        return pa.table({"a": a, "b": b})
+
+    members = meeting[0].unionAll(meeting[1]).distinct().join(classes.select("id", "n_shingles", "bands"), "id")
+    return members.groupBy("low", "high").applyInArrow(search, "a long, b long")
+
+
+def verified(pairs: DataFrame, classes: DataFrame, docs: DataFrame, text: str, key: str, words: int,
+             percent: int) -> DataFrame:
+    """The pairs ``a, b`` whose full sets are similar enough."""
+    likely = stored(pairs, "likely-pairs")
 
     @F.pandas_udf("binary")
     def full_set(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -136,20 +230,16 @@ def linked(pairs: DataFrame, classes: DataFrame, docs: DataFrame, text: str, key
         for batch in texts:
             yield batch.map(lambda t: shingler.shingles(bytes(t)).tobytes())
 
-    @F.pandas_udf("boolean")
-    def similar(left: pd.Series, right: pd.Series) -> pd.Series:
-        def test(x: bytes, y: bytes) -> bool:
-            union = len(np.unique(np.concatenate([np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)])))
-            return 100 * ((len(x) + len(y)) // 8 - union) >= percent * union
-        return pd.Series([test(x, y) for x, y in zip(left, right)], dtype=bool)
+    def similar(rows: pa.Table, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+        sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in rows["set"]]
+        size, common = np.array([len(s) for s in sets]), overlaps(sets, i, j)
+        return 100 * common >= percent * (size[i] + size[j] - common)
 
-    needed = likely.select(F.explode(F.array("a", "b")).alias("class")).distinct()
-    refs = sides.join(needed, "class").select("class", "ref")
+    needed = likely.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    refs = classes.join(needed, "id").select("id", "ref")
     texts = docs.select(F.xxhash64(F.col(key), F.col(text)).alias("ref"), utf8_bytes(F.col(text)).alias("text"))
-    sets = texts.join(refs, "ref").dropDuplicates(["class"]).select("class", full_set("text").alias("set"))
-    sets = stored(sets, "shingle-sets")
-    return stored(likely.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
-                  .where(similar("set_a", "set_b")).select("a", "b"), "links")
+    sets = texts.join(refs, "ref").dropDuplicates(["id"]).select("id", full_set("text").alias("set"))
+    return stored(tested(likely, stored(sets, "shingle-sets"), similar), "links")
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -188,28 +278,29 @@ def near_copies(docs: DataFrame, text: str = "text", key: str = "doc_id", words:
     classes = stored(rows.where("class is not null").groupBy("class").agg(
         F.min("ref").alias("ref"), F.first("n_shingles").alias("n_shingles"), F.first("bands").alias("bands")),
         "classes")
-    bands = classes.select("class", F.posexplode("bands").alias("band", "value"))
+    classes = shelved(classes)
+    bands = classes.select("id", F.posexplode("bands").alias("band", "value"))
     bucket = ["band", "value"]
 
-    hubs = bands.groupBy(*bucket).agg(F.min("class").alias("hub"), F.max("class").alias("other")).where("hub <> other")
-    nearest = (bands.join(hubs, bucket).where("class <> hub").groupBy("class", "hub").agg(F.count("*").alias("shared"))
-               .groupBy("class").agg(F.max_by("hub", F.struct("shared", "hub")).alias("b")).select(
-                   F.col("class").alias("a"), "b"))
-    links = linked(nearest, classes, docs, text, key, words, percent)
-
-    found = components(links).select(F.col("node").alias("class"), "component")
-    placed = stored(bands.join(hubs.select(*bucket), bucket, "left_semi").join(found, "class", "left")
-                    .withColumn("component", F.coalesce("component", "class")), "bands")
-    largest = (placed.groupBy(*bucket, "component").agg(F.count("*").alias("n")).groupBy(*bucket)
-               .agg(F.max_by("component", F.struct("n", "component")).alias("largest"), F.count("*").alias("parts"))
-               .where("parts > 1").drop("parts"))
-    mixed = placed.join(largest, bucket)
-    few = mixed.where("component <> largest").select(*bucket, F.col("class").alias("x"), F.col("component").alias("cx"))
-    rest = few.join(mixed, bucket).where("cx <> component").select(
-        F.least("x", "class").alias("a"), F.greatest("x", "class").alias("b")).distinct()
-    links = links.unionAll(linked(rest, classes, docs, text, key, words, percent))
-
-    found = components(links).select(F.col("node").alias("class"), "component")
+    def hopeful(rows: pa.Table, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+        sketch, size = sketch_table(rows)
+        parts = range(0, len(i), 1 << 16)
+        return np.concatenate([promising(sketch, size, i[k:k + (1 << 16)], j[k:k + (1 << 16)], percent) for k in parts])
+
+    hubs = bands.groupBy(*bucket).agg(F.max("id").alias("hub"), F.min("id").alias("other")).where("hub <> other")
+    nearest = (bands.join(hubs, bucket).where("id <> hub").groupBy("id", "hub").agg(F.count("*").alias("shared"))
+               .groupBy("id").agg(F.max_by("hub", F.struct("shared", "hub")).alias("b")).select(F.col("id").alias("a"), "b"))
+    nearest = tested(nearest, classes.select("id", "n_shingles", "bands"), hopeful)
+    links = verified(nearest, classes, docs, text, key, words, percent)
+
+    found = components(links).select(F.col("node").alias("id"), "component")
+    placed = stored(bands.join(hubs.select(*bucket), bucket, "left_semi").join(found, "id", "left")
+                    .withColumn("component", F.coalesce("component", "id")), "bands")
+    links = links.unionAll(verified(separate(placed, classes, percent), classes, docs, text, key, words, percent))
+
+    names = classes.select("id", "class")
+    found = (components(links).join(names.toDF("node", "class"), "node").drop("node")
+             .join(names.toDF("component", "name"), "component").select("class", F.col("name").alias("component")))
     named = rows.select("doc_key", "ref", "n_shingles", "class").join(found, "class", "left").withColumn(
         "component", F.coalesce("component", "class"))
     smallest = named.where("component is not null").groupBy("component").agg(F.min("doc_key").alias("lowest"))
