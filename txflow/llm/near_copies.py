@@ -154,18 +154,21 @@ def sketch_table(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return flat.view(np.uint16).reshape(-1, REGISTERS), rows["n_shingles"].to_numpy()
 
 
-def overlaps(sets: list[np.ndarray], i: np.ndarray, j: np.ndarray) -> np.ndarray:
-    """Sizes of the intersections of ``sets[i]`` and ``sets[j]``, none of them empty."""
-    size = np.array([len(s) for s in sets])
-    local = np.split(np.unique(np.concatenate(sets), return_inverse=True)[1], np.cumsum(size)[:-1])
-    seen, out, order = np.zeros(size.sum(), bool), np.zeros(len(i), np.int64), np.argsort(i, kind="stable")
-    for part in np.split(order, np.flatnonzero(np.diff(i[order])) + 1):
-        mine, others = local[i[part[0]]], j[part]
-        seen[mine] = True
-        starts = np.cumsum(size[others]) - size[others]
-        out[part] = np.add.reduceat(seen[np.concatenate([local[k] for k in others])], starts, dtype=np.int64)
-        seen[mine] = False
-    return out
+def renumbered(rows: pa.Table) -> list[np.ndarray]:
+    """The shingle sets of column ``set``, with shingles numbered from 0."""
+    sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in rows["set"]]
+    return np.split(np.unique(np.concatenate(sets), return_inverse=True)[1], np.cumsum([len(x) for x in sets])[:-1])
+
+
+def similar(sets: list[np.ndarray], i: int, others: np.ndarray, percent: int) -> np.ndarray:
+    """Which of ``others`` overlap with set ``i`` by ``percent`` or more; no set is empty."""
+    if not len(others):
+        return np.zeros(0, bool)
+    flat, size = np.concatenate([sets[k] for k in others]), np.array([len(sets[k]) for k in others])
+    seen = np.zeros(max(flat.max(), sets[i].max()) + 1, bool)
+    seen[sets[i]] = True
+    common = np.add.reduceat(seen[flat], np.cumsum(size) - size, dtype=np.int64)
+    return 100 * common >= percent * (size + len(sets[i]) - common)
 
 
 def tested(pairs: DataFrame, values: DataFrame, test: Callable[[pa.Table, np.ndarray, np.ndarray], np.ndarray]) -> DataFrame:
@@ -187,12 +190,57 @@ def tested(pairs: DataFrame, values: DataFrame, test: Callable[[pa.Table, np.nda
     return placed.groupBy("low", "high").cogroup(held.groupBy("first", "second")).applyInArrow(run, "a long, b long")
 
 
-def separate(placed: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
-    """Promising pairs ``a, b`` that share a band but lie in different components.
+def full_sets(ids: DataFrame, classes: DataFrame, docs: DataFrame, text: str, key: str, words: int) -> DataFrame:
+    """``id, set`` for the classes in ``ids``."""
+    @F.pandas_udf("binary")
+    def full_set(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        shingler = Shingler(words)
+        for batch in texts:
+            yield batch.map(lambda t: shingler.shingles(bytes(t)).tobytes())
+
+    refs = classes.join(ids.distinct(), "id").select("id", "ref")
+    texts = docs.select(F.xxhash64(F.col(key), F.col(text)).alias("ref"), utf8_bytes(F.col(text)).alias("text"))
+    return stored(texts.join(refs, "ref").dropDuplicates(["id"]).select("id", full_set("text").alias("set")),
+                  "shingle-sets")
+
+
+def hub_links(pairs: DataFrame, classes: DataFrame, sets_of: Callable[[DataFrame], DataFrame],
+              percent: int) -> DataFrame:
+    """The pairs of a hub ``a`` and a class ``b`` whose full sets are similar enough."""
+    def hopeful(rows: pa.Table, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+        return promising(*sketch_table(rows), i, j, percent)
+
+    def confirmed(rows: pa.Table, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+        sets, out = renumbered(rows), np.zeros(len(i), bool)
+        for hub in np.unique(i):
+            out[i == hub] = similar(sets, hub, j[i == hub], percent)
+        return out
+
+    likely = stored(tested(pairs, classes.select("id", "n_shingles", "bands"), hopeful), "likely-pairs")
+    return stored(tested(likely, sets_of(likely.select(F.explode(F.array("a", "b")).alias("id"))), confirmed), "links")
+
+
+def partners(rows: pa.Table, component: np.ndarray, percent: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Each row of the lower block, with the rows of the higher one that are promising and in other components.
+
+    ``component`` is read anew for every row, so a caller may merge components on the way.
+    """
+    sketch, size = sketch_table(rows)
+    ids, low, high = rows["id"].to_numpy(), rows["low"][0].as_py(), rows["high"][0].as_py()
+    for i in np.flatnonzero(ids // BLOCK_IDS == low):
+        j = np.flatnonzero((ids // BLOCK_IDS == high) & (component != component[i]) & ((low < high) | (ids > ids[i])))
+        yield i, j[promising(sketch, size, i, j, percent)]
+
+
+def links_between(placed: DataFrame, classes: DataFrame, sets_of: Callable[[DataFrame], DataFrame],
+                  percent: int) -> DataFrame:
+    """Links ``a, b`` that join all components with similar members in a common band.
 
     ``placed`` holds ``band, value, id, component``.  In each band only the
-    members outside its largest component look for partners.  Blocks that hold
-    such members meet the blocks of the band, and the pairs are found there.
+    members outside its largest component look for partners: their blocks meet
+    the blocks of the band, first with sketches, then with the full sets of
+    those that have a promising partner.  Pairs exist only inside such a
+    meeting; what leaves it is at most one link per component.
     """
     bucket = ["band", "value"]
     largest = (placed.groupBy(*bucket, "component").agg(F.count("*").alias("n")).groupBy(*bucket)
@@ -200,46 +248,29 @@ def separate(placed: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
                .where("parts > 1").drop("parts"))
     mixed = placed.join(largest, bucket).withColumn("block", block_of("id"))
     few = mixed.where("component <> largest")
-    meeting = [one.join(other.select(*bucket, F.col("block").alias("other")).distinct(), bucket).select(
-        *cell(F.col("block"), F.col("other")), "id", "component").distinct() for one, other in ((few, mixed), (mixed, few))]
-
-    def search(rows: pa.Table) -> pa.Table:
-        sketch, size = sketch_table(rows)
-        ids, component = rows["id"].to_numpy(), rows["component"].to_numpy()
-        low, high = rows["low"][0].as_py(), rows["high"][0].as_py()
-        block, found = ids // BLOCK_IDS, []
-        for i in np.flatnonzero(block == low):
-            j = np.flatnonzero((block == high) & (component != component[i]) & ((low < high) | (ids > ids[i])))
-            j = j[promising(sketch, size, i, j, percent)]
-            found.append(np.stack([np.full(len(j), ids[i]), ids[j]]))
-        a, b = np.concatenate([*found, np.zeros((2, 0), np.int64)], axis=1)
-        return pa.table({"a": a, "b": b})
-
-    members = meeting[0].unionAll(meeting[1]).distinct().join(classes.select("id", "n_shingles", "bands"), "id")
-    return members.groupBy("low", "high").applyInArrow(search, "a long, b long")
-
-
-def verified(pairs: DataFrame, classes: DataFrame, docs: DataFrame, text: str, key: str, words: int,
-             percent: int) -> DataFrame:
-    """The pairs ``a, b`` whose full sets are similar enough."""
-    likely = stored(pairs, "likely-pairs")
-
-    @F.pandas_udf("binary")
-    def full_set(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        shingler = Shingler(words)
-        for batch in texts:
-            yield batch.map(lambda t: shingler.shingles(bytes(t)).tobytes())
-
-    def similar(rows: pa.Table, i: np.ndarray, j: np.ndarray) -> np.ndarray:
-        sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in rows["set"]]
-        size, common = np.array([len(s) for s in sets]), overlaps(sets, i, j)
-        return 100 * common >= percent * (size[i] + size[j] - common)
-
-    needed = likely.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    refs = classes.join(needed, "id").select("id", "ref")
-    texts = docs.select(F.xxhash64(F.col(key), F.col(text)).alias("ref"), utf8_bytes(F.col(text)).alias("text"))
-    sets = texts.join(refs, "ref").dropDuplicates(["id"]).select("id", full_set("text").alias("set"))
-    return stored(tested(likely, stored(sets, "shingle-sets"), similar), "links")
+    sides = [one.join(other.select(*bucket, F.col("block").alias("other")).distinct(), bucket).select(
+        *cell(F.col("block"), F.col("other")), "id", "component") for one, other in ((few, mixed), (mixed, few))]
+    members = sides[0].unionAll(sides[1]).distinct().join(classes.select("id", "n_shingles", "bands"), "id")
+
+    def hopeful(rows: pa.Table) -> pa.Table:
+        keep = np.zeros(len(rows), bool)
+        for i, j in partners(rows, rows["component"].to_numpy(), percent):
+            keep[j] = True
+            keep[i] |= len(j) > 0
+        return rows.filter(pa.array(keep))
+
+    def join(rows: pa.Table) -> pa.Table:
+        sets, ids, component, links = renumbered(rows), rows["id"].to_numpy(), rows["component"].to_numpy().copy(), []
+        for i, j in partners(rows, component, percent):
+            j = j[similar(sets, i, j, percent)]
+            merged, first = np.unique(component[j], return_index=True)
+            links += [(ids[i], ids[k]) for k in j[first]]
+            component[np.isin(component, merged)] = component[i]
+        return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
+
+    members = stored(members.groupBy("low", "high").applyInArrow(hopeful, members.schema), "meetings")
+    return stored(members.join(sets_of(members.select("id")), "id").groupBy("low", "high").applyInArrow(
+        join, "a long, b long"), "links")
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -282,21 +313,18 @@ def near_copies(docs: DataFrame, text: str = "text", key: str = "doc_id", words:
     bands = classes.select("id", F.posexplode("bands").alias("band", "value"))
     bucket = ["band", "value"]
 
-    def hopeful(rows: pa.Table, i: np.ndarray, j: np.ndarray) -> np.ndarray:
-        sketch, size = sketch_table(rows)
-        parts = range(0, len(i), 1 << 16)
-        return np.concatenate([promising(sketch, size, i[k:k + (1 << 16)], j[k:k + (1 << 16)], percent) for k in parts])
+    def sets_of(ids: DataFrame) -> DataFrame:
+        return full_sets(ids, classes, docs, text, key, words)
 
     hubs = bands.groupBy(*bucket).agg(F.max("id").alias("hub"), F.min("id").alias("other")).where("hub <> other")
     nearest = (bands.join(hubs, bucket).where("id <> hub").groupBy("id", "hub").agg(F.count("*").alias("shared"))
-               .groupBy("id").agg(F.max_by("hub", F.struct("shared", "hub")).alias("b")).select(F.col("id").alias("a"), "b"))
-    nearest = tested(nearest, classes.select("id", "n_shingles", "bands"), hopeful)
-    links = verified(nearest, classes, docs, text, key, words, percent)
+               .groupBy("id").agg(F.max_by("hub", F.struct("shared", "hub")).alias("a")).select("a", F.col("id").alias("b")))
+    links = hub_links(nearest, classes, sets_of, percent)
 
     found = components(links).select(F.col("node").alias("id"), "component")
     placed = stored(bands.join(hubs.select(*bucket), bucket, "left_semi").join(found, "id", "left")
                     .withColumn("component", F.coalesce("component", "id")), "bands")
-    links = links.unionAll(verified(separate(placed, classes, percent), classes, docs, text, key, words, percent))
+    links = links.unionAll(links_between(placed, classes, sets_of, percent))
 
     names = classes.select("id", "class")
     found = (components(links).join(names.toDF("node", "class"), "node").drop("node")
