@@ -134,3 +134,26 @@ def test_streaming_alerts_revise_windows_changed_by_a_lagging_partition(spark):
     batch = windows.activity_alerts(spark.read.parquet(src))
     want = sorted((r.account, r.window_start, r.total_activity) for r in batch.collect())
     assert got == want == [(7, T0, 6100.0)]
+
+
+def test_streams_keep_records_of_a_partition_hours_behind(spark):
+    # Made up for the test: partition 1 trails partition 0 by three hours, the table is a folder
+    # of part files, the second file comes after a restart and repeats a record of the first.
+    src, hours = _scratch(), 3 * 3_600_000
+    first = [(0, 0, T0 + hours, tx(5, 1)), (1, 0, T0 + 1_000, tx(7, 3000))]
+    second = [(1, 0, T0 + 1_000, tx(7, 3000)), (1, 1, T0 + 2_000, tx(7, 5000)), (1, 2, T0 + 70_000, tx(5, 1))]
+    alerts, balances, archive = _scratch(), _scratch(), _scratch()
+    for rows in (first, second):
+        _files(spark, f"{src}/txn_log.parquet", [rows])
+        streams.activity_alert_job(spark, src, alerts)
+        streams.balance_update_job(spark, src, balances)
+        streams.dedupe_stream_job(spark, src, archive)
+    log_rows = spark.read.parquet(f"{src}/txn_log.parquet")
+    got = sorted((r.account, r.window_start, r.total_activity) for r in streams.read_alerts(spark, alerts).collect())
+    want = sorted((r.account, r.window_start, r.total_activity) for r in windows.activity_alerts(log_rows).collect())
+    assert got == want == [(7, T0, 8000.0)]
+    got = sorted((r.account, r.window_start, r.balance) for r in streams.latest_balances(spark, balances).collect())
+    want = sorted((r.account, r.window_start, r.balance) for r in windows.late_aware_balances(log_rows).collect())
+    assert got == want and len(got) == 3
+    kept = spark.read.parquet(f"{archive}/records").select("partition", "offset").collect()
+    assert sorted(map(tuple, kept)) == [(0, 0), (1, 0), (1, 1), (1, 2)]

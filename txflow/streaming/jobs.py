@@ -9,7 +9,7 @@ stream's checkpoint neither repeats nor loses output.
 
 State between batches is small by construction:
 
-* per log partition, the greatest log time seen (one row per partition);
+* per log partition, the greatest log time and offset seen (one row per partition);
 * per open window, a partial sum - a window leaves the state once every log
   partition has moved past its end, so the state holds only open windows;
 * for the replica, the live rows plus deleted ids with their sequence number.
@@ -23,7 +23,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -45,18 +44,22 @@ def log_stream(spark: SparkSession, source: str, table: str | None = None, kafka
                max_files: int | None = None, options: dict | None = None) -> DataFrame:
     """The log as a stream: Kafka when ``source`` names brokers, else a folder of log files.
 
-    ``table`` keeps only files named ``<table>.parquet`` in the folder.
+    ``table`` reads ``<table>.parquet`` of the folder, be it one file or a folder of part files.
     """
     if kafka_topic is not None:
         return (spark.readStream.format("kafka").option("kafka.bootstrap.servers", source)
                 .option("subscribe", kafka_topic).option("startingOffsets", "earliest")
                 .options(**(options or {})).load().select(*LOG_SCHEMA.fieldNames()))
-    reader = spark.readStream.schema(LOG_SCHEMA)
-    if table:
-        reader = reader.option("pathGlobFilter", f"{table}.parquet")
+    return _file_stream(spark, LOG_SCHEMA, source, table, max_files, options)
+
+
+def _file_stream(spark: SparkSession, schema: T.StructType, source: str, table: str | None, max_files: int | None,
+                 options: dict | None = None) -> DataFrame:
+    reader = spark.readStream.schema(schema).options(**(options or {}))
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.options(**(options or {})).parquet(source)
+    # A stream takes a plain path for a folder; a pattern may also name one file.
+    return reader.parquet(f"{source.rstrip('/')}/{table}.{{parquet}}" if table else source)
 
 
 @dataclass
@@ -72,13 +75,13 @@ class JobFolder:
         return f"{self.root.rstrip('/')}/_checkpoint"
 
     def read_batch(self, spark: SparkSession, name: str, batch: int, schema: str) -> DataFrame:
-        """A part written by ``batch``, or an empty frame when there is none."""
+        """A part written by ``batch``; empty only before the first batch.
+
+        A missing part is an error: going on without it would lose state.
+        """
         if batch < 0:
             return spark.createDataFrame([], schema)
-        try:
-            return spark.read.schema(schema).parquet(self.part(name, batch))
-        except AnalysisException:
-            return spark.createDataFrame([], schema)
+        return spark.read.schema(schema).parquet(self.part(name, batch))
 
 
 def _run(stream: DataFrame, folder: JobFolder, handler, available_now: bool = True):
@@ -90,15 +93,15 @@ def _run(stream: DataFrame, folder: JobFolder, handler, available_now: bool = Tr
     return q
 
 
-HWM = "topic string, partition int, _carry_ms bigint"
+HWM = "topic string, partition int, _carry_ms bigint, last_offset bigint"
 
 
 def _advance_marks(rows: DataFrame, prev: DataFrame) -> DataFrame:
     """New per-partition high-water marks: the old ones merged with this batch's maxima (``ts``)."""
-    now = rows.groupBy("topic", "partition").agg(F.max(F.unix_millis("ts")).alias("_carry_ms"))
-    return prev.unionByName(now).groupBy("topic", "partition").agg(F.max("_carry_ms").alias("_carry_ms"))
-
-
+    now = rows.groupBy("topic", "partition").agg(F.max(F.unix_millis("ts")).alias("_carry_ms"),
+                                                 F.max("offset").alias("last_offset"))
+    return prev.unionByName(now).groupBy("topic", "partition").agg(F.max("_carry_ms").alias("_carry_ms"),
+                                                                   F.max("last_offset").alias("last_offset"))
 
 
 def _carry_forward(folder: "JobFolder", spark: SparkSession, bid: int, parts: dict[str, str]) -> None:
@@ -107,10 +110,16 @@ def _carry_forward(folder: "JobFolder", spark: SparkSession, bid: int, parts: di
         folder.read_batch(spark, name, bid - 1, schema).write.mode("overwrite").parquet(folder.part(name, bid))
 
 
-def _dedupe_stream(stream: DataFrame, delay: str) -> DataFrame:
-    """Drop redeliveries across batches; the event time in the key lets the
-    watermark evict old positions from the state store."""
-    return stream.withWatermark("timestamp", delay).dropDuplicates([*POSITION, "timestamp"])
+def _unread(batch: DataFrame, marks: DataFrame) -> DataFrame:
+    """The batch's positions once each, without those that an earlier batch held.
+
+    A partition delivers its offsets in order, so its greatest offset so far
+    tells redelivered records from new ones, however late their time is.
+    """
+    seen = marks.select("topic", "partition", "last_offset")
+    return (batch.join(F.broadcast(seen), ["topic", "partition"], "left")
+            .where(F.col("last_offset").isNull() | (F.col("offset") > F.col("last_offset"))).drop("last_offset")
+            .dropDuplicates(POSITION))
 
 
 # ---------------------------------------------------------------- activity alerts
@@ -119,7 +128,7 @@ ACTIVITY_STATE = "account int, window_start bigint, window_end bigint, _cents bi
 
 
 def activity_alert_job(spark: SparkSession, source: str, root: str, table: str | None = "txn_log",
-                       size="1 minute", threshold: float = 5000.0, dedupe_delay: str = "1 hour",
+                       size="1 minute", threshold: float = 5000.0,
                        available_now: bool = True, max_files: int | None = None):
     """Stream the log and alert on accounts moving more than ``threshold`` in a window.
 
@@ -136,16 +145,15 @@ def activity_alert_job(spark: SparkSession, source: str, root: str, table: str |
     size_ms = duration_ms(size)
 
     def handle(batch: DataFrame, bid: int):
-        fields = payload_fields(batch, ["account", "amount"], (*POSITION, "timestamp", "key", "value"))
-        # Parsed once and kept while the handler writes its outputs; the micro-batch
-        # plan (with its de-duplicating state) runs only once.
+        marks = folder.read_batch(spark, "marks", bid - 1, HWM)
+        fields = payload_fields(_unread(batch, marks), ["account", "amount"], (*POSITION, "timestamp", "key", "value"))
+        # Parsed once and kept while the handler writes its outputs.
         rows = activity_policy(fields.withColumnRenamed("timestamp", "ts"),
                                (*POSITION, "ts", "key", "value")).persist()
         if rows.isEmpty():
             _carry_forward(folder, spark, bid, {"marks": HWM, "state": ACTIVITY_STATE})
             rows.unpersist()
             return
-        marks = folder.read_batch(spark, "marks", bid - 1, HWM)
         state = folder.read_batch(spark, "state", bid - 1, ACTIVITY_STATE)
         (rows.where(~F.col("_keep"))
          .select("partition", "offset", "ts", F.col("key").cast("string").alias("key"),
@@ -179,8 +187,7 @@ def activity_alert_job(spark: SparkSession, source: str, root: str, table: str |
         for df in (rows, merged, new_marks):
             df.unpersist()
 
-    stream = _dedupe_stream(log_stream(spark, source, table, max_files=max_files), dedupe_delay)
-    return _run(stream, folder, handle, available_now)
+    return _run(log_stream(spark, source, table, max_files=max_files), folder, handle, available_now)
 
 
 ALERT_SCHEMA = ("account int, window_start bigint, window_end bigint, total_activity double, threshold double, "
@@ -201,7 +208,7 @@ BALANCE_STATE = "account int, window_start bigint, window_end bigint, _cents big
 
 
 def balance_update_job(spark: SparkSession, source: str, root: str, table: str | None = "txn_log",
-                       size="10 seconds", dedupe_delay: str = "1 hour", available_now: bool = True,
+                       size="10 seconds", available_now: bool = True,
                        max_files: int | None = None):
     """Stream net amount per account and window as keyed update records.
 
@@ -214,13 +221,13 @@ def balance_update_job(spark: SparkSession, source: str, root: str, table: str |
     size_ms = duration_ms(size)
 
     def handle(batch: DataFrame, bid: int):
-        fields = payload_fields(batch, ["account", "amount"]).withColumnRenamed("timestamp", "ts")
+        marks = folder.read_batch(spark, "marks", bid - 1, HWM)
+        fields = payload_fields(_unread(batch, marks), ["account", "amount"]).withColumnRenamed("timestamp", "ts")
         rows = account_amount_policy(fields, (*POSITION, "ts")).persist()
         if rows.isEmpty():
             _carry_forward(folder, spark, bid, {"marks": HWM, "state": BALANCE_STATE})
             rows.unpersist()
             return
-        marks = folder.read_batch(spark, "marks", bid - 1, HWM)
         state = folder.read_batch(spark, "state", bid - 1, BALANCE_STATE)
         on_time = windows.mark_late(rows, size, "0 seconds", marks).where(F.col("_keep") & ~F.col("late"))
         sums = (on_time.groupBy("account", window_start_ms(F.col("ts"), size_ms).alias("window_start"))
@@ -243,8 +250,7 @@ def balance_update_job(spark: SparkSession, source: str, root: str, table: str |
         for df in (rows, merged):
             df.unpersist()
 
-    stream = _dedupe_stream(log_stream(spark, source, table, max_files=max_files), dedupe_delay)
-    return _run(stream, folder, handle, available_now)
+    return _run(log_stream(spark, source, table, max_files=max_files), folder, handle, available_now)
 
 
 def latest_balances(spark: SparkSession, root: str) -> DataFrame:
@@ -304,17 +310,17 @@ def current_replica(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- redelivery and fan-out
 
 def dedupe_stream_job(spark: SparkSession, source: str, root: str, table: str | None = "txn_log",
-                      delay: str = "1 hour", available_now: bool = True):
-    """Write each log position once, whatever the redelivery; the dedupe state
-    lives in the checkpoint, so a restart does not process a replayed record again."""
+                      available_now: bool = True, max_files: int | None = None):
+    """Write each log position once to ``records``, whatever the redelivery and across restarts."""
     folder = JobFolder(root)
-    stream = _dedupe_stream(log_stream(spark, source, table), delay)
-    w = (stream.writeStream.format("parquet").option("path", folder.part("records"))
-         .option("checkpointLocation", folder.checkpoint))
-    q = (w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")).start()
-    if available_now:
-        q.awaitTermination()
-    return q
+
+    def handle(batch: DataFrame, bid: int):
+        marks = folder.read_batch(spark, "marks", bid - 1, HWM)
+        _unread(batch, marks).write.mode("overwrite").parquet(folder.part("records", bid))
+        written = spark.read.schema(LOG_SCHEMA).parquet(folder.part("records", bid)).withColumnRenamed("timestamp", "ts")
+        _advance_marks(written, marks).write.mode("overwrite").parquet(folder.part("marks", bid))
+
+    return _run(log_stream(spark, source, table, max_files=max_files), folder, handle, available_now)
 
 
 def fan_out(spark: SparkSession, source: str, root: str, table: str | None = "txn_log",
@@ -389,8 +395,11 @@ def active_accounts_stream(act: DataFrame, delay="10 minutes", rsd: float = 0.01
 def parsed_log_stream(spark: SparkSession, source: str, table: str | None = "txn_log", policy=None,
                       max_files: int | None = None) -> DataFrame:
     """The log as a stream of rows kept by a parser policy (account/amount policies of
-    ``txflow.operators.parse``), redeliveries removed."""
-    stream = log_stream(spark, source, table, max_files=max_files)
+    ``txflow.operators.parse``), redeliveries removed.
+
+    The state store keeps every position read, so that a record is never taken
+    for a copy because it is late."""
+    stream = log_stream(spark, source, table, max_files=max_files).dropDuplicates(POSITION)
     fields = payload_fields(stream, ["account", "amount"]).withColumnRenamed("timestamp", "ts")
     rows = (policy or account_amount_policy)(fields, (*POSITION, "ts"))
     return rows.where("_keep").drop("_keep")
@@ -516,12 +525,7 @@ def sustained_lag_job(spark: SparkSession, source: str, root: str, table: str |
          .write.mode("overwrite").parquet(folder.part("recent", bid)))
         samples.unpersist()
 
-    reader = spark.readStream.schema(SAMPLE_SCHEMA)
-    if table:
-        reader = reader.option("pathGlobFilter", f"{table}.parquet")
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    return _run(reader.parquet(source), folder, handle, available_now)
+    return _run(_file_stream(spark, SAMPLE_SCHEMA, source, table, max_files), folder, handle, available_now)
 
 
 def read_lag_alerts(spark: SparkSession, root: str) -> DataFrame:
