@@ -157,3 +157,30 @@ def test_streams_keep_records_of_a_partition_hours_behind(spark):
     assert got == want and len(got) == 3
     kept = spark.read.parquet(f"{archive}/records").select("partition", "offset").collect()
     assert sorted(map(tuple, kept)) == [(0, 0), (1, 0), (1, 1), (1, 2)]
+
+
+def test_second_ledger_load_gets_new_ids(spark, small_dir):
+    from txflow.plans import jobs
+    folder = _scratch()
+    first = {r.id for r in jobs.ledger_load_job(spark, small_dir, ledger_folder=folder).collect()}
+    second = {r.id for r in jobs.ledger_load_job(spark, small_dir, ledger_folder=folder).collect()}
+    assert len(first) == len(second) > 0 and not first & second
+
+
+def test_quarantine_holds_every_unwritable_record(spark, odd_dir):
+    from txflow.operators import contracts
+    outbox = spark.read.parquet(f"{odd_dir}/contract_outbox.parquet")
+    # A made-up record whose timestamp has 20 digits.
+    huge = '{"id": "x", "account": 1, "amount": 1.0, "timestamp": 12345678901234567890, "type": "DEPOSIT"}'
+    invalid = contracts.contract_validate(outbox).where("not valid").count()
+    assert contracts.unwritable_records(outbox).count() == invalid > 0
+    one = outbox.limit(1).withColumn("payload", F.lit(huge)).withColumn("schema_id", F.lit(1))
+    assert contracts.unwritable_records(one).count() == 1
+
+
+def test_payload_times_that_are_no_times_are_null(spark):
+    from txflow.operators import parse
+    times = [1_704_067_200_000_000_000, "12:30:45", -5, "2024-01-01T00:00:00", 1_704_067_200]
+    rows = [(0, i, T0, tx(1, 1, timestamp=t)) for i, t in enumerate(times)]
+    got = parse.normalize_time(log(spark, rows)).orderBy("offset").select(F.unix_millis("payload_ts")).collect()
+    assert [r[0] for r in got] == [None, None, None, T0, T0]

@@ -83,6 +83,13 @@ def _explode_steps(df: DataFrame, first: Column, last: Column, grid: Grid) -> Da
             .where((F.col("_k") >= 0) & (F.col("_k") < grid.steps)))
 
 
+def _within(samples: DataFrame, grid: Grid, before_ms: int) -> DataFrame:
+    """Samples that a step of ``grid`` can see, looking back ``before_ms``; the scan prunes by this."""
+    def at(ms: int) -> Column:
+        return F.timestamp_millis(F.lit(ms))
+    return samples.where((F.col("ts") > at(grid.start_ms - before_ms)) & (F.col("ts") <= at(grid.end_ms)))
+
+
 def gauge_at(samples: DataFrame, metric, grid: Grid, lookback="5 minutes") -> DataFrame:
     """Each series' latest sample in (T - lookback, T] at every step T; NaN means none.
 
@@ -90,7 +97,7 @@ def gauge_at(samples: DataFrame, metric, grid: Grid, lookback="5 minutes") -> Da
     series or the end of the lookback, whichever comes first.
     """
     lb = duration_ms(lookback)
-    s = series(samples, metric).withColumn("_ms", F.unix_millis("ts"))
+    s = series(_within(samples, grid, lb), metric).withColumn("_ms", F.unix_millis("ts"))
     nxt = F.lead("_ms").over(Window.partitionBy("series_id").orderBy("_ms"))
     s = s.withColumn("_until", F.least(F.coalesce(nxt, F.lit(1 << 62)), F.col("_ms") + F.lit(lb)))
     ex = _explode_steps(s, _step_index_from(F.col("_ms"), grid), _step_index_before(F.col("_until"), grid), grid)
@@ -108,7 +115,7 @@ def counter_rate(samples: DataFrame, metric, grid: Grid, range_="1 minute") -> D
     The extrapolation rule then scales the increase to the whole range.
     """
     r = duration_ms(range_)
-    s = series(samples, metric).where(~F.isnan("value")).withColumn("_ms", F.unix_millis("ts"))
+    s = series(_within(samples, grid, r), metric).where(~F.isnan("value")).withColumn("_ms", F.unix_millis("ts"))
     prev = F.lag("value").over(Window.partitionBy("series_id").orderBy("_ms"))
     s = s.withColumn("_inc", F.when(prev.isNull(), F.lit(0.0)).when(F.col("value") >= prev, F.col("value") - prev)
                      .otherwise(F.col("value")))

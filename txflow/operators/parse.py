@@ -134,19 +134,23 @@ def parse_account_amount(log: DataFrame) -> DataFrame:
                       "account", "amount")
 
 
+END_OF_TIME_MS = 253_402_300_800_000  # the start of the year 10000
+
+
 def payload_time() -> Column:
     """The payload's ``timestamp`` field as an instant, over ``payload_fields(..., ['timestamp'])``.
 
     ISO text without zone is UTC; ISO text may end in 'Z'; digits alone (as a
     JSON string or integer) are epoch seconds below 100,000,000,000 and epoch
-    milliseconds from there on.
+    milliseconds from there on.  Anything else, and times after the year 9999, are null.
     """
     t = X.t("timestamp")
     s = X.get("timestamp", "string")
-    digits = F.when(t == "BIGINT", s).when((t == "STRING") & s.rlike(r"^[0-9]+$"), s)
+    digits = F.when(t.isin("BIGINT", "STRING") & s.rlike(r"^[0-9]+$"), s)
     n = digits.try_cast("long")
+    n = F.when(n < F.lit(END_OF_TIME_MS), n)
     from_digits = F.when(n < F.lit(100_000_000_000), F.timestamp_seconds(n)).otherwise(F.timestamp_millis(n))
-    iso = F.when((t == "STRING") & ~s.rlike(r"^[0-9]+$"), iso_text_to_instant(s))
+    iso = F.when((t == "STRING") & s.rlike(r"^\s*[0-9]{4}-[0-9]{2}-[0-9]{2}"), iso_text_to_instant(s))
     return F.when(X.obj(), F.coalesce(F.when(n.isNotNull(), from_digits), iso))
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from txflow.functions.render import contract_line
 from txflow.functions.timefmt import ntz_from_micros
 from txflow.operators import cdc, contracts, metrics, ordered, parse, stats
-from txflow.plans.monitoring import dashboard_grid
+from txflow.plans.monitoring import DASHBOARD
 from txflow.session import job_folder
 from txflow.sources import log as logsrc
 from txflow.sources import sinks
@@ -71,7 +71,8 @@ def consumer_stats_job(spark: SparkSession, folder: str, group: str = "stats-rep
 def transaction_publish_job(spark: SparkSession, folder: str, topic_folder: str | None = None) -> DataFrame:
     """Publish ledger rows as account-keyed JSON records and report where each landed."""
     ledger = read_table(spark, folder, "ledger")
-    ts_text = F.date_format(F.col("ts"), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
+    # Cast to text directly: a formatter would go through the session's zone.
+    ts_text = F.replace(F.col("ts").cast("string"), F.lit(" "), F.lit("T"))
     recs = sinks.keyed_json(ledger, sinks.falsy_key(F.col("account")),
                             ["id", "account", "amount", ts_text.alias("ts")], "transactions")
     run = sinks.write_topic(recs, topic_folder or job_folder(spark, "published-transactions"))
@@ -126,7 +127,10 @@ def replica_sync_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def ledger_load_job(spark: SparkSession, folder: str, now=None, ledger_folder: str | None = None) -> DataFrame:
     """Bulk-insert staged rows: new serial ids after the ledger's greatest id, default times,
-    incomplete rows to quarantine."""
+    incomplete rows to quarantine.
+
+    Ids go on after those of earlier loads into the same ``ledger_folder``; the
+    result holds the rows of this load only."""
     ledger = read_table(spark, folder, "ledger")
     staging = read_table(spark, folder, "ledger_staging")
     root = ledger_folder or job_folder(spark, "ledger-load")
@@ -137,21 +141,23 @@ def ledger_load_job(spark: SparkSession, folder: str, now=None, ledger_folder: s
         f"{root}/quarantine")
     accepted = staging.where(ok).select("batch_id", "account", "amount", "ts", "memo")
     numbered = ordered.global_number(accepted, ["batch_id", "account", "amount", "ts", "memo"], name="_n")
-    top = ledger.agg(F.coalesce(F.max("id"), F.lit(0))).scalar()
-    rows = numbered.select((top + F.col("_n")).alias("id"), "account", "amount",
+    taken = ledger.agg(F.max("id")).first()[0] or 0
+    try:
+        taken = max(taken, spark.read.parquet(f"{root}/appended").agg(F.max("id")).first()[0] or 0)
+    except AnalysisException:  # the first load into this folder
+        pass
+    rows = numbered.select((F.lit(taken) + F.col("_n")).alias("id"), "account", "amount",
                            F.coalesce(F.col("ts"), now_col).alias("ts"), "batch_id")
     rows.write.mode("append").parquet(f"{root}/appended")
-    return spark.read.parquet(f"{root}/appended")
+    return spark.read.parquet(f"{root}/appended").where(F.col("id") > taken)
 
 
 # ---------------------------------------------------------------- contracts
 
 def _publish(spark: SparkSession, folder: str, root: str) -> None:
     outbox = read_table(spark, folder, "contract_outbox")
-    judged = contracts.contract_validate(outbox)
-    (judged.where(~F.col("valid")).join(outbox, ["outbox_id", "schema_id"])
-     .write.mode("append").parquet(f"{root}/quarantine"))
-    recs = contracts.valid_records(outbox)
+    contracts.unwritable_records(outbox).write.mode("append").parquet(f"{root}/quarantine")
+    recs = contracts.valid_records(outbox).where(F.col("timestamp").isNotNull())
     for version, contract in contracts.CONTRACTS.items():
         rows = recs.where(F.col("schema_version") == version).select("outbox_id", *contract.fields)
         sinks.write_avro(rows, f"{root}/v{version}", contract.avro_schema(), key="account", tiebreak="outbox_id")
@@ -193,7 +199,7 @@ def monitoring_alert_job(spark: SparkSession, folder: str) -> DataFrame:
     """Evaluate both alert rules at every step and write the events to an alert sink."""
     samples = read_table(spark, folder, "metric_samples")
     out = job_folder(spark, "monitoring-alerts")
-    metrics.alert_events(samples, dashboard_grid(samples)).write.mode("append").parquet(out)
+    metrics.alert_events(samples, DASHBOARD).write.mode("append").parquet(out)
     return spark.read.parquet(out)
 
 
@@ -201,5 +207,5 @@ def dashboard_refresh_job(spark: SparkSession, folder: str) -> DataFrame:
     """Every dashboard panel at every step, written as one refresh and read back."""
     samples = read_table(spark, folder, "metric_samples")
     out = job_folder(spark, "dashboard")
-    metrics.dashboard_panels(samples, dashboard_grid(samples)).write.mode("append").parquet(out)
+    metrics.dashboard_panels(samples, DASHBOARD).write.mode("append").parquet(out)
     return spark.read.parquet(out)
