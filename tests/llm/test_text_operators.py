@@ -65,6 +65,23 @@ def test_near_copies_match_all_pairs(docs, none, rows):
     assert kept.count() == len(set(group.values()))
 
 
+def test_near_copies_are_found_when_one_side_fills_all_buckets(spark):
+    r, shingler, pairs = random.Random(7), near_copies.Shingler(3), []
+
+    def buckets(text: str) -> int:
+        return len(set((shingler.shingles(text.encode()) >> 56).tolist()))
+
+    while len(pairs) < 12:  # invented texts
+        words = sentence(r, r.randint(320, 600)).split()
+        whole, part = " ".join(words), " ".join(words[len(words) // 10:])
+        if buckets(part) < buckets(whole) == near_copies.REGISTERS:
+            pairs.append((whole, part))
+    df = spark.createDataFrame([(2 * i + j, t) for i, p in enumerate(pairs) for j, t in enumerate(p)],
+                               "doc_id long, text string")
+    got = near_copies.near_copies(df, words=3, percent=85).collect()
+    assert {r["doc_id"]: r["component_id"] for r in got} == {k: k - k % 2 for k in range(2 * len(pairs))}
+
+
 def test_repeated_lines_match_a_scan_in_key_order(docs, none, rows):
     seen, expected = set(), {}
     for key, text in sorted({r[:2] for r in rows}, key=lambda r: (r[0] is not None, r[0] or 0)):

@@ -37,7 +37,7 @@ BLOCK_IDS = 1 << 10
 SEPARATOR = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 RANDOM = np.random.default_rng(20)
 BYTE_VALUE = RANDOM.integers(1, 1 << 63, 256, dtype=np.uint64)
-PROBES = np.array([RANDOM.permutation(REGISTERS) for _ in range(REGISTERS)])
+PROBES = np.array([[i, *RANDOM.permutation(np.delete(np.arange(REGISTERS), i))] for i in range(REGISTERS)])
 BASE = 0x9E3779B97F4A7C15
 
 
@@ -82,7 +82,10 @@ class Shingler:
 
 
 def registers(shingles: np.ndarray) -> np.ndarray:
-    """The sketch of a set that is not empty; an empty bucket borrows from the first filled one it probes."""
+    """The sketch of a set that is not empty; an empty bucket borrows from the first filled one it probes.
+
+    A filled bucket probes itself first, so it keeps its value whatever the others hold.
+    """
     first = np.searchsorted(shingles, np.arange(REGISTERS, dtype=np.uint64) << np.uint64(56))
     lowest = shingles[np.minimum(first, len(shingles) - 1)]
     filled = (first < len(shingles)) & (lowest >> np.uint64(56) == np.arange(REGISTERS, dtype=np.uint64))
