@@ -82,6 +82,15 @@ def test_near_copies_are_found_when_one_side_fills_all_buckets(spark):
     assert {r["doc_id"]: r["component_id"] for r in got} == {k: k - k % 2 for k in range(2 * len(pairs))}
 
 
+def test_different_texts_with_null_or_reused_keys_stay(spark):
+    r = random.Random(8)
+    a, b, c, d, e = (sentence(r, 60) for _ in range(5))  # invented texts
+    rows = [(None, a), (None, b), (None, b + " more"), (7, c), (7, d), (9, d + " more"), (None, e), (8, e)]
+    kept = near_copies.drop_near_copies(spark.createDataFrame(rows, "doc_id long, text string"), words=3).collect()
+    assert len(kept) == 5
+    assert {(None, a), (7, c), (7, d), (8, e)} < {tuple(r) for r in kept}
+
+
 def test_repeated_lines_match_a_scan_in_key_order(docs, none, rows):
     seen, expected = set(), {}
     for key, text in sorted({r[:2] for r in rows}, key=lambda r: (r[0] is not None, r[0] or 0)):

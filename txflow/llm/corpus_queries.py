@@ -60,7 +60,7 @@ def judge_quality(spark: SparkSession, folder: str) -> DataFrame:
 def group_near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near copies each document belongs to, by 3-word shingles and 85 % overlap."""
     docs = table(spark, folder, "documents")
-    return near_copies.near_copies(docs, words=3, percent=85).drop("ref")
+    return near_copies.near_copies(docs, words=3, percent=85).drop("ref", "component")
 
 
 def repair_chats(spark: SparkSession, folder: str) -> DataFrame:

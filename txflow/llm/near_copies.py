@@ -301,12 +301,16 @@ def components(links: DataFrame) -> DataFrame:
 
 def near_copies(docs: DataFrame, text: str = "text", key: str = "doc_id", words: int = 5,
                 percent: int = 80) -> DataFrame:
-    """``key, ref, n_shingles, component_id, kept`` for every row.
+    """``key, ref, n_shingles, component, component_id, kept`` for every row.
 
     Documents are linked when their shingle sets overlap by ``percent`` or
     more; ``component_id`` is the smallest key reachable over links, and
     ``kept`` marks the document that has it.  A document without words is
     linked with nothing.  ``ref`` is a hash of key and text.
+
+    Keys can be null or used twice, so groups with different texts can have the
+    same ``component_id``; ``component`` tells them apart.  It is null for a
+    document without words.
     """
     rows = stored(sketches(docs, text, key, words), "sketches")
     classes = stored(rows.where("class is not null").groupBy("class").agg(
@@ -336,7 +340,7 @@ def near_copies(docs: DataFrame, text: str = "text", key: str = "doc_id", words:
         "component", F.coalesce("component", "class"))
     smallest = named.where("component is not null").groupBy("component").agg(F.min("doc_key").alias("lowest"))
     return (named.join(smallest, "component", "left").withColumn("component_id", F.coalesce("lowest", "doc_key"))
-            .select(F.col("doc_key").alias(key), "ref", "n_shingles", "component_id",
+            .select(F.col("doc_key").alias(key), "ref", "n_shingles", "component", "component_id",
                     F.col("doc_key").eqNullSafe(F.col("component_id")).alias("kept")))
 
 
@@ -346,9 +350,8 @@ def drop_near_copies(docs: DataFrame, text: str = "text", key: str = "doc_id", w
 
     Of several rows with the kept key and equal text one stays.
     """
-    kept = near_copies(docs, text, key, words, percent).where("kept").select(F.col("ref").alias("_ref"),
-                                                                             "component_id", "n_shingles")
-    one = kept.where("n_shingles = 0").select("_ref").unionAll(
-        kept.where("n_shingles > 0").groupBy("component_id").agg(F.min("_ref").alias("_ref")).select("_ref")).distinct()
+    kept = near_copies(docs, text, key, words, percent).where("kept").select(F.col("ref").alias("_ref"), "component")
+    one = kept.where("component is null").select("_ref").unionAll(
+        kept.where("component is not null").groupBy("component").agg(F.min("_ref").alias("_ref")).select("_ref")).distinct()
     return (docs.withColumn("_ref", F.xxhash64(F.col(key), F.col(text))).join(one, "_ref", "left_semi")
             .dropDuplicates(["_ref"]).drop("_ref"))
