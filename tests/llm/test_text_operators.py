@@ -98,8 +98,8 @@ def test_repeated_lines_match_a_scan_in_key_order(docs, none, rows):
         at = [i for i, x in enumerate(lines) if x.strip(" ")]
         norm, gone = [lines[i].strip(" ").lower() for i in at], set()
         for i in range(len(norm)):
-            runs = [tuple(norm[i:i + 3])] if i + 3 <= len(norm) else []
-            for run in [*runs, *([(norm[i],)] if len(norm[i].split()) >= 20 else [])]:
+            runs = [tuple(norm[i:i + n]) for n in (1, 2, 3) if i + n <= len(norm)]
+            for run in [x for x in runs if len(x) == 3 or len(" ".join(x).split()) >= 20]:
                 if run in seen:
                     gone |= set(at[i:i + len(run)])
                 seen.add(run)
@@ -110,6 +110,14 @@ def test_repeated_lines_match_a_scan_in_key_order(docs, none, rows):
     assert line_repeats.drop_repeated_lines(none).count() == 0
 
 
+def test_repeated_lines_are_judged_by_the_words_of_the_whole_run(spark):
+    r = random.Random(6)
+    a, b, long, short, c = (sentence(r, n) for n in (12, 12, 25, 3, 9))  # invented lines
+    texts = ["\n".join([a, b, "x", long, short, "y", c, short]), f"new\n{a}\n{b}", f"{long}\n{short}\nnew", f"{c}\n{short}"]
+    got = line_repeats.drop_repeated_lines(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string"))
+    assert [r["text"] for r in got.orderBy("doc_id").collect()] == [texts[0], "new", "new", texts[3]]
+
+
 def test_byte_repeats_match_every_string(docs, none, rows):
     data = [(k, (t or "").encode()) for k, t, *_ in rows]
     count = Counter(b[i:i + 200] for _, b in data for i in range(len(b) - 199))

@@ -1,9 +1,10 @@
 """Removing runs of lines that repeat an earlier run.
 
-A run repeats when ``RUN_LINES`` consecutive lines, or one line of at least
-``LONG_LINE_WORDS`` words, occur earlier in the corpus: in a document with a
-smaller key, or higher up in the same document.  Overlapping windows join to
-the longest repeated run, so a match extends both ways as far as it holds.
+A run repeats when its consecutive lines occur earlier in the corpus: in a
+document with a smaller key, or higher up in the same document.  It is removed
+when it has ``RUN_LINES`` lines or more, or ``RUN_WORDS`` words or more in all.
+Windows of ``RUN_LINES`` lines, and shorter ones with enough words, join to the
+longest repeated run, so a match extends both ways as far as it holds.
 
 Winnowing finds the candidates.  Every window is known by the smallest line
 hash in it, which equal windows share, so only windows whose smallest hash was
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from txflow.llm.common import stored
 
 RUN_LINES = 3
-LONG_LINE_WORDS = 20
+RUN_WORDS = 20
 
 
 def line_hashes(text: Column) -> Column:
@@ -32,31 +33,35 @@ def line_hashes(text: Column) -> Column:
                                           F.size(F.split(x["t"], " +")).alias("words")))
 
 
-def line_windows(run_lines: int, long_line_words: int) -> Column:
+def line_windows(run_lines: int, run_words: int) -> Column:
     """Windows over column ``lines``: first place, number of lines, smallest hash, its place, hash of all."""
     lines, n = F.col("lines"), F.size("lines")
 
-    def window(i: Column) -> Column:
-        hashes = [lines[i + j]["hash"] for j in range(run_lines)]
-        lowest = F.least(*[F.struct(h.alias("hash"), (i + j).alias("at")) for j, h in enumerate(hashes)])
-        return F.struct(i.alias("at"), F.lit(run_lines).alias("span"), lowest["hash"].alias("lowest"),
-                        lowest["at"].alias("lowest_at"), F.xxhash64(*hashes).alias("window"))
+    def windows(span: int) -> Column:
+        def fits(i: Column) -> Column:
+            inside = i + span <= n
+            return inside if span == run_lines else inside & (
+                sum(F.get(lines, i + j)["words"] for j in range(span)) >= run_words)
 
-    runs = F.when(n >= run_lines, F.transform(F.sequence(F.lit(0), n - run_lines), window))
-    places = F.transform(lines, lambda x, i: F.struct(i.alias("at"), x.alias("x")))
-    singles = F.transform(F.filter(places, lambda p: p["x"]["words"] >= long_line_words), lambda p: F.struct(
-        p["at"].alias("at"), F.lit(1).alias("span"), p["x"]["hash"].alias("lowest"), p["at"].alias("lowest_at"),
-        p["x"]["hash"].alias("window")))
-    return F.concat(F.coalesce(runs, F.slice(singles, 1, 0)), singles)
+        def window(i: Column) -> Column:
+            hashes = [F.get(lines, i + j)["hash"] for j in range(span)]
+            places = [F.struct(h.alias("hash"), (i + j).alias("at")) for j, h in enumerate(hashes)]
+            lowest = F.least(*places) if span > 1 else places[0]
+            return F.struct(i.alias("at"), F.lit(span).alias("span"), lowest["hash"].alias("lowest"),
+                            lowest["at"].alias("lowest_at"), F.xxhash64(*hashes).alias("window"))
+
+        return F.transform(F.filter(F.sequence(F.lit(0), n - 1), fits), window)
+
+    return F.concat(*[windows(span) for span in range(1, run_lines + 1)])
 
 
 def repeated_lines(docs: DataFrame, text: str = "text", key: str = "doc_id", run_lines: int = RUN_LINES,
-                   long_line_words: int = LONG_LINE_WORDS) -> DataFrame:
+                   run_words: int = RUN_WORDS) -> DataFrame:
     """``doc_key, text_hash, removed``: the numbers of the lines to remove, for documents that have any."""
     hashed = stored(docs.select(F.col(key).alias("doc_key"), F.xxhash64(F.col(text)).alias("text_hash"),
                                 line_hashes(F.col(text)).alias("lines")).where(F.size("lines") > 0), "line-hashes")
     doc = ["doc_key", "text_hash"]
-    windows = hashed.select(*doc, F.explode(line_windows(run_lines, long_line_words)).alias("w")).select(*doc, "w.*")
+    windows = hashed.select(*doc, F.explode(line_windows(run_lines, run_words)).alias("w")).select(*doc, "w.*")
 
     place = F.struct(*doc, "lowest_at")
     selected = (windows.groupBy("lowest").agg(F.min(place).alias("low"), F.max(place).alias("high"))
@@ -75,13 +80,13 @@ def repeated_lines(docs: DataFrame, text: str = "text", key: str = "doc_id", run
 
 
 def drop_repeated_lines(docs: DataFrame, text: str = "text", key: str = "doc_id", run_lines: int = RUN_LINES,
-                        long_line_words: int = LONG_LINE_WORDS, count: str | None = None) -> DataFrame:
+                        run_words: int = RUN_WORDS, count: str | None = None) -> DataFrame:
     """``docs`` with repeated runs of lines cut out of ``text``; no row is dropped.
 
     ``count`` names a column for the number of removed lines.  A null text stays
     null; a text made of repeated lines alone becomes empty.
     """
-    found = repeated_lines(docs, text, key, run_lines, long_line_words).select(
+    found = repeated_lines(docs, text, key, run_lines, run_words).select(
         F.col("doc_key").alias("_doc_key"), F.col("text_hash").alias("_text_hash"), F.col("removed").alias("_removed"))
     joined = docs.join(found, docs[key].eqNullSafe(F.col("_doc_key")) & (F.xxhash64(docs[text]) == F.col("_text_hash")),
                        "left")
