@@ -225,3 +225,10 @@ def test_languages_of_held_out_documents(spark, none):
     right, total = got.where("lang is not null").agg(F.count_if(F.col("lang") == F.col("lang_pred")), F.count("*")).first()
     assert right >= 0.95 * total
     assert language.identify(none, language.learn_dictionaries(none)).count() == 0
+
+
+def test_long_texts_alone_teach_a_language(spark):
+    r = random.Random(4)
+    rows = [(1, sentence(r, 50), "aa"), (2, sentence(r, 5000), "bb")]  # invented texts and languages
+    known = language.learn_dictionaries(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert {k: len(v) for k, v in known.items()} == {"aa": len(rows[0][1]), "bb": 16_000}

@@ -27,8 +27,8 @@ LEVEL = 7
 
 @dataclass(frozen=True)
 class Sample:
-    """Bounds of the labelled sample: documents per language, their greatest
-    length in characters, and the bytes of text kept in a dictionary."""
+    """Bounds of the labelled sample: documents per language, the
+    characters taken of each, and the bytes of text kept in a dictionary."""
 
     documents: int = 96
     max_chars: int = 16_000
@@ -41,16 +41,17 @@ def learn_dictionaries(labelled: DataFrame, text: str = "text", lang: str = "lan
 
     Rows without text or language teach nothing.  The sample is drawn by a
     hash of ``key`` and text, so it does not depend on file order; a language
-    with few documents gives all of them.
+    with few documents gives all of them.  Of a long text only the start is used.
     """
     usable = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang"), F.col(key).alias("key")).where(
-        F.col("text").isNotNull() & F.col("lang").isNotNull() & F.length("text").between(1, sample.max_chars))
+        F.col("text").isNotNull() & F.col("lang").isNotNull() & (F.col("text") != ""))
     sizes = {r["lang"]: r["n"] for r in usable.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).collect()}
     if not sizes:
         return {}
     place = F.pmod(F.xxhash64("key", "text"), F.lit(1 << 30)) / (1 << 30)
     share = F.create_map(*[F.lit(x) for k, n in sizes.items() for x in (k, min(1.0, sample.documents / n))])
-    drawn = usable.where(place < share[F.col("lang")]).select("lang", "text", place.alias("place"))
+    drawn = usable.where(place < share[F.col("lang")]).select(
+        "lang", F.substring("text", 1, sample.max_chars).alias("text"), place.alias("place"))
     texts: dict[str, list[tuple[float, str]]] = {k: [] for k in sizes}
     for r in drawn.collect():
         texts[r["lang"]].append((r["place"], r["text"]))
