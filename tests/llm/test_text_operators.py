@@ -178,6 +178,14 @@ def test_chat_repair(spark):
                    None: form(("user", "< |im_end|>"), ("assistant", ""))}
 
 
+def test_a_message_said_twice_stays_twice(spark):
+    turns = [(1, None, "user", "yes"), (1, None, "user", "yes"), (1, None, "assistant", "ok")]  # invented turns
+    df = spark.createDataFrame(turns, "conv_id long, turn int, role string, text string")
+    for drop, said in ((False, 2), (True, 1)):
+        got = chat.repair(df, drop_repeats=drop).collect()
+        assert len(got) == said + 1 and "".join(r["rendered"] for r in got).count("yes") == said
+
+
 def test_chat_blocks_cost_as_much_as_one_pass():
     roles = random.Random(2).choices(range(4), k=60)
     whole = chat.block_costs(roles)

@@ -113,20 +113,24 @@ def rendered(turn: tuple[int, str, int, int]) -> dict[str, str]:
 
 
 def repair(turns: DataFrame, conversation: str = "conv_id", turn: str = "turn", role: str = "role",
-           text: str = "text") -> DataFrame:
+           text: str = "text", drop_repeats: bool = False) -> DataFrame:
     """One row per turn: ``conversation, turn, role, new_role, action, position, rendered``.
 
     Joined in order of ``position``, the ``rendered`` strings of a conversation
     are its repaired form.  Turns with the same number follow each other by
-    role and text; exact repeats of a row count once.  A null text is empty, an
-    unknown or null role is relabelled, rows with a null conversation form one.
+    role and text.  A row equal to another is a turn of its own, unless
+    ``drop_repeats`` is set for a source that may deliver a row twice.  A null
+    text is empty, an unknown or null role is relabelled, rows with a null
+    conversation form one.
     Template marks inside a text are broken up so that they cannot open a turn.
     """
     names = (conversation, turn, role, text)
     ref = F.xxhash64(*[c for n in names for c in (F.col(n).isNull(), F.col(n))])
     rows = turns.select(*[F.col(n).alias(a) for n, a in zip(names, ("conv", "turn", "role", "text"))], ref.alias("ref"))
     code = F.coalesce(F.array_position(F.array(*map(F.lit, ROLES)), F.lower(F.trim("role"))), F.lit(0)).cast("int")
-    narrow = rows.select("conv", "turn", "role", "ref", code.alias("code")).dropDuplicates(["ref"])
+    narrow = rows.select("conv", "turn", "role", "ref", code.alias("code"))
+    if drop_repeats:
+        narrow = narrow.dropDuplicates(["ref"])
     numbered = global_number(narrow, ["conv", "turn", "role", "ref"]).select("conv", "ref", "code", "n")
     blocks = numbered.groupBy("conv", F.floor(F.col("n") / BLOCK_TURNS).alias("block")).agg(
         F.array_sort(F.collect_list(F.struct("n", "code", "ref"))).alias("turns")).withColumn(
@@ -161,6 +165,7 @@ def repair(turns: DataFrame, conversation: str = "conv_id", turn: str = "turn",
                .select("t.turns.ref", F.col("t.turns.n").alias("position"), "t.repairs.*",
                        F.when(F.col("end") & (F.col("t.turns.n") == F.col("last")), closing).otherwise("").alias("tail")))
     body = F.replace(F.coalesce("text", F.lit("")), F.lit("<|"), F.lit("< |"))
+    # Equal rows share one text, which meets each of their positions.
     return rows.dropDuplicates(["ref"]).join(decided, "ref").select(
         F.col("conv").alias(conversation), F.col("turn").alias(turn), F.col("role").alias(role), "new_role", "action",
         "position", F.concat("prefix", body, "tail").alias("rendered"))
