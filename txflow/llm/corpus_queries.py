@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txflow.llm import (byte_repeats, chat, decontamination, hidden_markov, language, line_repeats, near_copies, packing,
-                        quality, sharding)
+from txflow.llm import (byte_repeats, chat, decontamination, hidden_markov, language, line_repeats, near_copies, neighbours,
+                        packing, quality, sharding)
 from txflow.llm.common import held_out
 from txflow.sources.tables import table_path
 
@@ -83,3 +83,10 @@ def cut_repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
 def score_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Log probability of every document; a fifth of them is held out from learning."""
     return hidden_markov.score(table(spark, folder, "documents"), held_out(F.col("doc_id"), 5, 1))
+
+
+def search_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The 10 nearest vectors found for every hundredth vector."""
+    rows = table(spark, folder, "embeddings").select("vec_id", F.col("embedding").alias("vector"))
+    indexed, index = neighbours.build(rows)
+    return neighbours.search(indexed, index, indexed.where(F.col("vec_id") % 100 == 0))
