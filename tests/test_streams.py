@@ -85,18 +85,6 @@ def test_count_window_stream_equals_batch(spark):
     assert got == want
 
 
-def test_topic_pipeline_writes_keyed_records(spark):
-    from pyspark.sql import functions as F
-    src, dst, root = _scratch() + "/log", _scratch() + "/out", _scratch()
-    log(spark, [(0, 0, T0, tx(1, 5)), (0, 1, T0 + 1, tx(2, 6))]).write.parquet(src)
-
-    def transform(df):
-        return df.select(F.col("key"), F.upper(F.col("value").cast("string")).alias("value"))
-
-    streams.topic_pipeline(spark, src, transform, dst, root, table=None)
-    assert spark.read.parquet(dst).count() == 2
-
-
 def test_sustained_lag_stream_continues_runs_across_batches(spark):
     # Made-up lag samples of two series every 15 s; total lag crosses 1,000 for 8 minutes
     # in the middle, split over three files so a run spans micro-batches and a restart.

@@ -69,6 +69,15 @@ def global_number(df: DataFrame, order, name: str = "n", partitions: int | None
             .drop("_pid", "_rid", "_first", "_base"))
 
 
+def number_within(df: DataFrame, keys: list[str], order, name: str = "n") -> DataFrame:
+    """Add ``name``: 0, 1, 2, ... without gaps within each ``keys`` group, in ``order``, which must be total.
+
+    Rows are numbered over balanced ranges, so a hot group is spread over many tasks."""
+    numbered = global_number(df, [*keys, *order], name="_g")
+    firsts = numbered.groupBy(*keys).agg(F.min("_g").alias("_first"))
+    return numbered.join(firsts, keys).withColumn(name, F.col("_g") - F.col("_first")).drop("_g", "_first")
+
+
 def prefix_sums(df: DataFrame, index: str, values: dict[str, Column], chunk: int = DEFAULT_CHUNK,
                 inclusive: bool = True) -> DataFrame:
     """Add running totals of ``values`` (name -> numeric column) over a dense 1-based ``index``."""

@@ -70,6 +70,11 @@ def _parsed_transactions(log: DataFrame, keep) -> DataFrame:
     return transaction_policy(rows, ["ts" if c == "timestamp" else c for c in keep])
 
 
+def with_transactions(log: DataFrame) -> DataFrame:
+    """Log rows with the columns of ``parse_transactions`` beside their key and value; copies are not removed."""
+    return _parsed_transactions(log, (*POSITION, "timestamp", "key", "value"))
+
+
 def parse_transactions(log: DataFrame) -> DataFrame:
     """One row per record: typed transaction or a rejection with its reason."""
     return records(_parsed_transactions(log, (*POSITION, "timestamp"))).drop("topic")

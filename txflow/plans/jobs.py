@@ -21,6 +21,7 @@ from txflow.sources import log as logsrc
 from txflow.sources import sinks
 from txflow.sources.tables import read_table
 from txflow.streaming import jobs as streams
+from txflow.streaming import topics
 
 
 # ---------------------------------------------------------------- transaction topic
@@ -82,6 +83,26 @@ def transaction_publish_job(spark: SparkSession, folder: str, topic_folder: str
                        v["amount"].alias("amount"), v["ts"].cast("timestamp_ntz").alias("ts"), "partition", "offset")
 
 
+def topic_migration_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Republish the transactions that fit the contract as a topic of their own; return its records."""
+    root = job_folder(spark, "contract-topic")
+    topics.topic_pipeline(spark, folder, lambda log: contracts.contract_log(parse.with_transactions(log)), root,
+                          "contract-transactions")
+    value = F.from_json(F.col("value").cast("string"), "account int, amount double, type string")
+    return topics.read_published(spark, root).select(
+        "source_partition", "source_offset", "partition", "offset", "timestamp", F.col("key").cast("string").alias("key"),
+        value["account"].alias("account"), value["amount"].alias("amount"), value["type"].alias("type"))
+
+
+def topic_archive_job(spark: SparkSession, folder: str, archive_folder: str | None = None) -> DataFrame:
+    """Land the log in an archive by date and hour; return the archive's manifest.
+
+    A later run with the same ``archive_folder`` adds only records that it does not hold yet."""
+    root = archive_folder or job_folder(spark, "topic-archive")
+    topics.archive_job(spark, folder, root)
+    return topics.read_manifest(spark, root)
+
+
 def dedupe_redelivery(spark: SparkSession, folder: str) -> DataFrame:
     """Each log position once with the number of copies delivered."""
     log = read_table(spark, folder, "txn_log")

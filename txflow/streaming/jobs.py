@@ -21,8 +21,6 @@ than earlier batches, which a Kafka source does by construction.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -33,98 +31,12 @@ from txflow.operators import cdc, metrics, windows
 from txflow.operators.ordered import prefix_sums
 from txflow.operators.parse import account_amount_policy, activity_policy, payload_fields
 from txflow.sources.log import POSITION
-
-LOG_SCHEMA = T.StructType([
-    T.StructField("key", T.BinaryType()), T.StructField("value", T.BinaryType()),
-    T.StructField("topic", T.StringType()), T.StructField("partition", T.IntegerType()),
-    T.StructField("offset", T.LongType()), T.StructField("timestamp", T.TimestampType())])
-
-
-def log_stream(spark: SparkSession, source: str, table: str | None = None, kafka_topic: str | None = None,
-               max_files: int | None = None, options: dict | None = None) -> DataFrame:
-    """The log as a stream: Kafka when ``source`` names brokers, else a folder of log files.
-
-    ``table`` reads ``<table>.parquet`` of the folder, be it one file or a folder of part files.
-    """
-    if kafka_topic is not None:
-        return (spark.readStream.format("kafka").option("kafka.bootstrap.servers", source)
-                .option("subscribe", kafka_topic).option("startingOffsets", "earliest")
-                .options(**(options or {})).load().select(*LOG_SCHEMA.fieldNames()))
-    return _file_stream(spark, LOG_SCHEMA, source, table, max_files, options)
-
-
-def _file_stream(spark: SparkSession, schema: T.StructType, source: str, table: str | None, max_files: int | None,
-                 options: dict | None = None) -> DataFrame:
-    reader = spark.readStream.schema(schema).options(**(options or {}))
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    # A stream takes a plain path for a folder; a pattern may also name one file.
-    return reader.parquet(f"{source.rstrip('/')}/{table}.{{parquet}}" if table else source)
-
-
-@dataclass
-class JobFolder:
-    root: str
-
-    def part(self, name: str, batch: int | None = None) -> str:
-        base = f"{self.root.rstrip('/')}/{name}"
-        return base if batch is None else f"{base}/batch={batch}"
-
-    @property
-    def checkpoint(self) -> str:
-        return f"{self.root.rstrip('/')}/_checkpoint"
-
-    def read_batch(self, spark: SparkSession, name: str, batch: int, schema: str) -> DataFrame:
-        """A part written by ``batch``; empty only before the first batch.
-
-        A missing part is an error: going on without it would lose state.
-        """
-        if batch < 0:
-            return spark.createDataFrame([], schema)
-        return spark.read.schema(schema).parquet(self.part(name, batch))
-
-
-def _run(stream: DataFrame, folder: JobFolder, handler, available_now: bool = True):
-    w = stream.writeStream.foreachBatch(handler).option("checkpointLocation", folder.checkpoint)
-    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
-    q = w.start()
-    if available_now:
-        q.awaitTermination()
-    return q
-
-
-HWM = "topic string, partition int, _carry_ms bigint, last_offset bigint"
-
-
-def _advance_marks(rows: DataFrame, prev: DataFrame) -> DataFrame:
-    """New per-partition high-water marks: the old ones merged with this batch's maxima (``ts``)."""
-    now = rows.groupBy("topic", "partition").agg(F.max(F.unix_millis("ts")).alias("_carry_ms"),
-                                                 F.max("offset").alias("last_offset"))
-    return prev.unionByName(now).groupBy("topic", "partition").agg(F.max("_carry_ms").alias("_carry_ms"),
-                                                                   F.max("last_offset").alias("last_offset"))
-
-
-def _carry_forward(folder: "JobFolder", spark: SparkSession, bid: int, parts: dict[str, str]) -> None:
-    """An empty micro-batch: its state is that of the batch before."""
-    for name, schema in parts.items():
-        folder.read_batch(spark, name, bid - 1, schema).write.mode("overwrite").parquet(folder.part(name, bid))
-
-
-def _unread(batch: DataFrame, marks: DataFrame) -> DataFrame:
-    """The batch's positions once each, without those that an earlier batch held.
-
-    A partition delivers its offsets in order, so its greatest offset so far
-    tells redelivered records from new ones, however late their time is.
-    """
-    seen = marks.select("topic", "partition", "last_offset")
-    return (batch.join(F.broadcast(seen), ["topic", "partition"], "left")
-            .where(F.col("last_offset").isNull() | (F.col("offset") > F.col("last_offset"))).drop("last_offset")
-            .dropDuplicates(POSITION))
-
+from txflow.streaming.batches import (HWM, LOG_SCHEMA, JobFolder, advance_marks, carry_forward, file_stream, log_stream,
+                                      run_batches, unread)
 
 # ---------------------------------------------------------------- activity alerts
 
-ACTIVITY_STATE = "account int, window_start bigint, window_end bigint, _cents bigint"
+ACTIVITY_STATE = "account int, window_start bigint, window_end bigint, _cents decimal(38,0)"
 
 
 def activity_alert_job(spark: SparkSession, source: str, root: str, table: str | None = "txn_log",
@@ -146,12 +58,12 @@ def activity_alert_job(spark: SparkSession, source: str, root: str, table: str |
 
     def handle(batch: DataFrame, bid: int):
         marks = folder.read_batch(spark, "marks", bid - 1, HWM)
-        fields = payload_fields(_unread(batch, marks), ["account", "amount"], (*POSITION, "timestamp", "key", "value"))
+        fields = payload_fields(unread(batch, marks), ["account", "amount"], (*POSITION, "timestamp", "key", "value"))
         # Parsed once and kept while the handler writes its outputs.
         rows = activity_policy(fields.withColumnRenamed("timestamp", "ts"),
                                (*POSITION, "ts", "key", "value")).persist()
         if rows.isEmpty():
-            _carry_forward(folder, spark, bid, {"marks": HWM, "state": ACTIVITY_STATE})
+            carry_forward(folder, spark, bid, {"marks": HWM, "state": ACTIVITY_STATE})
             rows.unpersist()
             return
         state = folder.read_batch(spark, "state", bid - 1, ACTIVITY_STATE)
@@ -168,7 +80,7 @@ def activity_alert_job(spark: SparkSession, source: str, root: str, table: str |
         merged = (state.unionByName(sums.select(*T.StructType.fromDDL(ACTIVITY_STATE).fieldNames()))
                   .groupBy("account", "window_start", "window_end").agg(F.sum("_cents").alias("_cents"))
                   .persist())
-        new_marks = _advance_marks(rows, marks).persist()
+        new_marks = advance_marks(rows, marks).persist()
         new_marks.write.mode("overwrite").parquet(folder.part("marks", bid))
         # One row per log partition: a bounded table, read once for the three bounds.
         horizon, slowest = new_marks.agg(F.max("_carry_ms"), F.min("_carry_ms")).first()
@@ -187,7 +99,7 @@ def activity_alert_job(spark: SparkSession, source: str, root: str, table: str |
         for df in (rows, merged, new_marks):
             df.unpersist()
 
-    return _run(log_stream(spark, source, table, max_files=max_files), folder, handle, available_now)
+    return run_batches(log_stream(spark, source, table, max_files=max_files), folder, handle, available_now)
 
 
 ALERT_SCHEMA = ("account int, window_start bigint, window_end bigint, total_activity double, threshold double, "
@@ -204,7 +116,7 @@ def read_alerts(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- balance updates
 
-BALANCE_STATE = "account int, window_start bigint, window_end bigint, _cents bigint"
+BALANCE_STATE = "account int, window_start bigint, window_end bigint, _cents decimal(38,0)"
 
 
 def balance_update_job(spark: SparkSession, source: str, root: str, table: str | None = "txn_log",
@@ -222,10 +134,10 @@ def balance_update_job(spark: SparkSession, source: str, root: str, table: str |
 
     def handle(batch: DataFrame, bid: int):
         marks = folder.read_batch(spark, "marks", bid - 1, HWM)
-        fields = payload_fields(_unread(batch, marks), ["account", "amount"]).withColumnRenamed("timestamp", "ts")
+        fields = payload_fields(unread(batch, marks), ["account", "amount"]).withColumnRenamed("timestamp", "ts")
         rows = account_amount_policy(fields, (*POSITION, "ts")).persist()
         if rows.isEmpty():
-            _carry_forward(folder, spark, bid, {"marks": HWM, "state": BALANCE_STATE})
+            carry_forward(folder, spark, bid, {"marks": HWM, "state": BALANCE_STATE})
             rows.unpersist()
             return
         state = folder.read_batch(spark, "state", bid - 1, BALANCE_STATE)
@@ -243,14 +155,14 @@ def balance_update_job(spark: SparkSession, source: str, root: str, table: str |
         value = windows.balance_value(F.col("account"), F.col("balance"), F.col("window_start"), F.col("window_end"))
         (bal.select(key.alias("key"), "account", "balance", "window_start", "window_end", value.alias("value"))
          .write.mode("overwrite").parquet(folder.part("updates", bid)))
-        new_marks = _advance_marks(rows, marks)
+        new_marks = advance_marks(rows, marks)
         new_marks.write.mode("overwrite").parquet(folder.part("marks", bid))
         slowest = new_marks.agg(F.min("_carry_ms")).scalar()
         merged.where(F.col("window_end") > slowest).write.mode("overwrite").parquet(folder.part("state", bid))
         for df in (rows, merged):
             df.unpersist()
 
-    return _run(log_stream(spark, source, table, max_files=max_files), folder, handle, available_now)
+    return run_batches(log_stream(spark, source, table, max_files=max_files), folder, handle, available_now)
 
 
 def latest_balances(spark: SparkSession, root: str) -> DataFrame:
@@ -261,52 +173,6 @@ def latest_balances(spark: SparkSession, root: str) -> DataFrame:
     return last.select("key", "u.account", "u.balance", "u.window_start", "u.window_end", "u.value")
 
 
-# ---------------------------------------------------------------- replica upkeep
-
-REPLICA = "id bigint, account int, amount double, ts timestamp_ntz, lsn bigint, deleted boolean"
-
-
-def replica_sync_job(spark: SparkSession, changes_source: str, root: str, base: DataFrame,
-                     table: str | None = "ledger_changes", max_files: int | None = None,
-                     available_now: bool = True):
-    """Keep a replica of the transactions table current, batch after batch.
-
-    Version ``b`` of the replica is version ``b - 1`` merged with batch ``b``'s
-    events, keeping per id the row with the greatest lsn; deleted ids stay in
-    the replica with their lsn and a deleted flag, so an older event replayed
-    later cannot bring them back.  Each batch writes a new version folder and
-    never the one it reads.  ``base`` is the table the replica starts from.
-    """
-    folder = JobFolder(root)
-    cols = T.StructType.fromDDL(REPLICA).fieldNames()
-
-    def handle(batch: DataFrame, bid: int):
-        if bid == 0:
-            prev = base.select("id", "account", "amount", "ts", F.lit(None).cast("long").alias("lsn"),
-                               F.lit(False).alias("deleted"))
-        else:
-            prev = folder.read_batch(spark, "replica", bid - 1, REPLICA)
-        ev = cdc.transaction_events(batch)
-        rows = ev.select("id", F.col("image.account").alias("account"), F.col("image.amount").alias("amount"),
-                         F.col("image.ts").alias("ts"), "lsn", (F.col("op") == "d").alias("deleted"))
-        order = F.struct(F.col("lsn").isNotNull(), F.col("lsn"))
-        merged = (prev.unionByName(rows).groupBy("id")
-                  .agg(F.max_by(F.struct(*[c for c in cols if c != "id"]), order).alias("r"))
-                  .select("id", "r.*"))
-        merged.write.mode("overwrite").parquet(folder.part("replica", bid))
-
-    stream = log_stream(spark, changes_source, table, max_files=max_files)
-    return _run(stream, folder, handle, available_now)
-
-
-def current_replica(spark: SparkSession, root: str) -> DataFrame:
-    """The live rows of the newest replica version."""
-    folder = JobFolder(root)
-    versions = spark.read.parquet(folder.part("replica"))
-    newest = versions.agg(F.max("batch")).scalar()
-    return versions.where((F.col("batch") == newest) & ~F.col("deleted")).select("id", "account", "amount", "ts")
-
-
 # ---------------------------------------------------------------- redelivery and fan-out
 
 def dedupe_stream_job(spark: SparkSession, source: str, root: str, table: str | None = "txn_log",
@@ -316,11 +182,11 @@ def dedupe_stream_job(spark: SparkSession, source: str, root: str, table: str |
 
     def handle(batch: DataFrame, bid: int):
         marks = folder.read_batch(spark, "marks", bid - 1, HWM)
-        _unread(batch, marks).write.mode("overwrite").parquet(folder.part("records", bid))
+        unread(batch, marks).write.mode("overwrite").parquet(folder.part("records", bid))
         written = spark.read.schema(LOG_SCHEMA).parquet(folder.part("records", bid)).withColumnRenamed("timestamp", "ts")
-        _advance_marks(written, marks).write.mode("overwrite").parquet(folder.part("marks", bid))
+        advance_marks(written, marks).write.mode("overwrite").parquet(folder.part("marks", bid))
 
-    return _run(log_stream(spark, source, table, max_files=max_files), folder, handle, available_now)
+    return run_batches(log_stream(spark, source, table, max_files=max_files), folder, handle, available_now)
 
 
 def fan_out(spark: SparkSession, source: str, root: str, table: str | None = "txn_log",
@@ -405,21 +271,6 @@ def parsed_log_stream(spark: SparkSession, source: str, table: str | None = "txn
     return rows.where("_keep").drop("_keep")
 
 
-def topic_pipeline(spark: SparkSession, source: str, transform, destination: str, root: str,
-                   table: str | None = "txn_log", available_now: bool = True):
-    """Read a topic as a stream, apply ``transform`` (a DataFrame -> DataFrame
-    producing ``key`` and ``value``) and append the records to another topic
-    folder, with the query's own checkpoint under ``root``."""
-    out = transform(log_stream(spark, source, table))
-    w = (out.select(F.col("key").cast("binary").alias("key"), F.col("value").cast("binary").alias("value"))
-         .writeStream.format("parquet").option("path", destination)
-         .option("checkpointLocation", JobFolder(root).checkpoint))
-    q = (w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")).start()
-    if available_now:
-        q.awaitTermination()
-    return q
-
-
 RUNS_OUT = "account int, run long, first_ts timestamp, last_ts timestamp, total double"
 RUNS_STATE = "run long, pending string"
 
@@ -488,7 +339,7 @@ def sustained_lag_job(spark: SparkSession, source: str, root: str, table: str |
         seen = samples.agg(F.max(F.unix_millis("ts"))).first()[0]
         last_final = prev.final_ms if prev else None
         if seen is None:
-            _carry_forward(folder, spark, bid, {"pending": PENDING, "recent": RECENT})
+            carry_forward(folder, spark, bid, {"pending": PENDING, "recent": RECENT})
             samples.unpersist()
             return
         new_final = (seen - delay_ms) - (seen - delay_ms) % step_ms
@@ -525,7 +376,7 @@ def sustained_lag_job(spark: SparkSession, source: str, root: str, table: str |
          .write.mode("overwrite").parquet(folder.part("recent", bid)))
         samples.unpersist()
 
-    return _run(_file_stream(spark, SAMPLE_SCHEMA, source, table, max_files), folder, handle, available_now)
+    return run_batches(file_stream(spark, SAMPLE_SCHEMA, source, table, max_files), folder, handle, available_now)
 
 
 def read_lag_alerts(spark: SparkSession, root: str) -> DataFrame:
