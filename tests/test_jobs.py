@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tests.rows import T0, log, tx
 from txflow.operators import cdc, windows
 from txflow.streaming import jobs as streams
+from txflow.streaming import replica
 
 
 def _scratch() -> str:
@@ -73,14 +74,42 @@ def test_replica_sync_is_idempotent_and_remembers_deletes(spark):
     src, root = _scratch() + "/changes", _scratch()
     for rows in (b1, b2, b3):
         log(spark, rows, topic).coalesce(1).write.mode("append").parquet(src)
-    streams.replica_sync_job(spark, src, root, base, table=None, max_files=1)
-    got = {r.id: r.amount for r in streams.current_replica(spark, root).collect()}
+    replica.replica_sync_job(spark, src, root, base, table=None, max_files=1)
+    got = {r.id: r.amount for r in replica.current_replica(spark, root).collect()}
     assert got == {2: 2.0, 3: 3.0, 4: 4.0, 5: 5.0, 6: 50.0}
     changes = spark.read.parquet(src)
     batch = {r.id: r.amount for r in cdc.cdc_current_state(base, changes).collect()}
     assert batch == got
 
 
+def test_report_follows_changed_rows_from_group_to_group(spark):
+    base = spark.createDataFrame([(i, 1000 + i % 3, 10.0 * i, None) for i in range(1, 200)],
+                                 "id long, account int, amount double, ts string").withColumn("ts", F.col("ts").cast("timestamp_ntz"))
+    accounts = spark.createDataFrame([(1000, "North"), (1001, "South"), (1002, None)], "account long, branch string")
+    topic = "corebank.public.transactions"
+    batches = [[(0, 0, T0, _change(3, "u", 10, 1001, -5.5)), (0, 1, T0, _change(900, "c", 11, 77, 1.25))],
+               [(0, 2, T0, _change(3, "u", 12, 1002, 7.0))],  # moves on to another branch
+               [(0, 3, T0, _change(3, "u", 10, 1001, -5.5)), (0, 4, T0, _change(6, "d", 13))]]  # one change is sent again
+    src, root = _scratch() + "/changes", _scratch()
+
+    def report():
+        rows = replica.branch_report(spark, root, accounts).collect()
+        return {(r["branch"], r["day"]): tuple(r)[2:] for r in rows}
+
+    for rows in batches:  # a restart before each batch
+        log(spark, rows, topic).coalesce(1).write.mode("append").parquet(src)
+        replica.replica_sync_job(spark, src, root, base, table=None, report=True)
+        state = cdc.cdc_current_state(base, spark.read.parquet(src)).join(accounts, "account", "left")
+        want = {(r["branch"], r["day"]): tuple(r)[2:] for r in state.groupBy("branch", F.to_date("ts").alias("day")).agg(
+            F.count("*"), F.sum(F.greatest("amount", F.lit(0.0))), F.sum(F.greatest(-F.col("amount"), F.lit(0.0)))).collect()}
+        assert report() == want
+    second = spark.read.parquet(f"{root}/replica/rows/batch=1")
+    assert second.select("bucket").distinct().count() == 1  # one changed id, one rewritten bucket
+    before = report()
+    replica.replica_sync_job(spark, src, root, base, table=None, report=True)
+    assert report() == before
+
+
 def test_consumer_stats_second_run_reads_nothing(spark):
     from txflow.plans import jobs
     import os

@@ -8,8 +8,9 @@ import tempfile
 
 from tests.rows import T0, log, tx
 from txflow.operators import contracts, parse, windows
+from txflow.sources import log as logsrc
 from txflow.streaming import jobs as streams
-from txflow.streaming import topics
+from txflow.streaming import batches, topics
 
 
 def scratch() -> str:
@@ -77,3 +78,64 @@ def test_archive_lands_each_record_once_in_its_hour(spark):
     found = {(round(r["hour"].timestamp() * 1000) - T0, r["partition"]): tuple(r)[2:]
              for r in topics.read_manifest(spark, root).collect()}
     assert found == {(-hour, 0): (1, 0, 0, 1), (0, 0): (2, 1, 3, 4), (hour, 0): (1, 2, 2, 0), (25 * hour, 1): (1, 0, 0, 4)}
+
+
+def test_a_group_reads_on_from_where_it_was_moved(spark):
+    src, out, mark = scratch() + "/log", scratch(), scratch()
+    # Made up for the test: the record at offset 5 is older than the one before it.
+    append(spark, src, [(0, 3, T0, "a"), (0, 4, T0 + 2000, "b"), (0, 5, T0 + 500, "c"), (1, 0, T0, "d")])
+    commits = spark.createDataFrame([("readers", "transactions", 0, 5, 1)],
+                                    "consumer_group string, topic string, partition int, committed long, ts int")
+
+    def moved(start):
+        rows = logsrc.reset_positions(spark.read.parquet(src), commits, "readers", start).collect()
+        return {r["partition"]: tuple(r)[1:] for r in rows}
+
+    assert moved("earliest") == {0: (5, 3, 2, 0), 1: (0, 0, 0, 0)}
+    assert moved("2024-01-01 00:00:01") == {0: (5, 4, 1, 0), 1: (0, 1, 0, 1)}
+    assert moved("latest") == {0: (5, 6, 0, 1), 1: (0, 1, 0, 1)}
+    latest = spark.createDataFrame([(p, m[1]) for p, m in moved("latest").items()], "partition int, position long")
+
+    def consume():
+        stream = batches.stream_from(batches.log_stream(spark, src), latest)
+        (stream.writeStream.format("parquet").option("path", out).option("checkpointLocation", mark)
+         .trigger(availableNow=True).start().awaitTermination())
+        return sorted(r["value"].decode() for r in spark.read.schema(batches.LOG_SCHEMA).parquet(out).collect())
+
+    assert consume() == []
+    append(spark, src, [(0, 6, T0 - 9000, "old but new"), (2, 0, T0, "a new partition")])
+    assert consume() == ["a new partition", "old but new"]
+    assert batches.kafka_offsets("t", {1: 1, 0: 6}) == '{"t": {"0": 6, "1": 1}}'
+
+
+def test_dead_letters_are_repaired_without_touching_the_rest(spark):
+    # Made-up payloads: value, and what it is repaired to (None: kept as it is).
+    cases = [('{"account": "0012", "amount": "-07.50", "note": "x  y", "n": 1.10}',
+              '{"account": 12, "amount": -7.50, "note": "x  y", "n": 1.10}'),
+             ('{"account":"5","amount":3,"old":{"account":"9"}}', '{"account":5,"amount":3,"old":{"account":"9"}}'),
+             (r'{"account":"7","amount":"1"}', '{"account":7,"amount":1}'),
+             (r'{"note":"\"account\": \"4\"","account":"8"}', r'{"note":"\"account\": \"4\"","account":8}'),
+             *((f'{{"account":{a},"amount":{b}}}', None) for a, b in [
+                 ('" 5"', 1), ('"+5"', 1), ('"5"', '"1e3"'), ('"٣"', 1), ('""', 1), ('"5"', '"1."'), ('"99999999999"', 1),
+                 ('"5\\n"', 1), ("true", '"1"'), (5, "null")]), ("[1]", None), ("", None)]
+    rows = [(0, i, T0, value, "k") for i, (value, _) in enumerate(cases)]
+    got = {r["offset"]: r for r in parse.repair_dead_letters(log(spark, [*rows, rows[0], (1, 0, T0, tx(1, 2))])).collect()}
+    assert len(got) == len(cases)
+    for i, (value, repaired) in enumerate(cases):
+        assert got[i]["repaired"] == (repaired is not None), value
+        assert got[i]["value"].decode() == (repaired or value) and bytes(got[i]["key"]) == b"k" and got[i]["reason"]
+
+
+def test_corrected_balances_are_complete(spark):
+    src, root = scratch() + "/log", scratch()
+    late = [(0, 0, T0, tx(1, 5)), (0, 1, T0 + 30_000, tx(1, 1)), (0, 2, T0 + 1, tx(1, 2.5)), (0, 3, T0 + 2, tx(2, 4)),
+            (0, 4, T0 + 3, tx(3, 4)), (0, 5, T0 + 4, tx(3, -4))]  # made up: the last four come after their window closed
+    append(spark, src, late)
+    streams.balance_update_job(spark, src, root, table=None)
+    for _ in range(2):  # the second run changes nothing
+        rows = spark.read.parquet(src)
+        got = {r["account"]: tuple(r)[2:] for r in streams.correct_balances(spark, rows, root).collect()}
+        assert got == {1: (1, 5.0, 7.5, 2.5), 2: (1, None, 4.0, 4.0), 3: (2, None, 0.0, 0.0)}
+        held = {(r["account"], r["window_start"]): r["balance"] for r in streams.latest_balances(spark, root).collect()}
+        whole = windows.windowed_balance(parse.parse_account_amount(rows)).collect()
+        assert held == {(r["account"], r["window_start"]): r["balance"] for r in whole}

@@ -94,6 +94,47 @@ def dead_letters(log: DataFrame) -> DataFrame:
     return records(out).drop("topic")
 
 
+# Numbers sent as text that can be repaired: digits, a minus before them, and for amounts a point within them.
+TEXT_NUMBERS = {"account": r"-?[0-9]+", "amount": r"-?[0-9]+(?:\.[0-9]+)?"}
+_ZEROS = r"^(-?)0+(?=[0-9])"  # JSON numbers have no leading zeros
+
+
+def untexted_numbers(value: Column) -> Column:
+    """A JSON object's text with an account and amount sent as text turned into numbers.
+
+    All else stays as written.  Only where a field's name occurs again in a nested
+    object, or its digits are escaped, is the object written anew.
+    """
+    payload = F.try_parse_json(value)
+    for name, digits in TEXT_NUMBERS.items():
+        number = F.try_variant_get(payload, f"$.{name}", "string")
+        fits = (F.schema_of_variant(F.variant_get(payload, f"$.{name}", "variant")) == "STRING") & number.rlike(f"^{digits}\\z")
+        clean = F.regexp_replace(number, _ZEROS, "$1")
+        plain = rf'("{name}"\s*:\s*)"{digits}"'
+        once = (F.regexp_count(value, F.lit(rf'"{name}"\s*:')) == 1) & value.rlike(plain)
+        anew = F.to_json(F.transform_values(F.from_json(value, "map<string,variant>"),
+                                            lambda k, v: F.when(k == name, F.try_parse_json(clean)).otherwise(v)))
+        value = F.when(fits & once, F.regexp_replace(value, F.lit(plain), F.concat(F.lit("$1"), clean))).when(
+            fits, anew).otherwise(value)
+    return value
+
+
+def repair_dead_letters(log: DataFrame) -> DataFrame:
+    """Each dead letter once, its numbers sent as text repaired and the record judged again.
+
+    Log columns (the value repaired where that made it acceptable), ``repaired``,
+    ``reason`` of the first rejection, and ``account``, ``amount``, ``type``.
+    """
+    dead = records(with_transactions(log).where(~F.col("accepted")))
+    again = with_transactions(dead.select(
+        *POSITION, F.col("ts").alias("timestamp"), F.struct("key", "value", "reject_reason").alias("key"),
+        untexted_numbers(F.col("value").cast("string")).cast("binary").alias("value")))
+    ok = F.col("accepted")
+    return again.select(F.col("key.key").alias("key"), F.when(ok, F.col("value")).otherwise(F.col("key.value")).alias("value"),
+                        *POSITION, F.col("ts").alias("timestamp"), ok.alias("repaired"),
+                        F.col("key.reject_reason").alias("reason"), "account", "amount", "type")
+
+
 def activity_policy(fields: DataFrame, keep) -> DataFrame:
     """The activity detector's ``_keep``, ``account`` and ``activity`` over
     ``payload_fields(..., ['account', 'amount'])``."""

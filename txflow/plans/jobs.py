@@ -21,7 +21,7 @@ from txflow.sources import log as logsrc
 from txflow.sources import sinks
 from txflow.sources.tables import read_table
 from txflow.streaming import jobs as streams
-from txflow.streaming import topics
+from txflow.streaming import replica, topics
 
 
 # ---------------------------------------------------------------- transaction topic
@@ -41,6 +41,19 @@ def balance_update_job(spark: SparkSession, folder: str) -> DataFrame:
                                                        "value")
 
 
+def balance_correction_job(spark: SparkSession, folder: str, balance_folder: str | None = None) -> DataFrame:
+    """Correct the streamed balances that lost late records; return every corrected window.
+
+    ``balance_folder`` is the output folder of the streaming job; without it the
+    stream runs first.  Corrections are records of the balance topic like any
+    other, so readers that keep the last value per key end with complete balances.
+    """
+    root = balance_folder or job_folder(spark, "balance-updates")
+    if balance_folder is None:
+        streams.balance_update_job(spark, folder, root, "txn_log")
+    return streams.correct_balances(spark, read_table(spark, folder, "txn_log"), root)
+
+
 def consumer_stats_job(spark: SparkSession, folder: str, group: str = "stats-reporter",
                        commit_folder: str | None = None) -> DataFrame:
     """Fold the records a group has not read into statistics, then commit its new positions.
@@ -50,13 +63,8 @@ def consumer_stats_job(spark: SparkSession, folder: str, group: str = "stats-rep
     nothing.
     """
     log = read_table(spark, folder, "txn_log")
-    commits = read_table(spark, folder, "group_commits").select("consumer_group", "topic", "partition",
-                                                                "committed", "ts")
     commit_folder = commit_folder or job_folder(spark, "consumer-commits")
-    try:
-        commits = commits.unionByName(spark.read.parquet(commit_folder))
-    except AnalysisException:
-        pass
+    commits = group_commits(spark, folder, commit_folder)
     unread = logsrc.unread(log, commits, group)
     # The one-row result is fixed before the new positions are committed; the
     # unread records themselves are scanned twice rather than kept.
@@ -69,6 +77,32 @@ def consumer_stats_job(spark: SparkSession, folder: str, group: str = "stats-rep
     return result
 
 
+def group_commits(spark: SparkSession, folder: str, commit_folder: str | None = None) -> DataFrame:
+    """The commit table together with the commits that jobs have written to ``commit_folder``."""
+    commits = read_table(spark, folder, "group_commits").select("consumer_group", "topic", "partition", "committed", "ts")
+    try:
+        return commits.unionByName(spark.read.parquet(commit_folder)) if commit_folder else commits
+    except AnalysisException:  # nothing written there yet
+        return commits
+
+
+def group_reset_job(spark: SparkSession, folder: str, group: str = "stats-reporter", start="2026-03-02 12:00:00",
+                    commit_folder: str | None = None) -> DataFrame:
+    """Move a consumer group to the topic's start, its end or a time; show what it will read again or skip.
+
+    The new positions are committed to ``commit_folder``; other groups keep theirs."""
+    commit_folder = commit_folder or job_folder(spark, "consumer-commits")
+    log, commits = read_table(spark, folder, "txn_log"), group_commits(spark, folder, commit_folder)
+    moves = logsrc.reset_positions(log, commits, group, start).cache()
+    # A reset is the group's latest commit even if an earlier one carries a later time.
+    latest = commits.where((F.col("consumer_group") == group) & (F.col("topic") == "transactions")).agg(F.max("ts")).first()[0]
+    now = F.greatest(F.current_timestamp(), F.lit(latest).cast("timestamp") + F.expr("INTERVAL 1 MILLISECOND"))
+    (moves.select(F.lit(group).alias("consumer_group"), F.lit("transactions").alias("topic"), "partition",
+                  F.col("new_position").alias("committed"), now.alias("ts"))
+     .coalesce(1).write.mode("append").parquet(commit_folder))
+    return moves
+
+
 def transaction_publish_job(spark: SparkSession, folder: str, topic_folder: str | None = None) -> DataFrame:
     """Publish ledger rows as account-keyed JSON records and report where each landed."""
     ledger = read_table(spark, folder, "ledger")
@@ -103,6 +137,24 @@ def topic_archive_job(spark: SparkSession, folder: str, archive_folder: str | No
     return topics.read_manifest(spark, root)
 
 
+def dead_letter_replay_job(spark: SparkSession, folder: str, replay_folder: str | None = None) -> DataFrame:
+    """Repair dead letters whose numbers were sent as text, publish them again and keep the rest with the reason.
+
+    Records carry their original position, so a later run with the same
+    ``replay_folder`` works off only dead letters that none has seen."""
+    root = replay_folder or job_folder(spark, "dead-letter-replay")
+    judged = parse.repair_dead_letters(read_table(spark, folder, "txn_log"))
+    try:
+        done = spark.read.parquet(root).select(*logsrc.POSITION)
+        judged = judged.join(done, logsrc.POSITION, "left_anti")
+    except AnalysisException:  # the first run
+        pass
+    # One write for both outputs, so that a run is seen whole or not at all.
+    out = judged.withColumn("output", F.when(F.col("repaired"), "republished").otherwise("kept"))
+    out.write.partitionBy("output").mode("append").parquet(root)
+    return spark.read.parquet(root).select("partition", "offset", "repaired", "account", "amount", "type")
+
+
 def dedupe_redelivery(spark: SparkSession, folder: str) -> DataFrame:
     """Each log position once with the number of copies delivered."""
     log = read_table(spark, folder, "txn_log")
@@ -142,8 +194,15 @@ def change_capture_job(spark: SparkSession, folder: str) -> DataFrame:
 def replica_sync_job(spark: SparkSession, folder: str) -> DataFrame:
     """Apply captured changes to a replica batch by batch; return the final replica."""
     root = job_folder(spark, "replica")
-    streams.replica_sync_job(spark, folder, root, read_table(spark, folder, "ledger"), "ledger_changes")
-    return streams.current_replica(spark, root)
+    replica.replica_sync_job(spark, folder, root, read_table(spark, folder, "ledger"), "ledger_changes")
+    return replica.current_replica(spark, root)
+
+
+def warehouse_report_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Money in and out per branch and day, kept current from the captured changes; return the final report."""
+    root = job_folder(spark, "warehouse-report")
+    replica.replica_sync_job(spark, folder, root, read_table(spark, folder, "ledger"), "ledger_changes", report=True)
+    return replica.branch_report(spark, root, read_table(spark, folder, "accounts"))
 
 
 def ledger_load_job(spark: SparkSession, folder: str, now=None, ledger_folder: str | None = None) -> DataFrame:

@@ -749,7 +749,65 @@ SELECT topic, "partition", tick, make_timestamptz(wm * 1000) AS watermark, epoch
 FROM marks"""
 
 
+TOPIC_MIGRATION_JOB = f"""SELECT "partition" AS source_partition, "offset" AS source_offset, CAST(account AS VARCHAR) AS key, account, amount, type
+FROM ({CONTRACT_RECORDS})"""
+
+TOPIC_ARCHIVE_JOB = _with(_RECORDS) + """
+SELECT date_trunc('hour', "timestamp") AS hour, "partition", count(*) AS records, min("offset") AS first_offset,
+       max("offset") AS last_offset, sum(octet_length(value)) AS value_bytes
+FROM records GROUP BY ALL"""
+
+WAREHOUSE_REPORT_JOB = f"""SELECT branch, CAST(ts AS DATE) AS day, count(*) AS transactions,
+       coalesce(CAST(sum(CAST(round(amount * 100) AS BIGINT)) FILTER (WHERE amount > 0) AS DOUBLE) / 100, 0.0) AS money_in,
+       coalesce(CAST(-sum(CAST(round(amount * 100) AS BIGINT)) FILTER (WHERE amount < 0) AS DOUBLE) / 100, 0.0) AS money_out
+FROM ({CDC_CURRENT_STATE}) LEFT JOIN accounts USING (account) GROUP BY ALL"""
+
+GROUP_RESET_JOB = _with(_RECORDS, """ends AS (
+  SELECT "partition", min("offset") AS first, max("offset") + 1 AS next,
+         min("offset") FILTER (WHERE "timestamp" >= TIMESTAMPTZ '2026-03-02 12:00:00+00') AS since
+  FROM records WHERE topic = 'transactions' GROUP BY "partition"),
+positions AS (
+  SELECT "partition", arg_max(committed, (ts, committed)) AS position FROM group_commits
+  WHERE consumer_group = 'stats-reporter' AND topic = 'transactions' GROUP BY "partition"),
+moves AS (
+  SELECT "partition", coalesce(position, first) AS old_position, coalesce(since, next) AS new_position
+  FROM ends LEFT JOIN positions USING ("partition"))""") + """
+SELECT "partition", old_position, new_position,
+       count(*) FILTER (WHERE "offset" >= new_position AND "offset" < old_position) AS replayed,
+       count(*) FILTER (WHERE "offset" >= old_position AND "offset" < new_position) AS skipped
+FROM moves JOIN (SELECT * FROM records WHERE topic = 'transactions') USING ("partition") GROUP BY ALL"""
+
+BALANCE_CORRECTION_JOB = _with(_RECORDS, _PAYLOADS, _ACCOUNT_AMOUNT, _late(10_000)) + """
+SELECT account, epoch_ms(ts) - epoch_ms(ts) % 10000 AS window_start, count(*) FILTER (WHERE late) AS late_records,
+       CAST(sum(CAST(round(amount * 100) AS BIGINT)) FILTER (WHERE NOT late) AS DOUBLE) / 100 AS published,
+       CAST(sum(CAST(round(amount * 100) AS BIGINT)) AS DOUBLE) / 100 AS complete,
+       coalesce(CAST(sum(CAST(round(amount * 100) AS BIGINT)) FILTER (WHERE late) AS DOUBLE) / 100, 0.0) AS adjustment
+FROM account_amount JOIN late USING ("partition", "offset") GROUP BY ALL HAVING count(*) FILTER (WHERE late) > 0"""
+
+DEAD_LETTER_REPLAY_JOB = _with(_RECORDS, _PAYLOADS, _ACCEPTED, r"""mended AS (
+  SELECT *, CASE WHEN acc_t = 'VARCHAR' AND regexp_full_match(json_extract_string(js, '$.account'), '-?[0-9]+')
+                 THEN TRY_CAST(json_extract_string(js, '$.account') AS INTEGER)
+                 WHEN acc_t IN ('BIGINT', 'UBIGINT') THEN acc_i END AS new_account,
+         CASE WHEN amt_t = 'VARCHAR' AND regexp_full_match(json_extract_string(js, '$.amount'), '-?[0-9]+(\.[0-9]+)?')
+              THEN TRY_CAST(json_extract_string(js, '$.amount') AS DOUBLE)
+              WHEN amt_t IS NULL THEN 0.0
+              WHEN amt_t IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN CAST(json_extract(js, '$.amount') AS DOUBLE) END AS new_amount
+  FROM judged WHERE NOT accepted),
+again AS (
+  SELECT *, is_obj AND new_amount IS NOT NULL AND (new_account IS NOT NULL OR acc_t IS NULL OR acc_t = 'NULL') AS repaired
+  FROM mended)""") + """
+SELECT "partition", "offset", repaired, CASE WHEN repaired THEN new_account END AS account,
+       CASE WHEN repaired THEN new_amount END AS amount,
+       CASE WHEN repaired THEN coalesce(json_extract_string(js, '$.type'), 'unknown') END AS type
+FROM again"""
+
 BY_QUERY = {
+    "dead_letter_replay_job": DEAD_LETTER_REPLAY_JOB,
+    "group_reset_job": GROUP_RESET_JOB,
+    "balance_correction_job": BALANCE_CORRECTION_JOB,
+    "topic_migration_job": TOPIC_MIGRATION_JOB,
+    "topic_archive_job": TOPIC_ARCHIVE_JOB,
+    "warehouse_report_job": WAREHOUSE_REPORT_JOB,
     "topic_scan": TOPIC_SCAN,
     "resume_scan": RESUME_SCAN,
     "parse_account_amount": PARSE_ACCOUNT_AMOUNT,

@@ -81,3 +81,29 @@ def resume_scan(log: DataFrame, commits: DataFrame, group: str = "stats-reporter
 def log_end(log: DataFrame) -> DataFrame:
     """Per (topic, partition): the next offset to be written."""
     return log.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("end_offset"))
+
+
+def reset_positions(log: DataFrame, commits: DataFrame, group: str, start, topic: str = "transactions") -> DataFrame:
+    """Where a group moves to: ``partition, old_position, new_position, replayed, skipped``.
+
+    ``start`` is ``earliest``, ``latest`` or a time (text is read in UTC): the first
+    offset whose record is at or after it, or the log's end if there is none.
+    ``replayed`` counts the records the group will read again, ``skipped`` those
+    it will never read.  A partition without a commit stands at its first offset.
+    """
+    rows = log.where(F.col("topic") == topic)
+    if start == "earliest":
+        found = F.min("offset")
+    elif start == "latest":
+        found = F.lit(None).cast("long")
+    else:
+        since = F.lit(start if not isinstance(start, str) else f"{start}Z").cast("timestamp")
+        found = F.min(F.when(F.col("timestamp") >= since, F.col("offset")))
+    moves = (rows.groupBy("partition").agg(F.min("offset").alias("_first"), F.coalesce(found, F.max("offset") + 1).alias("new_position"))
+             .join(committed_positions(commits, group, topic), "partition", "left")
+             .select("partition", F.coalesce("position", "_first").alias("old_position"), "new_position"))
+    # One row per partition of the topic, a bound that does not grow with the data.
+    at = records(rows.select(*POSITION)).join(F.broadcast(moves), "partition")
+    return at.groupBy("partition", "old_position", "new_position").agg(
+        F.count_if((F.col("offset") >= F.col("new_position")) & (F.col("offset") < F.col("old_position"))).alias("replayed"),
+        F.count_if((F.col("offset") >= F.col("old_position")) & (F.col("offset") < F.col("new_position"))).alias("skipped"))

@@ -165,14 +165,47 @@ def balance_update_job(spark: SparkSession, source: str, root: str, table: str |
     return run_batches(log_stream(spark, source, table, max_files=max_files), folder, handle, available_now)
 
 
-def latest_balances(spark: SparkSession, root: str) -> DataFrame:
-    """What a reader of the balance topic holds: the last update per key."""
+CORRECTIONS = 1 << 40  # corrections count as later than any micro-batch of the stream
+
+
+def latest_balances(spark: SparkSession, root: str, corrected: bool = True) -> DataFrame:
+    """What a reader of the balance topic holds: the last update per key, corrections included if wanted."""
     ups = spark.read.parquet(JobFolder(root).part("updates"))
+    if not corrected:
+        ups = ups.where(F.col("batch") < CORRECTIONS)
     last = ups.groupBy("key").agg(F.max_by(F.struct("account", "balance", "window_start", "window_end", "value"),
                                            "batch").alias("u"))
     return last.select("key", "u.account", "u.balance", "u.window_start", "u.window_end", "u.value")
 
 
+def correct_balances(spark: SparkSession, log: DataFrame, root: str, size="10 seconds") -> DataFrame:
+    """Publish the complete balance of every window that lost late records over the streamed one.
+
+    Only windows with late records are summed again.  Corrections have one place
+    in the topic's folder, so running again replaces them with the same balances.
+    Returns ``account, window_start, late_records, published, complete, adjustment``.
+    """
+    marked = windows.mark_late(windows.positions(log, account_amount_policy), size, "0 seconds", raw=windows.raw_times(log))
+    rows = windows.with_window(marked.where("_keep").drop("window_end"), size)
+    complete = (rows.groupBy("account", "window_start", "window_end")
+                .agg(F.count_if("late").alias("late_records"), F.sum(cents(F.col("amount"))).alias("_cents"))
+                .where(F.col("late_records") > 0))
+    published = latest_balances(spark, root, corrected=False).select("account", "window_start",
+                                                                     F.col("balance").alias("published"))
+    fixed = complete.join(published, ["account", "window_start"], "left").select(
+        "account", "window_start", "window_end", "late_records", "published", from_cents(F.col("_cents")).alias("complete"),
+        from_cents(F.col("_cents") - F.coalesce(cents(F.col("published")), F.lit(0))).alias("adjustment"))
+    out = JobFolder(root).part("corrections")
+    fixed.write.mode("overwrite").parquet(out)
+    fixed = spark.read.parquet(out)
+    records = fixed.withColumnRenamed("complete", "balance")
+    value = windows.balance_value(F.col("account"), F.col("balance"), F.col("window_start"), F.col("window_end"))
+    key = F.concat_ws("-", F.col("account").cast("string"), F.col("window_start").cast("string"))
+    (records.select(key.alias("key"), "account", "balance", "window_start", "window_end", value.alias("value"))
+     .write.mode("overwrite").parquet(JobFolder(root).part("updates", CORRECTIONS)))
+    return fixed.drop("window_end")
+
+
 # ---------------------------------------------------------------- redelivery and fan-out
 
 def dedupe_stream_job(spark: SparkSession, source: str, root: str, table: str | None = "txn_log",
