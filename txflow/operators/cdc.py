@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from txflow.functions.timefmt import ntz_from_micros
-from txflow.operators.ordered import global_number, with_next, with_previous
+from txflow.operators.ordered import global_number, running_max_before, with_next, with_previous
 
 TRANSACTIONS_TOPIC = "corebank.public.transactions"
 LIMITS_TOPIC = "corebank.public.account_limits"
@@ -203,6 +203,24 @@ def limits_current_state(changes: DataFrame) -> DataFrame:
                          F.col("image.daily_limit").alias("daily_limit"), F.col("image.updated_at").alias("updated_at"))
 
 
+def limit_versions(changes: DataFrame) -> DataFrame:
+    """Every state of a limits row with the time it was in force: ``account, daily_limit, since, until`` (epoch ms).
+
+    At any time the row is what the event with the greatest lsn up to then made of
+    it, so a state ends with the earliest event of a greater lsn, and an event that
+    comes after such a one in time never takes effect.  States without a limit are
+    left out, as are deleted rows.
+    """
+    ev = parse_changes(changes, LIMITS_TOPIC, LIMIT_ROW, ("updated_at",)).select(
+        F.coalesce(F.col("after.id"), F.col("before.id"), F.col("key_id")).alias("id"), "op",
+        F.coalesce("lsn", F.lit(-1)).alias("lsn"), "source_ts_ms", "after").dropDuplicates(["id", "lsn"])
+    turned = ev.withColumn("_back", -F.col("lsn")).withColumn("_early", -F.col("source_ts_ms"))
+    ends = running_max_before(turned, "_early", "_end", group=("id",), order="_back").withColumn("until", -F.col("_end"))
+    live = (F.col("op") != "d") & (F.col("until").isNull() | (F.col("until") > F.col("source_ts_ms")))
+    return ends.where(live & F.col("after.daily_limit").isNotNull()).select(
+        "after.account", "after.daily_limit", F.col("source_ts_ms").alias("since"), "until")
+
+
 def flat_change_stream(table: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The snapshot rows and the flattened change rows of the transactions table.
 

@@ -21,7 +21,7 @@ from txflow.sources import log as logsrc
 from txflow.sources import sinks
 from txflow.sources.tables import read_table
 from txflow.streaming import jobs as streams
-from txflow.streaming import replica, topics
+from txflow.streaming import limits, replica, topics
 
 
 # ---------------------------------------------------------------- transaction topic
@@ -137,6 +137,14 @@ def topic_archive_job(spark: SparkSession, folder: str, archive_folder: str | No
     return topics.read_manifest(spark, root)
 
 
+def limit_watch_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream transactions with the money spent that day and the limit in force; flag those beyond it."""
+    root = job_folder(spark, "limit-watch")
+    limits.limit_watch_job(spark, folder, root, lambda: read_table(spark, folder, "accounts"),
+                           lambda: read_table(spark, folder, "ledger_changes"))
+    return limits.read_watched(spark, root)
+
+
 def dead_letter_replay_job(spark: SparkSession, folder: str, replay_folder: str | None = None) -> DataFrame:
     """Repair dead letters whose numbers were sent as text, publish them again and keep the rest with the reason.
 

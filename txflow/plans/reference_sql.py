@@ -801,7 +801,32 @@ SELECT "partition", "offset", repaired, CASE WHEN repaired THEN new_account END
        CASE WHEN repaired THEN coalesce(json_extract_string(js, '$.type'), 'unknown') END AS type
 FROM again"""
 
+LIMIT_WATCH_JOB = _with(_RECORDS, _PAYLOADS, _ACCEPTED, """changes AS (
+  SELECT CAST(json_extract(v, '$.source.lsn') AS BIGINT) AS lsn, CAST(json_extract(v, '$.source.ts_ms') AS BIGINT) AS ms,
+         json_extract_string(v, '$.op') AS op,
+         CAST(coalesce(json_extract(v, '$.after.id'), json_extract(v, '$.before.id')) AS BIGINT) AS id,
+         TRY_CAST(json_extract_string(v, '$.after.account') AS INTEGER) AS account,
+         TRY_CAST(json_extract_string(v, '$.after.daily_limit') AS DOUBLE) AS daily_limit
+  FROM (SELECT decode(value) AS v FROM ledger_changes
+        WHERE topic = 'corebank.public.account_limits' AND value IS NOT NULL)),
+moments AS (SELECT DISTINCT account, epoch_ms(ts) AS held FROM accepted WHERE account IN (SELECT account FROM changes)),
+states AS (
+  SELECT m.account, m.held, c.id, arg_max({'op': c.op, 'account': c.account, 'limit': c.daily_limit}, c.lsn) AS s
+  FROM moments m JOIN changes c ON c.ms <= m.held AND c.id IN (SELECT id FROM changes x WHERE x.account = m.account)
+  GROUP BY ALL),
+limits AS (
+  SELECT account, held, min(s['limit']) AS daily_limit FROM states
+  WHERE s['op'] <> 'd' AND s['account'] = account GROUP BY ALL),
+summed AS (
+  SELECT *, coalesce(sum(CASE WHEN amount < 0 THEN CAST(round(-amount * 100) AS BIGINT) ELSE 0 END) OVER (
+      PARTITION BY account, CAST(timezone('UTC', ts) AS DATE) ORDER BY ts, "partition", "offset"), 0) / 100.0 AS spent
+  FROM accepted WHERE account IS NOT NULL)""") + """
+SELECT "partition", "offset", account, amount, holder, coalesce(l.daily_limit, a.daily_limit) AS daily_limit,
+       CAST(spent AS DOUBLE) AS spent, coalesce(amount < 0 AND spent > coalesce(l.daily_limit, a.daily_limit), false) AS over_limit
+FROM summed s LEFT JOIN accounts a USING (account) LEFT JOIN limits l ON l.account = s.account AND l.held = epoch_ms(s.ts)"""
+
 BY_QUERY = {
+    "limit_watch_job": LIMIT_WATCH_JOB,
     "dead_letter_replay_job": DEAD_LETTER_REPLAY_JOB,
     "group_reset_job": GROUP_RESET_JOB,
     "balance_correction_job": BALANCE_CORRECTION_JOB,
