@@ -7,6 +7,7 @@ import tempfile
 from tests.rows import T0, log, tx
 from txflow.operators import parse, stats
 from txflow.streaming import jobs as streams
+from txflow.streaming import running
 
 
 def _scratch() -> str:
@@ -21,18 +22,16 @@ def _run_to_folder(df, out, ck):
 
 def test_running_balance_stream_survives_restart(spark):
     # Three made-up files of transaction records.
-    src, out, ck = _scratch() + "/log", _scratch(), _scratch()
+    src, root = _scratch() + "/log", _scratch()
     parts = [[(0, 0, T0, tx(1, 100)), (0, 1, T0 + 1000, tx(2, 5))],
              [(0, 2, T0 + 2000, tx(1, -30.5)), (0, 3, T0 + 3000, tx(1, 0.5))],
-             [(1, 0, T0 + 4000, tx(2, 7)), (1, 1, T0 + 5000, tx(1, 10))]]
+             [(1, 0, T0 + 1500, tx(2, 7)), (1, 1, T0 + 500, tx(1, 10))]]  # late: both come before records already summed
     for rows in parts[:2]:
         log(spark, rows).coalesce(1).write.mode("append").parquet(src)
-    stream = streams.running_balance_stream(streams.parsed_log_stream(spark, src, table=None, max_files=1))
-    _run_to_folder(stream, out, ck)
+    running.running_balance_job(spark, src, root, table=None, max_files=1)
     log(spark, parts[2]).coalesce(1).write.mode("append").parquet(src)
-    stream = streams.running_balance_stream(streams.parsed_log_stream(spark, src, table=None, max_files=1))
-    _run_to_folder(stream, out, ck)  # restart from the checkpoint
-    got = sorted((r.partition, r.offset, r.balance) for r in spark.read.parquet(out).collect())
+    running.running_balance_job(spark, src, root, table=None)  # goes on from the checkpoint
+    got = sorted((r.partition, r.offset, r.balance) for r in running.running_balances(spark, root).collect())
     batch = stats.running_balance(parse.parse_account_amount(spark.read.parquet(src)))
     want = sorted((r.partition, r.offset, r.balance) for r in batch.collect())
     assert got == want
@@ -72,14 +71,13 @@ def test_match_replies_stream_joins_within_bound(spark):
 
 def test_count_window_stream_equals_batch(spark):
     # Made-up records spread over three files, read one file per micro-batch.
-    src, out, ck = _scratch() + "/log", _scratch(), _scratch()
+    src, root = _scratch() + "/log", _scratch()
     rows = [(p, i, T0 + (i * 3 + p) * 1000, tx(1500 if i % 3 else 7, 1.25 * (i + 1))) for p in range(2) for i in range(9)]
     rows.sort(key=lambda r: r[2])  # files arrive in time order, as a topic delivers them
     for part in (rows[:6], rows[6:12], rows[12:]):
         log(spark, part).coalesce(1).write.mode("append").parquet(src)
-    stream = streams.count_window_stats_stream(streams.parsed_log_stream(spark, src, table=None, max_files=1), 2)
-    _run_to_folder(stream, out, ck)
-    got = sorted((r.account, r.run, r.total) for r in spark.read.parquet(out).collect())
+    running.running_balance_job(spark, src, root, table=None, max_files=1)
+    got = sorted((r.account, r.run, r.total) for r in running.count_windows(spark, root, 2).collect())
     batch = stats.count_window_stats(parse.parse_account_amount(spark.read.parquet(src)), 2)
     want = sorted((r.account, r.run, r.total) for r in batch.collect())
     assert got == want

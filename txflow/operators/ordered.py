@@ -147,8 +147,8 @@ def with_next(df: DataFrame, index: str, cols: list[str], chunk: int = DEFAULT_C
     return rev.drop("_rev")
 
 
-def running_sum_by(df: DataFrame, keys: list[str], order: list[str], value: Column, name: str) -> DataFrame:
-    """Add ``name``: the running sum of ``value`` within each ``keys`` group in ``order``.
+def running_sums_by(df: DataFrame, keys: list[str], order: list[str], values: dict[str, Column]) -> DataFrame:
+    """Add running sums of ``values`` (name -> numeric column) within each ``keys`` group in ``order``.
 
     Rows are numbered globally in (keys, order) over balanced ranges, prefix
     sums are taken in fixed-size chunks, and a group's running sum is the
@@ -156,10 +156,20 @@ def running_sum_by(df: DataFrame, keys: list[str], order: list[str], value: Colu
     group is spread over as many tasks as its rows need.
     """
     numbered = global_number(df, [*keys, *order], name="_g")
-    summed = prefix_sums(numbered.withColumn("_v", value), "_g", {"_cum": F.col("_v")})
-    base = summed.groupBy(*keys).agg(F.min_by(F.col("_cum") - F.col("_v"), "_g").alias("_base"))
-    return summed.join(base, keys).withColumn(name, F.col("_cum") - F.col("_base")).drop("_g", "_v", "_cum",
-                                                                                       "_base")
+    for n, c in values.items():
+        numbered = numbered.withColumn(f"_of_{n}", c)
+    summed = prefix_sums(numbered, "_g", {f"_to_{n}": F.col(f"_of_{n}") for n in values})
+    base = summed.groupBy(*keys).agg(*[F.min_by(F.col(f"_to_{n}") - F.col(f"_of_{n}"), "_g").alias(f"_base_{n}")
+                                       for n in values])
+    out = summed.join(base, keys)
+    for n in values:
+        out = out.withColumn(n, F.col(f"_to_{n}") - F.col(f"_base_{n}"))
+    return out.drop("_g", *[f"{p}_{n}" for n in values for p in ("_of", "_to", "_base")])
+
+
+def running_sum_by(df: DataFrame, keys: list[str], order: list[str], value: Column, name: str) -> DataFrame:
+    """``running_sums_by`` for a single value."""
+    return running_sums_by(df, keys, order, {name: value})
 
 
 def number_records(records_df: DataFrame) -> DataFrame:

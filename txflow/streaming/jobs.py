@@ -237,42 +237,6 @@ def fan_out(spark: SparkSession, source: str, root: str, table: str | None = "tx
 
 # ---------------------------------------------------------------- stateful stream operators
 
-RUNNING_OUT = "partition int, offset long, account int, amount double, balance double"
-RUNNING_STATE = "cents long"
-
-
-def _running_totals(key, batches, state):
-    """Per account: add this micro-batch's amounts, in (ts, partition, offset)
-    order, to the total kept in the state store."""
-    import pandas as pd
-
-    total = state.get[0] if state.exists else 0
-    frames = []
-    for pdf in batches:
-        frames.append(pdf)
-    if not frames:
-        return
-    rows = pd.concat(frames).sort_values(["ts", "partition", "offset"])
-    cents = (rows["amount"] * 100).round().astype("int64")
-    running = cents.cumsum() + total
-    state.update((int(running.iloc[-1]),))
-    yield pd.DataFrame({"partition": rows["partition"].astype("int32"), "offset": rows["offset"].astype("int64"),
-                        "account": rows["account"].astype("int32"), "amount": rows["amount"],
-                        "balance": running / 100.0})
-
-
-def running_balance_stream(pa: DataFrame) -> DataFrame:
-    """Streaming running balance: per-account totals live in the state store
-    and survive restarts through the query's checkpoint.
-
-    Each micro-batch of an account is one group (bounded by the trigger's
-    size); its rows are sorted by (ts, partition, offset) before adding.
-    """
-    from pyspark.sql.streaming.state import GroupStateTimeout
-    return pa.groupBy("account").applyInPandasWithState(
-        _running_totals, RUNNING_OUT, RUNNING_STATE, "append", GroupStateTimeout.NoTimeout)
-
-
 def session_stats_stream(pa: DataFrame, gap="30 seconds", delay="1 minute") -> DataFrame:
     """Streaming sessions: a session is emitted once the watermark passes its end."""
     gap_ms = duration_ms(gap)
@@ -292,54 +256,21 @@ def active_accounts_stream(act: DataFrame, delay="10 minutes", rsd: float = 0.01
 
 
 def parsed_log_stream(spark: SparkSession, source: str, table: str | None = "txn_log", policy=None,
-                      max_files: int | None = None) -> DataFrame:
+                      max_files: int | None = None, redelivers: bool = True) -> DataFrame:
     """The log as a stream of rows kept by a parser policy (account/amount policies of
     ``txflow.operators.parse``), redeliveries removed.
 
     The state store keeps every position read, so that a record is never taken
-    for a copy because it is late."""
-    stream = log_stream(spark, source, table, max_files=max_files).dropDuplicates(POSITION)
+    for a copy because it is late.  Topics written by ``topic_pipeline`` hold no
+    copies: with ``redelivers=False`` such a topic is read without that state."""
+    stream = log_stream(spark, source, table, max_files=max_files)
+    if redelivers:
+        stream = stream.dropDuplicates(POSITION)
     fields = payload_fields(stream, ["account", "amount"]).withColumnRenamed("timestamp", "ts")
     rows = (policy or account_amount_policy)(fields, (*POSITION, "ts"))
     return rows.where("_keep").drop("_keep")
 
 
-RUNS_OUT = "account int, run long, first_ts timestamp, last_ts timestamp, total double"
-RUNS_STATE = "run long, pending string"
-
-
-def _count_runs(n: int):
-    def emit(key, batches, state):
-        import json
-
-        import pandas as pd
-
-        run, pending = (state.get[0], json.loads(state.get[1])) if state.exists else (0, [])
-        frames = list(batches)
-        if not frames:
-            return
-        rows = pd.concat(frames).sort_values(["ts", "partition", "offset"])
-        items = pending + [[int(t.value // 1000), int(round(a * 100))] for t, a in zip(rows["ts"], rows["amount"])]
-        out = []
-        while len(items) >= n:
-            chunk, items = items[:n], items[n:]
-            out.append((int(key[0]), run, pd.Timestamp(chunk[0][0], unit="us"), pd.Timestamp(chunk[-1][0], unit="us"),
-                        sum(c for _, c in chunk) / 100.0))
-            run += 1
-        state.update((run, json.dumps(items)))
-        if out:
-            yield pd.DataFrame(out, columns=["account", "run", "first_ts", "last_ts", "total"])
-    return emit
-
-
-def count_window_stats_stream(pa: DataFrame, n: int = 5) -> DataFrame:
-    """Streaming runs of n consecutive transactions per account: the state keeps
-    the run counter and the at most n - 1 rows of the incomplete run."""
-    from pyspark.sql.streaming.state import GroupStateTimeout
-    return pa.groupBy("account").applyInPandasWithState(
-        _count_runs(n), RUNS_OUT, RUNS_STATE, "append", GroupStateTimeout.NoTimeout)
-
-
 # ---------------------------------------------------------------- sustained lag, as a stream
 
 SAMPLE_SCHEMA = T.StructType([

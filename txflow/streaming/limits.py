@@ -7,21 +7,19 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txflow.functions.money import CENTS, cents, from_cents
+from txflow.functions.money import cents, from_cents
 from txflow.operators import cdc
-from txflow.operators.ordered import CONSUMPTION_ORDER, running_sum_by
 from txflow.operators.parse import with_transactions
 from txflow.streaming.batches import HWM, JobFolder, advance_marks, log_stream, run_batches, unread
-from txflow.streaming.replica import CREATED, BucketTable
+from txflow.streaming.running import RunningTotals, latest, utc_day
 
-PLACE = "struct<ts:timestamp,partition:int,offset:bigint>"
-SPENT = f"account int, day date, cents {CENTS}, last {PLACE}"
+ROWS = "partition int, offset bigint, ts timestamp, account int, amount double, day date"
 WATCHED = ("partition int, offset bigint, ts timestamp, account int, amount double, holder string, daily_limit double, "
-           "spent double, over_limit boolean, day date, batch bigint")
+           "spent double, over_limit boolean")
 
 
 def spending(amount: Column) -> Column:
-    return F.coalesce(F.greatest(-cents(amount), F.lit(0)), F.lit(0)).cast(CENTS)
+    return F.coalesce(F.greatest(-cents(amount), F.lit(0)), F.lit(0))
 
 
 def limits_at(rows: DataFrame, accounts: DataFrame, limit_changes: DataFrame) -> DataFrame:
@@ -45,60 +43,28 @@ def limit_watch_job(spark: SparkSession, source: str, root: str, accounts: Calla
                     max_files: int | None = None):
     """Write every transaction with what its account has spent that UTC day, and whether that is beyond the limit.
 
-    Between batches only a total per account and day is kept, and only buckets of
-    accounts in the batch are read.  When a record comes late, the records after
-    it on its account's day are read back from the output and written again with
-    their new sums; ``read_watched`` keeps the last one of each.  ``accounts`` and
+    A record that comes late counts at its own time, and the records after it on
+    its account's day are written again with their new sums.  ``accounts`` and
     ``limit_changes`` are called for each batch, so the batch sees the tables as
     they then stand.
     """
     folder = JobFolder(root)
-    totals = BucketTable(folder, "spent", SPENT, ("account", "day"))
-    place = F.struct("ts", "partition", "offset")
+    totals = RunningTotals(folder, ("account", "day"), {"_spent": spending(F.col("amount"))}, ROWS)
 
     def handle(batch: DataFrame, bid: int):
         marks = folder.read_batch(spark, "marks", bid - 1, HWM)
         parsed = with_transactions(unread(batch, marks)).persist()
-        day = F.date_from_unix_date(F.floor(F.unix_seconds("ts") / 86_400).cast("int"))
         new = (parsed.where(F.col("accepted") & F.col("account").isNotNull())
-               .select("partition", "offset", "ts", "account", "amount", day.alias("day")))
-        if bid == 0:
-            totals.write(spark.createDataFrame([], SPENT), CREATED, {})
-        touched = new.groupBy("account", "day").agg(F.min(place).alias("first"), F.max(place).alias("newest"),
-                                                    F.sum(spending(F.col("amount"))).cast(CENTS).alias("more")).persist()
-        buckets = [r[0] for r in touched.select(totals.bucket).distinct().collect()]
-        before = totals.read(spark, bid - 1, buckets).persist()
-        overtaken = (touched.join(before.select("account", "day", "last"), ["account", "day"])
-                     .where(F.col("first") < F.col("last")).select("account", "day", "first").persist())
-        again = new.limit(0)
-        days = [r[0] for r in overtaken.select("day").distinct().collect()]
-        if days:
-            written = spark.read.schema(WATCHED).parquet(folder.part("records"))
-            again = (written.where(F.col("day").isin(days) & (F.col("batch") < bid)).join(overtaken, ["account", "day"])
-                     .where(place > F.col("first")).dropDuplicates(["partition", "offset"]).select(*new.columns))
-        carried = (before.select("account", "day", "cents")
-                   .unionByName(again.select("account", "day", (-spending(F.col("amount"))).cast(CENTS).alias("cents")))
-                   .groupBy("account", "day").agg(F.sum("cents").cast(CENTS).alias("_carried")))
-        rows = running_sum_by(new.unionByName(again), ["account", "day"], CONSUMPTION_ORDER, spending(F.col("amount")), "_sum")
-        summed = rows.join(carried, ["account", "day"], "left").withColumn(
-            "spent", from_cents(F.col("_sum") + F.coalesce("_carried", F.lit(0)))).drop("_sum", "_carried")
-        watched = limits_at(summed, accounts(), limit_changes()).withColumn(
-            "over_limit", F.coalesce((F.col("amount") < 0) & (F.col("spent") > F.col("daily_limit")), F.lit(False)))
-        (watched.withColumn("batch", F.lit(bid)).write.partitionBy("day", "batch")
-         .option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(folder.part("records")))
-        merged = (before.unionByName(touched.select("account", "day", F.col("more").alias("cents"), F.col("newest").alias("last")))
-                  .groupBy("account", "day").agg(F.sum("cents").cast(CENTS).alias("cents"), F.max("last").alias("last")))
-        totals.write(merged, bid, totals.versions(spark, bid - 1))
+               .select("partition", "offset", "ts", "account", "amount", utc_day(F.col("ts")).alias("day")))
+        summed = totals.add(new, bid).withColumn("spent", from_cents(F.col("_spent"))).drop("_spent")
+        over = F.coalesce((F.col("amount") < 0) & (F.col("spent") > F.col("daily_limit")), F.lit(False))
+        totals.write(limits_at(summed, accounts(), limit_changes()).withColumn("over_limit", over), bid)
         advance_marks(parsed, marks).coalesce(1).write.mode("overwrite").parquet(folder.part("marks", bid))
-        for df in (parsed, touched, before, overtaken):
-            df.unpersist()
+        parsed.unpersist()
 
     return run_batches(log_stream(spark, source, table, max_files=max_files), folder, handle, available_now)
 
 
 def read_watched(spark: SparkSession, root: str) -> DataFrame:
     """Each transaction as last written: ``partition, offset, account, amount, holder, daily_limit, spent, over_limit``."""
-    rows = spark.read.schema(WATCHED).parquet(JobFolder(root).part("records"))
-    columns = ("account", "amount", "holder", "daily_limit", "spent", "over_limit")
-    return (rows.groupBy("partition", "offset").agg(F.max_by(F.struct("ts", *columns), "batch").alias("r"))
-            .select("partition", "offset", *[f"r.{c}" for c in columns]))
+    return latest(spark, root, WATCHED).drop("ts")
