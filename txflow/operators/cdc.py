@@ -13,7 +13,7 @@ aggregate, so no per-id sort is needed and copies change nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -104,8 +104,8 @@ def cdc_tombstones(changes: DataFrame, drop: bool = False) -> DataFrame:
                            F.coalesce(key_id, env["before"]["id"]).alias("id"),
                            (env["op"] == "d").alias("_del"))
     marks = marks.where(F.col("_tomb") | F.col("_del"))
-    w = Window.partitionBy("topic", "partition", "id").orderBy("offset").rowsBetween(Window.unboundedPreceding, -1)
-    out = (marks.withColumn("delete_offset", F.max(F.when(F.col("_del"), F.col("offset"))).over(w))
+    deletes = marks.withColumn("_at", F.when(F.col("_del"), F.col("offset")))
+    out = (running_max_before(deletes, "_at", "delete_offset", group=("topic", "partition", "id"))
            .where("_tomb").select("topic", "partition", "offset", "id", "delete_offset"))
     return out.limit(0) if drop else out
 

@@ -48,18 +48,23 @@ def range_partitions(df: DataFrame, target_bytes: int = TARGET_RANGE_BYTES) -> i
         estimate = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
     except Exception:
         return floor
-    return max(floor, min(-(-estimate // target_bytes), 1 << 16))
+    return max(floor, -(-estimate // target_bytes))
 
 
 def global_number(df: DataFrame, order, name: str = "n", partitions: int | None = None) -> DataFrame:
     """Add ``name``: 1..count without gaps in ``order``, which must be total."""
-    spark = df.sparkSession
-    checkpoint_root(spark)
-    parts = partitions or range_partitions(df)
     cols = _order_cols(order)
-    ranged = (df.repartitionByRange(parts, *cols).sortWithinPartitions(*cols)
-              .withColumn("_pid", F.spark_partition_id())
-              .withColumn("_rid", F.monotonically_increasing_id())
+    return _number(df.repartitionByRange(partitions or range_partitions(df), *cols).sortWithinPartitions(*cols), name)
+
+
+def number_any(df: DataFrame, name: str = "n") -> DataFrame:
+    """Add ``name``: 1..count without gaps, in whatever order the rows lie; nothing is sorted or moved."""
+    return _number(df, name)
+
+
+def _number(df: DataFrame, name: str) -> DataFrame:
+    checkpoint_root(df.sparkSession)
+    ranged = (df.withColumn("_pid", F.spark_partition_id()).withColumn("_rid", F.monotonically_increasing_id())
               .checkpoint(eager=True))
     sizes = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_size"), F.min("_rid").alias("_first"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)

@@ -200,9 +200,14 @@ def payload_time() -> Column:
     return F.when(X.obj(), F.coalesce(F.when(n.isNotNull(), from_digits), iso))
 
 
-def normalize_time(log: DataFrame) -> DataFrame:
-    """Payload time of every record as one UTC timestamp, and producer skew."""
+def payload_times(log: DataFrame) -> DataFrame:
+    """Each record's log time ``ts``, its payload time as one UTC timestamp, and the producer's skew."""
     rows = payload_fields(log, ["timestamp"])
     out = records(rows.select(*POSITION, F.col("timestamp").alias("ts"), payload_time().alias("payload_ts")))
     skew = ((F.unix_micros("ts") - F.unix_micros("payload_ts")) / 1000).cast("long")
-    return out.select("partition", "offset", "payload_ts", skew.alias("skew_ms"))
+    return out.select(*POSITION, "ts", "payload_ts", skew.alias("skew_ms"))
+
+
+def normalize_time(log: DataFrame) -> DataFrame:
+    """Payload time of every record as one UTC timestamp, and producer skew."""
+    return payload_times(log).select("partition", "offset", "payload_ts", "skew_ms")

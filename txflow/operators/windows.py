@@ -12,6 +12,8 @@ log time among the records at lower offsets of its log partition.
 
 from __future__ import annotations
 
+from math import gcd
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -146,15 +148,22 @@ def lateness_profile(log: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- other window shapes
 
 def sliding_stats(pa: DataFrame, size="5 minutes", slide="1 minute") -> DataFrame:
-    """Sum, count and average per account over overlapping windows."""
+    """Sum, count and average per account over overlapping windows.
+
+    Rows are summed once into panes that no window cuts, and only the pane sums
+    are copied into the windows over them."""
     size_ms, slide_ms = duration_ms(size), duration_ms(slide)
-    w = F.window("ts", f"{size_ms} milliseconds", f"{slide_ms} milliseconds")
-    return (pa.groupBy("account", w.alias("w"))
-            .agg(F.count(F.lit(1)).alias("records"), F.sum(cents(F.col("amount"))).alias("_c"))
-            .select("account", F.unix_millis("w.start").alias("window_start"),
-                    F.unix_millis("w.end").alias("window_end"), "records",
-                    from_cents(F.col("_c")).alias("total"),
-                    (from_cents(F.col("_c")) / F.col("records")).alias("average")))
+    width = gcd(size_ms, slide_ms)
+    panes = (pa.groupBy("account", window_start_ms(F.col("ts"), width).alias("_pane"))
+             .agg(F.count(F.lit(1)).alias("_rows"), F.sum(cents(F.col("amount"))).alias("_c")))
+    last = F.col("_pane") - F.pmod(F.col("_pane"), F.lit(slide_ms))
+    earliest = F.col("_pane") + width - size_ms
+    first = earliest + F.pmod(-earliest, F.lit(slide_ms))
+    starts = F.when(first <= last, F.sequence(first, last, F.lit(slide_ms)))
+    return (panes.withColumn("window_start", F.explode(starts)).groupBy("account", "window_start")
+            .agg(F.sum("_rows").alias("records"), from_cents(F.sum("_c")).alias("total"))
+            .select("account", "window_start", (F.col("window_start") + size_ms).alias("window_end"), "records", "total",
+                    (F.col("total") / F.col("records")).alias("average")))
 
 
 def session_stats(pa: DataFrame, gap="30 seconds") -> DataFrame:

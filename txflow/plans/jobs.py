@@ -176,16 +176,11 @@ def producer_retry_copies(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fan_out(spark: SparkSession, folder: str) -> DataFrame:
-    """Run several independent streaming jobs off the same log, each with its
-    own checkpoint and output, and report how many records each consumed."""
+    """Run several independent streaming jobs off the same log at once, each with its own position and
+    output; return the position each has reached in every log partition."""
     root = job_folder(spark, "fan-out")
     streams.fan_out(spark, folder, root, "txn_log")
-    archived = spark.read.parquet(f"{root}/raw_archive/records").agg(F.count(F.lit(1)).alias("records"))
-    alerts = streams.read_alerts(spark, f"{root}/activity_alerts").agg(F.count(F.lit(1)).alias("records"))
-    balances = spark.read.parquet(f"{root}/balance_updates/updates").agg(F.count(F.lit(1)).alias("records"))
-    return (archived.select(F.lit("raw_archive").alias("job"), "records")
-            .unionByName(alerts.select(F.lit("activity_alerts").alias("job"), "records"))
-            .unionByName(balances.select(F.lit("balance_updates").alias("job"), "records")))
+    return streams.positions_reached(spark, root)
 
 
 # ---------------------------------------------------------------- ledger and changes
@@ -228,7 +223,7 @@ def ledger_load_job(spark: SparkSession, folder: str, now=None, ledger_folder: s
     staging.where(~ok).withColumn("reason", F.lit("account or amount missing")).write.mode("append").parquet(
         f"{root}/quarantine")
     accepted = staging.where(ok).select("batch_id", "account", "amount", "ts", "memo")
-    numbered = ordered.global_number(accepted, ["batch_id", "account", "amount", "ts", "memo"], name="_n")
+    numbered = ordered.number_any(accepted, "_n")
     taken = ledger.agg(F.max("id")).first()[0] or 0
     try:
         taken = max(taken, spark.read.parquet(f"{root}/appended").agg(F.max("id")).first()[0] or 0)

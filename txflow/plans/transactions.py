@@ -216,11 +216,7 @@ def dead_letter_summary(spark, folder):
 def producer_skew_profile(spark, folder):
     """Per UTC hour, how far producer clocks run from log time (median, 99th percentile, extremes)
     and how many payload times are unreadable: the input for choosing watermark delays."""
-    log = _log(spark, folder)
-    skew = parse.normalize_time(log).join(
-        logsrc.records(log.select(*logsrc.POSITION, "timestamp")).select("partition", "offset", "timestamp"),
-        ["partition", "offset"])
-    return skew.groupBy(utc_hour(F.col("timestamp")).alias("hour")).agg(
+    return parse.payload_times(_log(spark, folder)).groupBy(utc_hour(F.col("ts")).alias("hour")).agg(
         F.count(F.lit(1)).alias("records"), F.count_if(F.col("skew_ms").isNull()).alias("unreadable"),
         F.percentile_approx("skew_ms", [0.5, 0.99], 10_000).alias("_q"),
         F.min("skew_ms").alias("min_skew_ms"), F.max("skew_ms").alias("max_skew_ms")

@@ -21,6 +21,8 @@ than earlier batches, which a Kafka source does by construction.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -222,17 +224,29 @@ def dedupe_stream_job(spark: SparkSession, source: str, root: str, table: str |
     return run_batches(log_stream(spark, source, table, max_files=max_files), folder, handle, available_now)
 
 
+FANNED_OUT = {"activity_alerts": activity_alert_job, "balance_updates": balance_update_job, "raw_archive": dedupe_stream_job}
+
+
 def fan_out(spark: SparkSession, source: str, root: str, table: str | None = "txn_log",
-            available_now: bool = True) -> dict:
-    """Feed every record to several independent jobs, each with its own
+            available_now: bool = True) -> None:
+    """Feed every record to several independent jobs at the same time, each with its own
     checkpoint (its own position) and its own output folder."""
-    jobs = {
-        "activity_alerts": lambda r: activity_alert_job(spark, source, r, table, available_now=available_now),
-        "balance_updates": lambda r: balance_update_job(spark, source, r, table, available_now=available_now),
-        "raw_archive": lambda r: dedupe_stream_job(spark, source, r, table, available_now=available_now),
-    }
-    return {name: run(f"{root.rstrip('/')}/{name}") for name, run in jobs.items()}
-
+    with ThreadPoolExecutor(len(FANNED_OUT)) as pool:
+        runs = [pool.submit(job, spark, source, f"{root.rstrip('/')}/{name}", table, available_now=available_now)
+                for name, job in FANNED_OUT.items()]
+    for run in runs:
+        run.result()  # raises what the job raised
+
+
+def positions_reached(spark: SparkSession, root: str) -> DataFrame:
+    """Per job and log partition, the next offset that the job will read: ``job, partition, position``."""
+    reached = None
+    for name in FANNED_OUT:
+        marks = spark.read.parquet(JobFolder(f"{root.rstrip('/')}/{name}").part("marks"))
+        own = marks.groupBy("partition").agg((F.max("last_offset") + 1).alias("position")).select(
+            F.lit(name).alias("job"), "partition", "position")
+        reached = own if reached is None else reached.unionByName(own)
+    return reached
 
 
 # ---------------------------------------------------------------- stateful stream operators
