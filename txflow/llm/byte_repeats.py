@@ -8,14 +8,16 @@ together by that prefix: only starts within a period before a sampled suffix
 with an equal partner can begin a repeat, and only their full n-byte strings are
 brought together in the second step.
 
-Strings are compared by 64-bit hashes from running sums, the final ones by two
-independent hashes, so no text travels with a suffix.  Texts with equal copies
+Texts lie in blocks of a few megabytes.  A block names its strings by hashes and
+asks, in one packed row per hash bucket, which of them other blocks have too; the
+answer is one bit per string.  A string found often in a block is asked for once,
+so a passage that very many texts share stays small.  Texts with equal copies
 take part once, as every string in them is known to repeat.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +29,8 @@ from txflow.llm.common import slices, stored, utf8_bytes
 PERIOD = 73
 COVER = np.array([1, 2, 4, 8, 16, 32, 37, 55, 64])
 MIN_BYTES = 200
+BLOCK_BYTES = 2 << 20
+BUCKET_BYTES = 16 << 20  # text whose strings share a bucket, which bounds what one task compares
 VALUES = np.random.default_rng(7).integers(1, 1 << 63, (2, 256), dtype=np.uint64)
 BASE = 0xD1342543DE82EF95
 
@@ -44,55 +48,136 @@ class Rolling:
                 steps[0] = 1
                 setattr(self, name, np.cumprod(steps, dtype=np.uint64))
         sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(VALUES[which][data] * self.power[:len(data)])])
-        return ((sums[starts + size] - sums[starts]) * self.inverse[starts]).view(np.int64)
+        return (sums[starts + size] - sums[starts]) * self.inverse[starts]
 
 
-def suffixes(texts: DataFrame, starts: Callable[[int, list | None], np.ndarray], size: int, hashes: int) -> DataFrame:
-    """``ref, at, h0..`` for chosen starts of the texts ``ref, text, near``."""
-    names = [f"h{i}" for i in range(hashes)]
+def text_blocks(texts: DataFrame) -> DataFrame:
+    """``block, refs, ends, data``: the texts ``ref, text`` one after another, with where each one ends."""
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rolling = Rolling()
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, 1, 1 << 20):
-                rows = []
-                for ref, text, near in zip(*[c.to_pylist() for c in part.columns]):
-                    at = starts(len(text), near)
-                    data = np.frombuffer(text, np.uint8)
-                    rows.append([np.full(len(at), ref), at, *[rolling.hashes(data, at, size, i) for i in range(hashes)]])
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c).astype(np.int64)) for c in zip(*rows)],
-                                                 ["ref", "at", *names])
-
-    return texts.select("ref", "text", "near").mapInArrow(cut, "ref long, at long, " + ", ".join(f"{n} long" for n in names))
-
-
-def with_partner(rows: DataFrame, name: str) -> DataFrame:
-    """``ref, near``: per text the places whose hash occurs at another place too."""
-    rows = stored(rows, name)
-    keys = [c for c in rows.columns if c.startswith("h")]
-    shared = rows.groupBy(*keys).agg(F.count("*").alias("n")).where("n > 1").select(*keys)
-    return rows.join(shared, keys, "left_semi").groupBy("ref").agg(F.collect_list("at").alias("near"))
-
-
-def repeated_starts(texts: DataFrame, min_bytes: int) -> DataFrame:
-    """``ref, near``: where strings of ``min_bytes`` that occur elsewhere begin, for the distinct texts ``ref, text``."""
-    prefix = min_bytes - PERIOD + 1
-
-    def sampled(size: int, near: list | None) -> np.ndarray:
-        at = (np.arange(0, max(0, size - prefix + 1), PERIOD)[:, None] + COVER).ravel()
-        return at[at + prefix <= size]
-
-    def close_by(size: int, near: list | None) -> np.ndarray:
-        change = np.zeros(size + 1, np.int64)
-        at = np.array(near)
+            for part in slices(batch, 1, BLOCK_BYTES):
+                rows = part.column(1).to_pylist()
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([part.column(0).to_pylist()], pa.list_(pa.int64())),
+                     pa.array([np.cumsum([len(t) for t in rows])], pa.list_(pa.int64())),
+                     pa.array([b"".join(rows)], pa.binary())], ["refs", "ends", "data"])
+
+    joined = texts.select("ref", "text").mapInArrow(join, "refs array<long>, ends array<long>, data binary")
+    return stored(joined.withColumn("block", F.monotonically_increasing_id()), "text-blocks")
+
+
+class Strings:
+    """The strings of ``size`` bytes at some places of a block, each different one named once, by bucket."""
+
+    def __init__(self, rolling: Rolling, data: np.ndarray, starts: np.ndarray, size: int, buckets: int):
+        self.starts = starts
+        names, first, self.which, self.count = np.unique(
+            rolling.hashes(data, starts, size), return_index=True, return_inverse=True, return_counts=True)
+        bucket = (rolling.hashes(data, starts[first], size, 1) % np.uint64(buckets)).astype(np.int64)
+        self.order = np.argsort(bucket, kind="stable")
+        self.names, sizes = names[self.order], np.bincount(bucket, minlength=buckets)
+        self.ends = np.cumsum(sizes)
+        self.begins = self.ends - sizes
+
+    def repeated(self, answers: list[dict]) -> np.ndarray:
+        """The places whose string occurs again, in this block or, by the ``answers``, in another."""
+        elsewhere = np.zeros(len(self.names), bool)
+        for answer in answers:
+            a, b = self.begins[answer["bucket"]], self.ends[answer["bucket"]]
+            elsewhere[a:b] = np.unpackbits(np.frombuffer(answer["found"], np.uint8), count=b - a)
+        known = self.count > 1
+        known[self.order] |= elsewhere
+        return self.starts[known[self.which]]
+
+
+class Reader:
+    """What each step works out anew from a block and the answers so far."""
+
+    def __init__(self, min_bytes: int, buckets: int):
+        self.rolling, self.min_bytes, self.buckets = Rolling(), min_bytes, buckets
+
+    def sampled(self, data: np.ndarray, ends: np.ndarray) -> Strings:
+        prefix, starts = self.min_bytes - PERIOD + 1, []
+        for begin, end in zip([0, *ends[:-1]], ends):
+            at = (np.arange(begin, max(begin, end - prefix + 1), PERIOD)[:, None] + COVER).ravel()
+            starts.append(at[at + prefix <= end])
+        return Strings(self.rolling, data, np.concatenate(starts).astype(np.int64), prefix, self.buckets)
+
+    def close_by(self, data: np.ndarray, ends: np.ndarray, answers: list[dict]) -> Strings:
+        """Full strings at the places up to a period before a sampled suffix that has a partner."""
+        at, change = self.sampled(data, ends).repeated(answers), np.zeros(len(data) + 1, np.int64)
         np.add.at(change, np.maximum(at - PERIOD + 1, 0), 1)
         np.add.at(change, at + 1, -1)
         found = np.flatnonzero(np.cumsum(change) > 0)
-        return found[found + min_bytes <= size]
-
-    near = with_partner(suffixes(texts.withColumn("near", F.lit(None).cast("array<long>")), sampled, prefix, 1),
-                        "sampled-suffixes")
-    return with_partner(suffixes(texts.join(near, "ref"), close_by, min_bytes, 2), "full-prefixes")
+        inside = found + self.min_bytes <= ends[np.searchsorted(ends, found, "right")]
+        return Strings(self.rolling, data, found[inside], self.min_bytes, self.buckets)
+
+
+def found_elsewhere(asked: DataFrame, width: str, name: str) -> DataFrame:
+    """``block, name``: for each ``bucket, block, names`` row, one bit per name that another block asked for too."""
+
+    def compare(table: pa.Table) -> pa.Table:
+        parts = [np.frombuffer(x, width) for x in table["names"].to_pylist()]
+        names = np.concatenate(parts)
+        order = np.argsort(names, kind="stable")
+        same = names[order][1:] == names[order][:-1]
+        found = np.zeros(len(names), bool)
+        found[order[1:][same]] = found[order[:-1][same]] = True
+        bits = [np.packbits(x).tobytes() for x in np.split(found, np.cumsum([len(x) for x in parts])[:-1])]
+        return pa.table({"block": table["block"], "bucket": table["bucket"], "found": pa.array(bits, pa.binary())})
+
+    answers = asked.groupBy("bucket").applyInArrow(compare, "block long, bucket int, found binary")
+    return answers.groupBy("block").agg(F.collect_list(F.struct("bucket", "found")).alias(name))
+
+
+def repeated_spans(texts: DataFrame, min_bytes: int) -> DataFrame:
+    """``ref, spans``: the stretches of each text covered by strings of ``min_bytes`` that occur elsewhere."""
+    blocks = text_blocks(texts)
+    total = blocks.agg(F.sum(F.octet_length("data").cast("long"))).first()[0] or 0
+    buckets = max(32, total // BUCKET_BYTES)
+
+    def ask(width: str, step: str):
+        def names(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            reader = Reader(min_bytes, buckets)
+            for batch in batches:
+                for row in batch.to_pylist():
+                    data, ends = np.frombuffer(row["data"], np.uint8), np.array(row["ends"])
+                    strings = reader.sampled(data, ends) if step == "sampled" else reader.close_by(
+                        data, ends, row["sampled"] or [])
+                    # The upper half of a hash is enough where a chance hit only costs a second look.
+                    sent = (strings.names >> np.uint64(64 - 8 * np.dtype(width).itemsize)).astype(width)
+                    filled = np.flatnonzero(strings.ends > strings.begins)
+                    yield pa.record_batch(
+                        [pa.array(filled, pa.int32()), pa.repeat(pa.scalar(row["block"], pa.int64()), len(filled)),
+                         pa.array([sent[strings.begins[b]:strings.ends[b]].tobytes() for b in filled], pa.binary())],
+                        ["bucket", "block", "names"])
+        return names
+
+    def cover(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        reader = Reader(min_bytes, buckets)
+        for batch in batches:
+            for row in batch.to_pylist():
+                data, ends = np.frombuffer(row["data"], np.uint8), np.array(row["ends"])
+                at = reader.close_by(data, ends, row["sampled"] or []).repeated(row["full"] or [])
+                fresh = np.flatnonzero(np.diff(at, prepend=-min_bytes - 1) > min_bytes)
+                text = np.searchsorted(ends, at, "right")
+                fresh = np.union1d(fresh, np.flatnonzero(np.diff(text, prepend=-1)))
+                last = np.append(fresh[1:], len(at))[:len(fresh)] - 1
+                begins = np.append(0, ends[:-1])[text[fresh]]
+                spans: dict[int, list] = {}
+                for t, a, b in zip(text[fresh].tolist(), (at[fresh] - begins).tolist(), (at[last] + min_bytes - begins).tolist()):
+                    spans.setdefault(t, []).append({"start": a, "end": b})
+                yield pa.record_batch(
+                    [pa.array([row["refs"][t] for t in spans], pa.int64()),
+                     pa.array(list(spans.values()), pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])))],
+                    ["ref", "spans"])
+
+    asked = "bucket int, block long, names binary"
+    sampled = found_elsewhere(blocks.select("block", "ends", "data").mapInArrow(ask("<u4", "sampled"), asked), "<u4", "sampled")
+    once = blocks.join(stored(sampled, "sampled-suffixes"), "block", "left")
+    full = found_elsewhere(once.drop("refs").mapInArrow(ask("<u8", "full"), asked), "<u8", "full")
+    return once.join(full, "block", "left").mapInArrow(cover, "ref long, spans array<struct<start:long,end:long>>")
 
 
 def cut_repeats(docs: DataFrame, text: str = "text", key: str = "doc_id", min_bytes: int = MIN_BYTES) -> DataFrame:
@@ -107,35 +192,29 @@ def cut_repeats(docs: DataFrame, text: str = "text", key: str = "doc_id", min_by
     copies = docs.where(F.octet_length(text) >= min_bytes).groupBy(ref.alias("ref")).agg(
         F.count("*").alias("copies"), F.min(key).alias("one"))
     source = docs.select(F.col(key).alias("doc_key"), ref.alias("ref"), utf8_bytes(F.col(text)).alias("text"))
-    texts = stored(source.join(copies, "ref").where(F.col("doc_key").eqNullSafe(F.col("one")))
-                   .select("ref", "text"), "distinct-texts")
-    starts = repeated_starts(texts, min_bytes)
-    found = copies.select("ref", "copies").join(starts, "ref", "left")
+    texts = source.join(copies, "ref").where(F.col("doc_key").eqNullSafe(F.col("one"))).select("ref", "text")
+    found = copies.select("ref", "copies").join(repeated_spans(texts, min_bytes), "ref", "left")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, 1):
-                rows = [remaining(t, c or 0, near, min_bytes) for t, c, near in zip(*[x.to_pylist() for x in part.columns[1:]])]
+                rows = [remaining(t, c or 0, spans) for t, c, spans in zip(*[x.to_pylist() for x in part.columns[1:]])]
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), *[pa.array(x, pa.int64()) for x in list(zip(*rows))[:3]],
                      pa.array([r[3] for r in rows], pa.binary())], [key, "n_bytes", "n_removed", "n_spans", "kept"])
 
     kind = docs.schema[key].dataType.simpleString()
-    return source.join(found, "ref", "left").select("doc_key", "text", "copies", "near").mapInArrow(
+    return source.join(found, "ref", "left").select("doc_key", "text", "copies", "spans").mapInArrow(
         cut, f"`{key}` {kind}, n_bytes long, n_removed long, n_spans long, kept binary")
 
 
-def remaining(text: bytes, copies: int, near: list | None, min_bytes: int) -> tuple[int, int, int, bytes]:
+def remaining(text: bytes, copies: int, spans: list[dict] | None) -> tuple[int, int, int, bytes]:
     """Length, removed bytes, removed runs and what is left of a text."""
     if copies > 1:
         return len(text), len(text), 1, b""
-    if not near:
-        return len(text), 0, 0, text
-    change = np.zeros(len(text) + 1, np.int64)
-    at = np.array(near)
-    np.add.at(change, at, 1)
-    np.add.at(change, at + min_bytes, -1)
-    gone = np.cumsum(change)[:-1] > 0
-    spans = int(np.count_nonzero(np.diff(gone.astype(np.int8), prepend=0) == 1))
-    return len(text), int(gone.sum()), spans, np.frombuffer(text, np.uint8)[~gone].tobytes()
-
+    kept, done = [], 0
+    for span in spans or []:
+        kept.append(text[done:span["start"]])
+        done = span["end"]
+    left = b"".join([*kept, text[done:]])
+    return len(text), len(text) - len(left), len(kept), left
