@@ -226,6 +226,14 @@ def test_edited_benchmark_items_are_found(spark, docs, rows):
     assert decontamination.drop_leaking(df, bench).count() == len(rows)
 
 
+def test_short_benchmark_items_match_whole_words_and_drop_nothing(spark):
+    df = spark.createDataFrame([(1, "A cat"), (2, "Catalogue, a."), (3, "no such word")], "doc_id long, text string")
+    bench = spark.createDataFrame([(1, "A"), (2, "cat!")], "item_id long, text string")
+    got = {(r["doc_id"], r["item_id"], r["start"], r["end"]) for r in decontamination.find_leaks(df, bench).collect()}
+    assert got == {(1, 1, 0, 1), (2, 1, 11, 12), (1, 2, 2, 5)}
+    assert decontamination.drop_leaking(df, bench).count() == 3
+
+
 def test_languages_of_held_out_documents(spark, none):
     df = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "documents.parquet"))
     test = held_out(F.col("doc_id"), 4, 2)
@@ -239,4 +247,12 @@ def test_long_texts_alone_teach_a_language(spark):
     r = random.Random(4)
     rows = [(1, sentence(r, 50), "aa"), (2, sentence(r, 5000), "bb")]  # invented texts and languages
     known = language.learn_dictionaries(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
-    assert {k: len(v) for k, v in known.items()} == {"aa": len(rows[0][1]), "bb": 16_000}
+    assert {k: len(v) for k, v in known.items()} == {"aa": len(rows[0][1]), "bb": len(rows[1][1])}
+
+
+def test_repeated_rows_leave_every_language_its_dictionary(spark):
+    r = random.Random(8)
+    texts = [(sentence(r, 40), f"l{i}") for i in range(8)]  # invented: a thousand equal rows per language
+    rows = [(i * 1000 + n, text, lang) for i, (text, lang) in enumerate(texts) for n in range(1000)]
+    known = language.learn_dictionaries(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert {k: v.decode() for k, v in known.items()} == {lang: text for text, lang in texts}

@@ -21,6 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,6 +33,7 @@ MIN_BYTES = 200
 BLOCK_BYTES = 2 << 20
 BUCKET_BYTES = 16 << 20  # text whose strings share a bucket, which bounds what one task compares
 VALUES = np.random.default_rng(7).integers(1, 1 << 63, (2, 256), dtype=np.uint64)
+COUNTS = ("n_bytes", "n_removed", "n_spans")
 BASE = 0xD1342543DE82EF95
 
 
@@ -52,18 +54,21 @@ class Rolling:
 
 
 def text_blocks(texts: DataFrame) -> DataFrame:
-    """``block, refs, ends, data``: the texts ``ref, text`` one after another, with where each one ends."""
+    """``block, keys, alone, ends, data``: the texts one after another, compressed, with where each one ends."""
+    kind = texts.schema["key"].dataType.simpleString()
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        press = zstandard.ZstdCompressor(3)
         for batch in batches:
             for part in slices(batch, 1, BLOCK_BYTES):
                 rows = part.column(1).to_pylist()
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([part.column(0).to_pylist()], pa.list_(pa.int64())),
+                    [*[pa.ListArray.from_arrays(pa.array([0, len(rows)], pa.int32()), c) for c in (part.column(0), part.column(2))],
                      pa.array([np.cumsum([len(t) for t in rows])], pa.list_(pa.int64())),
-                     pa.array([b"".join(rows)], pa.binary())], ["refs", "ends", "data"])
+                     pa.array([press.compress(b"".join(rows))], pa.binary())], ["keys", "alone", "ends", "data"])
 
-    joined = texts.select("ref", "text").mapInArrow(join, "refs array<long>, ends array<long>, data binary")
+    joined = texts.select("key", "text", "alone").mapInArrow(
+        join, f"keys array<{kind}>, alone array<boolean>, ends array<long>, data binary")
     return stored(joined.withColumn("block", F.monotonically_increasing_id()), "text-blocks")
 
 
@@ -96,6 +101,10 @@ class Reader:
 
     def __init__(self, min_bytes: int, buckets: int):
         self.rolling, self.min_bytes, self.buckets = Rolling(), min_bytes, buckets
+        self.press = zstandard.ZstdDecompressor()
+
+    def opened(self, row: dict) -> tuple[np.ndarray, np.ndarray]:
+        return np.frombuffer(self.press.decompress(row["data"]), np.uint8), np.array(row["ends"])
 
     def sampled(self, data: np.ndarray, ends: np.ndarray) -> Strings:
         prefix, starts = self.min_bytes - PERIOD + 1, []
@@ -131,10 +140,13 @@ def found_elsewhere(asked: DataFrame, width: str, name: str) -> DataFrame:
     return answers.groupBy("block").agg(F.collect_list(F.struct("bucket", "found")).alias(name))
 
 
-def repeated_spans(texts: DataFrame, min_bytes: int) -> DataFrame:
-    """``ref, spans``: the stretches of each text covered by strings of ``min_bytes`` that occur elsewhere."""
+def without_repeats(texts: DataFrame, min_bytes: int) -> DataFrame:
+    """``key, n_bytes, n_removed, n_spans, kept`` for each of the different texts ``key, text, alone``.
+
+    Texts that are not ``alone`` only take part in the comparison."""
+    kind = texts.schema["key"].dataType.simpleString()
     blocks = text_blocks(texts)
-    total = blocks.agg(F.sum(F.octet_length("data").cast("long"))).first()[0] or 0
+    total = blocks.agg(F.sum(F.element_at("ends", -1))).first()[0] or 0
     buckets = max(32, total // BUCKET_BYTES)
 
     def ask(width: str, step: str):
@@ -142,7 +154,7 @@ def repeated_spans(texts: DataFrame, min_bytes: int) -> DataFrame:
             reader = Reader(min_bytes, buckets)
             for batch in batches:
                 for row in batch.to_pylist():
-                    data, ends = np.frombuffer(row["data"], np.uint8), np.array(row["ends"])
+                    data, ends = reader.opened(row)
                     strings = reader.sampled(data, ends) if step == "sampled" else reader.close_by(
                         data, ends, row["sampled"] or [])
                     # The upper half of a hash is enough where a chance hit only costs a second look.
@@ -157,27 +169,27 @@ def repeated_spans(texts: DataFrame, min_bytes: int) -> DataFrame:
     def cover(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reader = Reader(min_bytes, buckets)
         for batch in batches:
-            for row in batch.to_pylist():
-                data, ends = np.frombuffer(row["data"], np.uint8), np.array(row["ends"])
+            for keys, row in zip(batch["keys"], batch.select([c for c in batch.schema.names if c != "keys"]).to_pylist()):
+                data, ends = reader.opened(row)
                 at = reader.close_by(data, ends, row["sampled"] or []).repeated(row["full"] or [])
-                fresh = np.flatnonzero(np.diff(at, prepend=-min_bytes - 1) > min_bytes)
-                text = np.searchsorted(ends, at, "right")
-                fresh = np.union1d(fresh, np.flatnonzero(np.diff(text, prepend=-1)))
-                last = np.append(fresh[1:], len(at))[:len(fresh)] - 1
-                begins = np.append(0, ends[:-1])[text[fresh]]
-                spans: dict[int, list] = {}
-                for t, a, b in zip(text[fresh].tolist(), (at[fresh] - begins).tolist(), (at[last] + min_bytes - begins).tolist()):
-                    spans.setdefault(t, []).append({"start": a, "end": b})
-                yield pa.record_batch(
-                    [pa.array([row["refs"][t] for t in spans], pa.int64()),
-                     pa.array(list(spans.values()), pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])))],
-                    ["ref", "spans"])
+                change = np.zeros(len(data) + 1, np.int64)
+                np.add.at(change, at, 1)
+                np.add.at(change, at + min_bytes, -1)
+                gone, out = np.cumsum(change)[:-1] > 0, []
+                for begin, end in zip([0, *ends[:-1]], ends):
+                    own = gone[begin:end]
+                    runs = np.count_nonzero(np.diff(own.astype(np.int8), prepend=0) == 1)
+                    out.append((end - begin, np.count_nonzero(own), runs, data[begin:end][~own].tobytes()))
+                columns = [keys.values, *[pa.array(c, t) for c, t in zip(zip(*out), [pa.int64()] * 3 + [pa.binary()])]]
+                yield pa.RecordBatch.from_arrays(columns, ["key", *COUNTS, "kept"]).filter(pa.array(row["alone"]))
 
     asked = "bucket int, block long, names binary"
     sampled = found_elsewhere(blocks.select("block", "ends", "data").mapInArrow(ask("<u4", "sampled"), asked), "<u4", "sampled")
     once = blocks.join(stored(sampled, "sampled-suffixes"), "block", "left")
-    full = found_elsewhere(once.drop("refs").mapInArrow(ask("<u8", "full"), asked), "<u8", "full")
-    return once.join(full, "block", "left").mapInArrow(cover, "ref long, spans array<struct<start:long,end:long>>")
+    # Both uses of ``once`` read the same columns, so its blocks are moved a single time.
+    full = found_elsewhere(once.mapInArrow(ask("<u8", "full"), asked), "<u8", "full")
+    return once.join(full, "block", "left").mapInArrow(
+        cover, f"key {kind}, n_bytes long, n_removed long, n_spans long, kept binary")
 
 
 def cut_repeats(docs: DataFrame, text: str = "text", key: str = "doc_id", min_bytes: int = MIN_BYTES) -> DataFrame:
@@ -188,33 +200,15 @@ def cut_repeats(docs: DataFrame, text: str = "text", key: str = "doc_id", min_by
     """
     if min_bytes < 2 * PERIOD:
         raise ValueError(f"min_bytes must be at least {2 * PERIOD}")
-    ref = F.xxhash64(F.coalesce(text, F.lit("")))
-    copies = docs.where(F.octet_length(text) >= min_bytes).groupBy(ref.alias("ref")).agg(
-        F.count("*").alias("copies"), F.min(key).alias("one"))
-    source = docs.select(F.col(key).alias("doc_key"), ref.alias("ref"), utf8_bytes(F.col(text)).alias("text"))
-    texts = source.join(copies, "ref").where(F.col("doc_key").eqNullSafe(F.col("one"))).select("ref", "text")
-    found = copies.select("ref", "copies").join(repeated_spans(texts, min_bytes), "ref", "left")
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch, 1):
-                rows = [remaining(t, c or 0, spans) for t, c, spans in zip(*[x.to_pylist() for x in part.columns[1:]])]
-                yield pa.RecordBatch.from_arrays(
-                    [part.column(0), *[pa.array(x, pa.int64()) for x in list(zip(*rows))[:3]],
-                     pa.array([r[3] for r in rows], pa.binary())], [key, "n_bytes", "n_removed", "n_spans", "kept"])
-
-    kind = docs.schema[key].dataType.simpleString()
-    return source.join(found, "ref", "left").select("doc_key", "text", "copies", "spans").mapInArrow(
-        cut, f"`{key}` {kind}, n_bytes long, n_removed long, n_spans long, kept binary")
-
-
-def remaining(text: bytes, copies: int, spans: list[dict] | None) -> tuple[int, int, int, bytes]:
-    """Length, removed bytes, removed runs and what is left of a text."""
-    if copies > 1:
-        return len(text), len(text), 1, b""
-    kept, done = [], 0
-    for span in spans or []:
-        kept.append(text[done:span["start"]])
-        done = span["end"]
-    left = b"".join([*kept, text[done:]])
-    return len(text), len(text) - len(left), len(kept), left
+    rows = docs.select(F.col(key).alias("key"), utf8_bytes(F.col(text)).alias("text")).withColumn(
+        "n_bytes", F.octet_length("text").cast("long"))
+    short = rows.where(F.col("n_bytes") < min_bytes).select("key", "n_bytes", F.lit(0).alias("n_removed"),
+                                                            F.lit(0).alias("n_spans"), F.col("text").alias("kept"))
+    long = rows.where(F.col("n_bytes") >= min_bytes).withColumn("ref", F.xxhash64("text"))
+    copied = long.groupBy("ref").agg(F.count("*").alias("copies"), F.min("key").alias("one")).where("copies > 1")
+    judged = long.join(copied, "ref", "left")
+    whole = judged.where("copies is not null").select(
+        "key", "n_bytes", F.col("n_bytes").alias("n_removed"), F.lit(1).alias("n_spans"), F.lit(b"").alias("kept"))
+    texts = judged.where(F.col("copies").isNull() | F.col("key").eqNullSafe(F.col("one"))).select(
+        "key", "text", F.col("copies").isNull().alias("alone"))
+    return without_repeats(texts, min_bytes).unionByName(whole).unionByName(short).withColumnRenamed("key", key)

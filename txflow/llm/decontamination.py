@@ -7,7 +7,8 @@ pass over the text.  Each candidate is verified with Myers' bit-parallel edit
 distance.
 
 Texts are compared as lower-case words separated by single spaces, so case,
-punctuation and line breaks do not count as edits.
+punctuation and line breaks do not count as edits.  An item too short to allow
+an edit has to appear as whole words.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from pyspark.sql import functions as F
 GAP = re.compile(r"[\W_]+")
 WORD = re.compile(r"[^\W_]+")
 ERROR_RATE = 0.05
+PROOF_WORDS, PROOF_LETTERS = 5, 50
 BLOCK_BYTES = 16 << 20
 
 
@@ -98,6 +100,8 @@ class Matcher:
             key, errors, pattern = self.items[item]
             done = -1
             for guess in sorted(guesses):
+                if not errors and (letters[max(0, guess - 1):guess] + letters[guess + pattern.size:guess + pattern.size + 1]).strip(" "):
+                    continue  # begins or ends inside a word
                 low = max(0, guess - errors)
                 if guess + pattern.size - errors <= done:
                     continue  # inside a place already verified
@@ -162,10 +166,19 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", key: s
     return out
 
 
+def proves_leak(text: Column) -> Column:
+    """Whether an item is long enough for its appearance to be no coincidence, also where no spaces part words."""
+    return (F.regexp_count(text, F.lit(r"[\p{L}\p{N}]+")) >= PROOF_WORDS) | (
+        F.regexp_count(text, F.lit(r"[\p{L}\p{N}]")) >= PROOF_LETTERS)
+
+
 def drop_leaking(docs: DataFrame, benchmark: DataFrame, text: str = "text", item_text: str = "text",
                  item_key: str = "item_id", error_rate: float = ERROR_RATE) -> DataFrame:
-    """The documents in which no benchmark item appears, with all their columns."""
+    """The documents in which no benchmark item appears, with all their columns.
+
+    Items of fewer than ``PROOF_WORDS`` words and ``PROOF_LETTERS`` letters, which occur in any text, drop nothing;
+    ``find_leaks`` reports them like all others."""
     item_type = benchmark.schema[item_key].dataType.simpleString()
-    for items in item_blocks(benchmark, item_text, item_key):
+    for items in item_blocks(benchmark.where(proves_leak(F.col(item_text))), item_text, item_key):
         docs = docs.where(F.size(leaks_in(F.col(text), items, item_type, error_rate)) == 0)
     return docs

@@ -23,39 +23,44 @@ from pyspark.sql import functions as F
 UNDETERMINED = "und"
 BLOCK_BYTES = 4096
 LEVEL = 7
+PIECES = 4
 
 
 @dataclass(frozen=True)
 class Sample:
-    """Bounds of the labelled sample: documents per language, the
-    characters taken of each, and the bytes of text kept in a dictionary."""
+    """Bounds of the labelled sample: texts per language, and bytes of text kept in a dictionary."""
 
     documents: int = 96
-    max_chars: int = 16_000
     dictionary_bytes: int = 110_000
 
 
-def learn_dictionaries(labelled: DataFrame, text: str = "text", lang: str = "lang", key: str = "doc_id",
+def learn_dictionaries(labelled: DataFrame, text: str = "text", lang: str = "lang",
                        sample: Sample = Sample()) -> dict[str, bytes]:
-    """Dictionary text per language from a hash sample of ``labelled``.
+    """Dictionary text per language from a hash sample of the different texts of ``labelled``.
 
-    Rows without text or language teach nothing.  The sample is drawn by a
-    hash of ``key`` and text, so it does not depend on file order; a language
-    with few documents gives all of them.  Of a long text only the start is used.
+    Rows without text or language teach nothing, repeated texts count once, and a
+    language with few texts gives all of them, so every language gets a dictionary.
+    A text longer than its share of the dictionary gives ``PIECES`` pieces from
+    across it.
     """
-    usable = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang"), F.col(key).alias("key")).where(
+    usable = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).where(
         F.col("text").isNotNull() & F.col("lang").isNotNull() & (F.col("text") != ""))
-    sizes = {r["lang"]: r["n"] for r in usable.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).collect()}
+    place = F.shiftrightunsigned(F.xxhash64("text"), 11) / (1 << 53)
+    sizes = {r["lang"]: r["count"] for r in usable.select("lang", place).distinct().groupBy("lang").count().collect()}
     if not sizes:
         return {}
-    place = F.pmod(F.xxhash64("key", "text"), F.lit(1 << 30)) / (1 << 30)
-    share = F.create_map(*[F.lit(x) for k, n in sizes.items() for x in (k, min(1.0, sample.documents / n))])
-    drawn = usable.where(place < share[F.col("lang")]).select(
-        "lang", F.substring("text", 1, sample.max_chars).alias("text"), place.alias("place"))
+    # A half more than wanted is drawn, so that chance leaves enough; the first ones are kept.
+    share = F.create_map(*[F.lit(x) for k, n in sizes.items() for x in (k, min(1.0, 1.5 * sample.documents / n))])
+    room = F.create_map(*[F.lit(x) for k, n in sizes.items()
+                          for x in (k, sample.dictionary_bytes // min(n, sample.documents))])[F.col("lang")]
+    step, length = F.length("text") / PIECES, (room / PIECES).cast("int")
+    pieces = F.concat_ws("\n", *[F.substring("text", (step * i).cast("int") + 1, length) for i in range(PIECES)])
+    drawn = usable.withColumn("place", place).where(F.col("place") < share[F.col("lang")]).select(
+        "lang", "place", F.when(F.length("text") <= room, F.col("text")).otherwise(pieces).alias("text")).distinct()
     texts: dict[str, list[tuple[float, str]]] = {k: [] for k in sizes}
     for r in drawn.collect():
         texts[r["lang"]].append((r["place"], r["text"]))
-    return {k: "\n".join(t.lower() for _, t in sorted(v)).encode()[-sample.dictionary_bytes:]
+    return {k: "\n".join(t.lower() for _, t in sorted(v)[:sample.documents]).encode()[-sample.dictionary_bytes:]
             for k, v in sorted(texts.items()) if v}
 
 

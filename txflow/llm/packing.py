@@ -15,6 +15,7 @@ bounded size and the sequences left unfilled at its end stay a tiny share.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -36,6 +37,22 @@ CACHED_WORDS = 400_000
 GROUP_SEQUENCES = 32_768
 
 
+WORD_END = re.compile(rb"(?<=[a-z0-9])(?=[.,](?:[\t-\r ]|\Z))")
+
+
+def words_of(text: bytes) -> list[bytes]:
+    """Words that have the text's ids, in turn, with as few different ones as is cheap to get.
+
+    The vocabulary knows small letters only and takes a full stop or comma after a
+    word by itself, so capitals and such marks would only make new words of known
+    ones.  Texts with combining marks, which may join with a small letter alone,
+    or with what may become a special token are split as they are.
+    """
+    if b"\xcc" in text or b"\xcd" in text or b"<|" in text:
+        return text.split()
+    return WORD_END.sub(b" ", text.lower()).split()
+
+
 class WordEncoder:
     """Token ids of many texts, each distinct word being encoded once.
 
@@ -70,7 +87,7 @@ class WordEncoder:
         """All ids one after another, and the number of ids of each text with its end id."""
         if len(self.place) > CACHED_WORDS:
             self.forget()
-        docs = [[*t.split(), None] for t in texts]
+        docs = [[*words_of(t), None] for t in texts]
         if new := list(set(chain.from_iterable(docs)) - self.place.keys()):
             self.learn(new)
         counts = np.fromiter(map(len, docs), np.int64, len(docs))

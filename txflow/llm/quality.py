@@ -19,6 +19,8 @@ from string import ascii_lowercase, ascii_uppercase, digits
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from txflow.llm.common import stored
+
 SPACE = " \t\n\x0b\x0c\r"
 SYMBOLS = "#*$%&|<>"
 WINDOW_WORDS = 5
@@ -97,7 +99,8 @@ def learn_references(docs: DataFrame, text: str = "text", lang: str = "lang") ->
     size = 7
     classes = {r["lang"]: [r[f"c{i}"] for i in range(size)] for r in counts.groupBy("lang").agg(
         *[F.sum(F.col("c")[i]).alias(f"c{i}") for i in range(size)]).collect()}
-    words = usable.select("lang", F.explode(word_array(F.lower("text"))).alias("word")).groupBy("lang", "word").count()
+    words = stored(usable.select("lang", F.explode(word_array(F.lower("text"))).alias("word")).groupBy("lang", "word").count(),
+                   "word-counts")
     totals = {r["lang"]: r["n"] for r in words.groupBy("lang").agg(F.sum("count").alias("n")).collect()}
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
     common: dict[str, dict[str, float]] = {k: {} for k in totals}

@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txflow.llm.common import stored
+from txflow.session import shuffle_partitions
 
 START, SYSTEM, USER, ASSISTANT = range(4)  # the role that spoke last; a turn's code has 0 for any other role
 FOLLOWS = {START: (SYSTEM, USER), SYSTEM: (USER,), USER: (ASSISTANT,), ASSISTANT: (USER,)}
@@ -267,8 +268,10 @@ def repair(judged: DataFrame) -> DataFrame:
           for code, name in ((BLANK, "blank"), (REPEATED, "duplicate"), (CUT, "truncated"))],
         F.count_if("illegal").alias("illegal"))
     kind = judged.schema["conv_id"].dataType.simpleString()
-    codes = judged.select("conv_id", "place", "code").repartition("conv_id").sortWithinPartitions("conv_id", "place")
-    found = codes.select("conv_id", "code").mapInArrow(search_in_order, f"conv_id {kind}, cost long, audit string")
+    codes = judged.select("conv_id", "place", "code").repartition(
+        shuffle_partitions(judged.sparkSession), "conv_id").sortWithinPartitions("conv_id", "place")
+    found = stored(codes.select("conv_id", "code").mapInArrow(search_in_order, f"conv_id {kind}, cost long, audit string"),
+                   "turn-edits")
     return facts.join(found.withColumnRenamed("conv_id", "_id"), F.col("conv_id").eqNullSafe(F.col("_id"))).drop("_id")
 
 
