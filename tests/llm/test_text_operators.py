@@ -118,6 +118,20 @@ def test_repeated_lines_are_judged_by_the_words_of_the_whole_run(spark):
     assert [r["text"] for r in got.orderBy("doc_id").collect()] == [texts[0], "new", "new", texts[3]]
 
 
+def test_copies_keep_shared_lines_until_they_are_dropped_whole(spark):
+    r = random.Random(8)
+    lines, passage = [sentence(r, 12) for _ in range(20)], [sentence(r, 15) for _ in range(4)]
+    other = [sentence(r, 12) for _ in range(20)]
+    texts = {1: passage + other, 2: lines[:10] + passage + lines[10:], 3: lines[:10] + passage + lines[10:],
+             4: lines[:10] + passage + lines[10:15] + [sentence(r, 12)] + lines[16:], 5: other[:4] + [sentence(r, 30)]}
+    table = spark.createDataFrame([(k, "\n".join(v)) for k, v in texts.items()], "doc_id long, text string")
+    cut = line_repeats.drop_repeated_lines(table, leave_copies=True)
+    got = {x["doc_id"]: x["text"].split("\n") for x in cut.collect()}
+    assert got[1] == texts[1] and got[2] == lines and got[5] == texts[5][4:]
+    assert got[3][:10] == lines[:10] and got[4][:10] == lines[:10]
+    assert sorted(x["doc_id"] for x in near_copies.drop_near_copies(cut).collect()) == [1, 2, 5]
+
+
 def test_byte_repeats_match_every_string(docs, none, rows):
     data = [(k, (t or "").encode()) for k, t, *_ in rows]
     count = Counter(b[i:i + 200] for _, b in data for i in range(len(b) - 199))
