@@ -20,8 +20,11 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Every document, without the runs of lines that an earlier one holds."""
-    return line_repeats.drop_repeated_lines(docs)
+    """Every document, without the runs of lines that an earlier one holds.
+
+    Copies keep what they share with each other: the next stage drops them whole.
+    """
+    return line_repeats.drop_repeated_lines(docs, leave_copies=True)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
