@@ -64,8 +64,8 @@ def line_windows(run_lines: int, run_words: int) -> Column:
 def shingle_sketch(text: Column) -> Column:
     """The smallest hashes of the different runs of ``COPY_WORDS`` words."""
     def smallest(words: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.greatest(F.size(words) - COPY_WORDS + 1, F.lit(1)))
-        hashes = F.transform(starts, lambda i: F.hash(F.slice(words, i, COPY_WORDS)))
+        starts = F.sequence(F.lit(0), F.greatest(F.size(words) - COPY_WORDS, F.lit(0)))
+        hashes = F.transform(starts, lambda i: F.hash(*[F.get(words, i + j) for j in range(COPY_WORDS)]))
         return F.slice(F.sort_array(F.array_distinct(hashes)), 1, SKETCH_SHINGLES)
 
     # Splitting happens once a text because the words are bound to a lambda's argument.
