@@ -30,9 +30,9 @@ def changes(spark):
     return log(spark, [*rows, (0, 9, T0, rows[0][3])], cdc.LIMITS_TOPIC)  # the first one is sent again
 
 
-def limit_of(account, ms, usual):
+def limit_of(account, ms, usual, events=CHANGES):
     latest = {}
-    for id_, op, lsn, at, *row in CHANGES:
+    for id_, op, lsn, at, *row in events:
         if at <= ms and lsn > latest.get(id_, (0,))[0]:
             latest[id_] = (lsn, op, row)
     found = [row[1] for _, op, row in latest.values() if op != "d" and row[0] == account and row[1] is not None]
@@ -60,3 +60,19 @@ def test_late_records_change_the_sums_after_them(spark):
                               amount < 0 and limit is not None and spent[day] / 100 > limit)
     got = {(r[0], r[1]): tuple(r)[2:] for r in limits.read_watched(spark, root).collect()}
     assert got == want and any(w[-1] for w in want.values())
+
+
+def test_overlapping_limits_take_no_more_work_than_there_are_changes(spark):
+    r = random.Random(3)
+    # Made up: one account with 300 limits rows that all overlap, and as many records between their changes.
+    rows = [(i, "c" if i < 300 else r.choice("uud"), i, T0 + r.randint(0, 5 * HOUR), 7, r.choice([None, *range(5, 90)]))
+            for i in range(300)]
+    rows += [(i % 300, r.choice("uud"), 300 + i, T0 + r.randint(5 * HOUR, 9 * HOUR), 7, float(r.randint(5, 90))) for i in range(300)]
+    sent = log(spark, [(0, i, c[3], limit_change(*c)) for i, c in enumerate(rows)], cdc.LIMITS_TOPIC)
+    times = [(r.randint(T0 - HOUR, T0 + 10 * HOUR),) for _ in range(200)] + [(c[3] + d,) for c in rows[::9] for d in (-1, 0)]
+    asked = spark.createDataFrame(times, "ms long").selectExpr("ms", "timestamp_millis(ms) ts", "7 account")
+    usual = spark.createDataFrame([(7, "Ann", 100.0)], "account int, holder string, daily_limit double")
+    found = limits.limits_at(asked, usual, sent)
+    assert "collect_list" not in found._jdf.queryExecution().toString()
+    got = {x["ms"]: x["daily_limit"] for x in found.collect()}
+    assert got == {ms: limit_of(7, ms, {7: 100.0}, rows) for ms, in times}

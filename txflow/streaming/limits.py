@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from txflow.functions.money import cents, from_cents
 from txflow.operators import cdc
+from txflow.operators.ordered import running_max_before
 from txflow.operators.parse import with_transactions
 from txflow.streaming.batches import HWM, JobFolder, advance_marks, log_stream, run_batches, unread
 from txflow.streaming.running import RunningTotals, latest, utc_day
@@ -27,15 +28,16 @@ def limits_at(rows: DataFrame, accounts: DataFrame, limit_changes: DataFrame) ->
 
     That is the lowest limit among the account's rows of the limits table as its
     changes up to then left it, else the one of the ``accounts`` table."""
-    history = (cdc.limit_versions(limit_changes).groupBy(F.col("account").alias("_limited"))
-               .agg(F.collect_list(F.struct("since", "until", "daily_limit")).alias("_versions")))
+    # Rows and changes of the limit lie on one line of time per account; a change comes before the rows of its millisecond.
+    steps = cdc.lowest_limits(limit_changes).select(
+        F.col("account").alias("_limited"), (F.col("since") * 2).alias("_at"), F.struct("since", "daily_limit").alias("_step"))
+    timed = rows.select("*", F.col("account").cast("long").alias("_limited"), (F.unix_millis("ts") * 2 + 1).alias("_at"))
+    held = running_max_before(timed.unionByName(steps, allowMissingColumns=True), "_step", "_held", group=("_limited",),
+                              order="_at").where(F.col("_step").isNull())
     known = accounts.select(F.col("account").alias("_account"), "holder", F.col("daily_limit").alias("_usual"))
-    ms = F.unix_millis("ts")
-    in_force = F.filter("_versions", lambda v: (v["since"] <= ms) & (v["until"].isNull() | (v["until"] > ms)))
-    return (rows.join(known, F.col("account") == F.col("_account"), "left")
-            .join(history, F.col("account") == F.col("_limited"), "left")
-            .withColumn("daily_limit", F.coalesce(F.array_min(F.transform(in_force, lambda v: v["daily_limit"])), "_usual"))
-            .drop("_account", "_usual", "_limited", "_versions"))
+    return (held.join(known, F.col("account") == F.col("_account"), "left")
+            .withColumn("daily_limit", F.coalesce("_held.daily_limit", "_usual"))
+            .drop("_account", "_usual", "_limited", "_at", "_step", "_held"))
 
 
 def limit_watch_job(spark: SparkSession, source: str, root: str, accounts: Callable[[], DataFrame],
