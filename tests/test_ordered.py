@@ -6,6 +6,7 @@ import random
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from tests.rows import T0, log, tx
 from txflow.operators import ordered, parse, stats
@@ -138,3 +139,15 @@ def test_hot_account_is_split_across_ranges(spark):
     assert len(sizes) == 8 and max(sizes) < 2 * min(sizes)
     numbered = ordered.global_number(df, order, name="g", partitions=8)
     assert numbered.agg(F.min("g"), F.max("g"), F.count_distinct("g")).first() == (1, 40_000, 40_000)
+
+
+def test_numbering_within_a_few_groups_leaves_them_spread(spark):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rows = spark.range(4000).selectExpr("id", "id % 2 AS part")
+        got = ordered.number_within(rows, ["part"], ["id"]).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert len(got) == 4000 and all(r["n"] == r["id"] // 2 for r in got)
+    assert all(len({r["task"] for r in got if r["part"] == part}) > 2 for part in (0, 1))
