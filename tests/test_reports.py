@@ -86,3 +86,18 @@ def test_decline_scores_are_probabilities_of_later_requests(spark):
     scores = checks.check_decision_model(spark, small).cache()
     later = spark.read.parquet(f"{small}/check_requests.parquet").where("sent_at >= timestamp'2026-03-02 18:00:00Z'")
     assert scores.count() == later.count() and scores.where("p_decline between 0 and 1").count() == scores.count()
+
+
+def test_sliding_windows_are_dealt_by_the_size_of_the_input(spark, monkeypatch):
+    folder = tempfile.mkdtemp(prefix="txflow-sliding-", dir="/tmp") + "/log"
+    log(spark, [(0, i, T0 + 7000 * i, tx(i % 2, i)) for i in range(60)]).coalesce(1).write.parquet(folder)
+    monkeypatch.setattr(windows, "WINDOW_BYTES", 100)
+    found = windows.sliding_stats(parse.parse_account_amount(spark.read.parquet(folder)), "40 seconds", "1 second")
+    assert found.rdd.getNumPartitions() > 16  # twice the session's shuffle partitions
+    got = {(r["account"], r["window_start"]): (r["records"], r["total"]) for r in found.collect()}
+    want = {}
+    for start in range(T0 - 40_000, T0 + 420_000, 1000):
+        for account in (0, 1):
+            inside = [i for i in range(account, 60, 2) if start <= T0 + 7000 * i < start + 40_000]
+            want |= {(account, start): (len(inside), float(sum(inside)))} if inside else {}
+    assert got == want and found.count() == len(want)
